@@ -188,3 +188,10 @@ SELECT user_id, lower(trim(category)) AS category, CAST(sum(amount) AS DECIMAL(2
 FROM e, b WHERE kind = 'expense' AND ts >= b.lo AND ts < b.hi
 GROUP BY ALL
 """
+
+PERIODIC_SPEND_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (entry_id) * FROM expense_entries)
+SELECT user_id, CAST(timezone('Europe/Moscow', ts) AS DATE) AS local_date,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS spent, count(*) AS entries
+FROM e WHERE kind = 'expense' AND amount IS NOT NULL GROUP BY ALL
+"""

@@ -81,17 +81,35 @@ def attribute_orders(orders: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def manager_stats(leads: DataFrame, orders: DataFrame, k: int = 3) -> DataFrame:
-    """Per-manager sales total, conversion and a flag on the k lowest totals.
+def order_aggregates(orders: DataFrame) -> DataFrame:
+    """Orders summed per (lead_email, stored manager): amount and row count.
 
-    One row per manager label of the leads (labels found only on orders are
-    left out).  ``full_sum`` and ``conversion`` are null for a manager with no
-    orders, who then sorts first and is flagged.  Conversion is order rows over
-    lead rows, unrounded, and may exceed 1.
+    Attribution only depends on these two columns, so orders are reduced to
+    one row per pair before the join to leads (a partial aggregate, so an email
+    with many orders never reaches the join as many rows).  The aggregates of
+    two order sets add up, which lets a stream keep them as its state.
     """
-    lead_counts = count_leads(leads)
-    order_totals = aggregate_orders(attribute_orders(orders, leads))
-    joined = lead_counts.join(order_totals, on="manager", how="left")
+    return (orders.select("lead_email", "manager", plain_amount("total_sum").alias("amount"))
+                  .groupBy("lead_email", "manager")
+                  .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"),
+                       F.count(F.lit(1)).cast("bigint").alias("orders")))
+
+
+def merge_order_aggregates(a: DataFrame, b: DataFrame) -> DataFrame:
+    return (a.unionByName(b).groupBy("lead_email", "manager")
+             .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"),
+                  F.sum("orders").cast("bigint").alias("orders")))
+
+
+def stats_from_order_aggregates(leads: DataFrame, aggregates: DataFrame, k: int = 3) -> DataFrame:
+    """Manager stats from leads and per-(email, manager) order aggregates."""
+    best = best_lead_per_email(leads)
+    attributed = aggregates.join(best, on="lead_email", how="left")
+    manager = F.when(F.col("lead_id").isNotNull(), F.col("lead_manager")).otherwise(F.col("manager"))
+    order_totals = (attributed.groupBy(label_or_unknown(manager).alias("manager"))
+                              .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("full_sum"),
+                                   F.sum("orders").cast("bigint").alias("orders_count")))
+    joined = count_leads(leads).join(order_totals, on="manager", how="left")
     stats = joined.select(
         "manager",
         F.col("full_sum").cast(AMOUNT_TYPE).alias("full_sum"),
@@ -102,6 +120,17 @@ def manager_stats(leads: DataFrame, orders: DataFrame, k: int = 3) -> DataFrame:
                          k=k, flag="fire")
 
 
+def manager_stats(leads: DataFrame, orders: DataFrame, k: int = 3) -> DataFrame:
+    """Per-manager sales total, conversion and a flag on the k lowest totals.
+
+    One row per manager label of the leads (labels found only on orders are
+    left out).  ``full_sum`` and ``conversion`` are null for a manager with no
+    orders, who then sorts first and is flagged.  Conversion is order rows over
+    lead rows, unrounded, and may exceed 1.
+    """
+    return stats_from_order_aggregates(leads, order_aggregates(orders), k)
+
+
 def _crm(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     pin_utc(spark)
     return read_table(spark, data_dir, "crm_leads"), read_table(spark, data_dir, "crm_orders")

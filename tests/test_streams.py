@@ -80,3 +80,75 @@ def test_context_stream_buffers(spark, landed, sf001):
             texts.append(text)
             max_ts = ts if max_ts is None else max(max_ts, ts)
     assert got == expected
+
+
+def _land(src, name, sort_col, parts=3):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    table = pq.read_table(os.path.join(src, f"{name}.parquet")).sort_by(sort_col)
+    step = (table.num_rows + parts - 1) // parts
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    return folder
+
+
+def test_kpi_refresh_equals_manager_stats(spark, sf001):
+    from tallyspark.plans import sales
+    from tallyspark.streaming import ledgers
+    from tallyspark.streaming.common import read_latest
+    folder = _land(sf001, "crm_orders", "created_time")
+    work = tempfile.mkdtemp(prefix="work-")
+    leads = read_table(spark, sf001, "crm_leads")
+
+    def starter(spark, folder, work, available_now, max_files_per_trigger):
+        return ledgers.start_manager_kpi_refresh(spark, folder, work, lambda: leads,
+                                                 available_now=available_now,
+                                                 max_files_per_trigger=max_files_per_trigger)
+
+    _drain_with_restart(spark, starter, folder, work)
+    got = read_latest(spark, f"{work}/kpi").drop("v")
+    want = sales.manager_stats(leads, read_table(spark, sf001, "crm_orders"))
+    assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
+
+
+def test_error_log_stream_logs_each_payload_once(spark, sf001):
+    from tallyspark.plans import errors
+    from tallyspark.streaming import ledgers
+    from tallyspark.streaming.common import read_batches
+    folder = _land(sf001, "error_payloads", "received_at")
+    # Redeliver the first file's rows again in a later file.
+    first = pq.read_table(os.path.join(folder, "part-0.parquet"))
+    pq.write_table(first, os.path.join(folder, "part-9.parquet"))
+    work = tempfile.mkdtemp(prefix="work-")
+    stored = read_table(spark, sf001, "workflow_errors")
+
+    def starter(spark, folder, work, available_now, max_files_per_trigger):
+        return ledgers.start_error_log_stream(spark, folder, work, stored,
+                                              available_now=available_now,
+                                              max_files_per_trigger=max_files_per_trigger)
+
+    _drain_with_restart(spark, starter, folder, work)
+    log = read_batches(spark, f"{work}/log")
+    want = errors.normalize_payloads(read_table(spark, sf001, "error_payloads"))
+    assert log.count() == want.count() == log.select("payload_id").distinct().count()
+    assert log.select("error_id").distinct().count() == log.count()
+    top = stored.agg({"error_id": "max"}).first()[0]
+    assert log.agg({"error_id": "min"}).first()[0] > top
+    cols = ["payload_id", "error_message", "node_name", "error_stack"]
+    assert_same_rows(spark_rows(log, cols), spark_rows(want, cols))
+    assert read_batches(spark, f"{work}/alerts").count() == log.count()
+
+
+def test_periodic_spend_equals_batch(spark, sf001):
+    from tallyspark.streaming import ledgers
+    from compare import duck_rows, duckdb_over
+    folder = _land(sf001, "expense_entries", "ts")
+    work = tempfile.mkdtemp(prefix="work-")
+    _drain_with_restart(spark, ledgers.start_periodic_spend_stream, folder, work)
+    emitted = spark.read.parquet(f"{work}/windows")
+    got = ledgers._windows_out(emitted).unionByName(
+        ledgers._windows_out(ledgers.open_windows(spark, f"{work}/checkpoint")))
+    sql = """WITH e AS (SELECT DISTINCT ON (entry_id) * FROM expense_entries)
+             SELECT user_id, CAST(timezone('Europe/Moscow', ts) AS DATE) AS local_date,
+                    CAST(sum(amount) AS DECIMAL(28,2)) AS spent, count(*) AS entries
+             FROM e WHERE kind = 'expense' AND amount IS NOT NULL GROUP BY ALL"""
+    assert_same_rows(spark_rows(got), duck_rows(duckdb_over(sf001), sql, got.columns))
