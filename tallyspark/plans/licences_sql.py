@@ -223,3 +223,43 @@ SELECT u.user_id,
        (SELECT count(*) FROM workflow_errors e WHERE e.user_id = u.user_id) AS errors_unlinked
 FROM (SELECT DISTINCT user_id FROM license_users WHERE license_type = 'trial') u
 """
+
+VIOLATIONS_CTE = r"""
+u AS (SELECT * FROM license_users),
+uv AS (
+  SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS row_key, unnest(list_filter([
+    CASE WHEN user_id IS NULL OR count(*) OVER (PARTITION BY user_id) > 1 THEN 'primary_key' END,
+    CASE WHEN username IS NULL THEN 'not_null:username' END,
+    CASE WHEN username IS NOT NULL AND count(*) OVER (PARTITION BY username) > 1 THEN 'unique:username' END,
+    CASE WHEN email IS NOT NULL AND count(*) OVER (PARTITION BY email) > 1 THEN 'unique:email' END,
+    CASE WHEN telegram_id IS NOT NULL AND count(*) OVER (PARTITION BY telegram_id) > 1 THEN 'unique:telegram_id' END,
+    CASE WHEN length(username) > 100 THEN 'length:username' END,
+    CASE WHEN length(full_name) > 255 THEN 'length:full_name' END,
+    CASE WHEN length(email) > 255 THEN 'length:email' END,
+    CASE WHEN length(organization) > 255 THEN 'length:organization' END,
+    CASE WHEN length(license_type) > 50 THEN 'length:license_type' END], lambda x: x IS NOT NULL)) AS rule
+  FROM u),
+cv AS (
+  SELECT 'software_catalog', CAST(software_id AS VARCHAR), unnest(list_filter([
+    CASE WHEN software_id IS NULL OR count(*) OVER (PARTITION BY software_id) > 1 THEN 'primary_key' END,
+    CASE WHEN name IS NULL THEN 'not_null:name' END,
+    CASE WHEN length(name) > 100 THEN 'length:name' END,
+    CASE WHEN length(category) > 50 THEN 'length:category' END], lambda x: x IS NOT NULL))
+  FROM software_catalog),
+vv AS (
+  SELECT 'virtual_machines', CAST(vm_id AS VARCHAR), unnest(list_filter([
+    CASE WHEN vm_id IS NULL OR count(*) OVER (PARTITION BY vm_id) > 1 THEN 'primary_key' END,
+    CASE WHEN user_id IS NULL THEN 'not_null:user_id' END,
+    CASE WHEN vm_name IS NULL THEN 'not_null:vm_name' END,
+    CASE WHEN created_at IS NULL THEN 'not_null:created_at' END,
+    CASE WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL)
+         THEN 'foreign_key:user_id' END,
+    CASE WHEN length(vm_name) > 255 THEN 'length:vm_name' END,
+    CASE WHEN length(status) > 20 THEN 'length:status' END], lambda x: x IS NOT NULL))
+  FROM virtual_machines),
+allv AS (SELECT * FROM uv UNION ALL SELECT * FROM cv UNION ALL SELECT * FROM vv)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = "WITH " + VIOLATIONS_CTE + r"""
+SELECT DISTINCT table_name, row_key, rule FROM allv
+"""
