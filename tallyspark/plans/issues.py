@@ -43,3 +43,22 @@ def run_extract_issue_commands(spark: SparkSession, data_dir: str):
     pin_utc(spark)
     return extract_issue_commands(bot_messages(read_table(spark, data_dir, "chat_updates"), "issues",
                                                with_text=True))
+
+
+def gate_authorized(requests: DataFrame, grants: DataFrame, user_col: str = "telegram_id") -> DataFrame:
+    """Mark each request by whether its user has a stored tracker credential.
+
+    Only the presence of a grant is checked; no secret is stored in tables.
+    The grant list is one row per user, joined as a semi-join flag.
+    """
+    g = grants.select(F.col("user_id").alias("__uid")).distinct().withColumn("__granted", F.lit(True))
+    joined = requests.join(g, requests[user_col] == g["__uid"], "left")
+    return joined.withColumn("authorized", F.coalesce("__granted", F.lit(False))) \
+                 .drop("__uid", "__granted")
+
+
+def authorized_issue_requests(updates: DataFrame, grants: DataFrame) -> DataFrame:
+    """Parsed issue commands split by credential: (update_id, telegram_id, action, authorized)."""
+    commands = extract_issue_commands(bot_messages(updates, "issues", with_text=True))
+    return gate_authorized(commands.where(F.col("action").isNotNull()), grants) \
+        .select("update_id", "telegram_id", "action", "repo", "number", "title", "authorized")
