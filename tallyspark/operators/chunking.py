@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tallyspark.session import ship_package
+
 MARKDOWN_SEPARATORS = [r"\n(?=#{1,6} )", r"\n(?=```)", r"\n(?=(?:\*\*\*+|---+|___+)\n)"]
 PLAIN_SEPARATORS = [r"\n\n", r"\n", r" "]
 
@@ -75,6 +77,7 @@ def split_recursive_text(text: str, size: int = 700, overlap: int = 100,
 def split_recursive(docs: DataFrame, key: str, text: str = "text", size: int = 700,
                     overlap: int = 100, markdown: bool = True) -> DataFrame:
     """(key, chunk_no, chunk) for every document; chunk_no counts from 0."""
+    ship_package(docs.sparkSession)
     key_type = docs.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type), T.StructField("chunk_no", T.IntegerType()),
                            T.StructField("chunk", T.StringType())])

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.sequence import POS, SEG, sequenced
+from tallyspark.session import ship_package
 
 
 class TransitionTable:
@@ -52,6 +53,7 @@ class TransitionTable:
 def label_states(events: DataFrame, key: str, order: list[Column | str], event_col: str,
                  table: TransitionTable, num_partitions: int | None = None) -> DataFrame:
     """Add ``state_before``, ``state_after`` and ``accepted`` to every event row."""
+    ship_package(events.sparkSession)
     seq = sequenced(events, [key], order, num_partitions)
     key_type = dict(seq.dtypes)[key]
 

@@ -47,16 +47,26 @@ def pin_utc(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: jobs must not invent a machine-local folder.
+    Raises when it is unset on a cluster: jobs must not invent a machine-local
+    folder there.  A local-mode session gets a scratch folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is the shared folder of that one machine.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tallyspark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -75,3 +85,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tallyspark/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers by shipping it as a zip.
+
+    Jobs with pandas UDFs run library functions inside Python workers.  When
+    the package is not installed on the executors, this zips it on the Spark
+    driver and adds it with ``addPyFile`` (Spark copies it to every executor).
+    Runs once per SparkContext.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    flag = "spark.tallyspark.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    folder = tempfile.mkdtemp(prefix="tallyspark-pyfiles-")
+    archive = os.path.join(folder, "tallyspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.session import ship_package
+
 TEXT_SUFFIXES = (".txt", ".md", ".csv", ".json", ".html")
 
 DOCUMENT_SCHEMA = T.StructType([
@@ -33,6 +35,7 @@ def binary_files(spark: SparkSession, folder: str, glob: str | None = None) -> D
 
 def read_documents(files: DataFrame, extractor: Callable[[bytes, str], str] | None = None) -> DataFrame:
     """(doc_id, name, path, text, error) for every file row of ``binary_files``."""
+    ship_package(files.sparkSession)
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     decoded = F.try_validate_utf8(F.col("content").cast("string"))
     staged = files.select(F.sha2(F.col("path"), 256).alias("doc_id"), name.alias("name"), "path",
