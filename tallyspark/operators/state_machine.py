@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.sequence import POS, SEG, sequenced
+from tallyspark.operators.sequence import HOT_KEY_ROWS, POS, SEG, largest_group, sequenced
 from tallyspark.session import ship_package
 
 
@@ -50,10 +50,44 @@ class TransitionTable:
         return out
 
 
-def label_states(events: DataFrame, key: str, order: list[Column | str], event_col: str,
-                 table: TransitionTable, num_partitions: int | None = None) -> DataFrame:
-    """Add ``state_before``, ``state_after`` and ``accepted`` to every event row."""
+def _replay_rows(pdf: pd.DataFrame, start: int, event_col: str, table: TransitionTable,
+                 out_cols: list[str]) -> pd.DataFrame:
+    s = start
+    n = len(pdf)
+    before, after = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
+    ok = np.empty(n, dtype=bool)
+    for i, e in enumerate(pdf[event_col].tolist()):
+        before[i] = s
+        s, ok[i] = table.step(s, e)
+        after[i] = s
+    names = np.array(table.states, dtype=object)
+    res = pdf[out_cols].copy()
+    res["state_before"] = names[before]
+    res["state_after"] = names[after]
+    res["accepted"] = ok
+    return res
+
+
+def label_states(events: DataFrame, key: str, order: list[str], event_col: str,
+                 table: TransitionTable, num_partitions: int | None = None,
+                 hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``state_before``, ``state_after`` and ``accepted`` to every event row.
+
+    When no key holds more than ``hot_key_rows`` events, each key's events are
+    replayed in one pandas group; otherwise the segmented path below runs.
+    """
     ship_package(events.sparkSession)
+    out_cols = list(events.columns)
+    out_schema = ", ".join(
+        [f"`{c}` {t}" for c, t in events.dtypes] +
+        ["state_before string", "state_after string", "accepted boolean"])
+    if hot_key_rows > 0 and largest_group(events, [key]) <= hot_key_rows:
+        start = table.index[table.initial]
+
+        def whole_key(pdf: pd.DataFrame) -> pd.DataFrame:
+            return _replay_rows(pdf.sort_values(order), start, event_col, table, out_cols)
+
+        return events.groupBy(key).applyInPandas(whole_key, out_schema)
     seq = sequenced(events, [key], order, num_partitions)
     key_type = dict(seq.dtypes)[key]
 
@@ -74,26 +108,8 @@ def label_states(events: DataFrame, key: str, order: list[Column | str], event_c
     r = starts.select(SEG, F.col(key).alias("__k"), "__start")
     joined = seq.join(r, (seq[SEG] == r[SEG]) & seq[key].eqNullSafe(r["__k"]), "inner") \
                 .drop(r[SEG]).drop("__k")
-    names = np.array(table.states, dtype=object)
-    out_cols = list(events.columns)
-    out_schema = ", ".join(
-        [f"`{c}` {t}" for c, t in events.dtypes] +
-        ["state_before string", "state_after string", "accepted boolean"])
-
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(POS)
-        s = int(pdf["__start"].iloc[0])
-        before = np.empty(len(pdf), dtype=np.int64)
-        after = np.empty(len(pdf), dtype=np.int64)
-        ok = np.empty(len(pdf), dtype=bool)
-        for i, e in enumerate(pdf[event_col].tolist()):
-            before[i] = s
-            s, ok[i] = table.step(s, e)
-            after[i] = s
-        res = pdf[out_cols].copy()
-        res["state_before"] = names[before]
-        res["state_after"] = names[after]
-        res["accepted"] = ok
-        return res
+        return _replay_rows(pdf, int(pdf["__start"].iloc[0]), event_col, table, out_cols)
 
     return joined.groupBy(SEG, key).applyInPandas(replay, out_schema)

@@ -39,7 +39,7 @@ def test_context_crosses_partitions(spark):
     from tallyspark.operators.sequence import previous_values
     got = {r.update_id: r.context for r in previous_values(
         msgs.where("text is not null"), ["telegram_id"], ["ts", "update_id"], "text", 10,
-        out="context", num_partitions=16).collect()}
+        out="context", num_partitions=16, hot_key_rows=0).collect()}
     for i in range(200):
         assert got[i] == [f"m{j}" for j in range(max(0, i - 10), i)]
     assert got[1000] == []
