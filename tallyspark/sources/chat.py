@@ -14,7 +14,11 @@ from tallyspark.functions.commands import parse_command
 
 
 def once_per_update(updates: DataFrame) -> DataFrame:
-    """Each update_id once; redeliveries are identical rows, so any copy will do."""
+    """Each update_id once; redeliveries are identical rows, so any copy will do.
+
+    Callers project the columns they need first: the de-duplication then
+    shuffles only those columns, with a hash aggregate on flat values.
+    """
     return updates.dropDuplicates(["update_id"])
 
 
@@ -35,7 +39,7 @@ def flatten_messages(updates: DataFrame) -> DataFrame:
     Text is kept exactly (blank and long texts included); ``ts`` is the
     message's epoch-second date as a timestamp.
     """
-    return once_per_update(updates.where(F.col("message").isNotNull())).select(*message_columns())
+    return once_per_update(updates.where(F.col("message").isNotNull()).select(*message_columns()))
 
 
 def bot_messages(updates: DataFrame, bot: str, with_text: bool = False) -> DataFrame:
@@ -43,14 +47,14 @@ def bot_messages(updates: DataFrame, bot: str, with_text: bool = False) -> DataF
     cond = (F.col("bot") == F.lit(bot)) & F.col("message").isNotNull()
     if with_text:
         cond = cond & F.col("message.text").isNotNull()
-    return once_per_update(updates.where(cond)).select(
+    return once_per_update(updates.where(cond).select(
         "update_id",
         F.col("message.chat.id").alias("telegram_id"),
         F.col("message.from.username").alias("username"),
         F.col("message.text").alias("text"),
         F.timestamp_seconds(F.col("message.date")).alias("ts"),
         "received_at",
-    )
+    ))
 
 
 def licence_requests(updates: DataFrame) -> DataFrame:
