@@ -25,17 +25,19 @@ def parse_command(df: DataFrame, text_col: str = "text") -> DataFrame:
     The first word of the trimmed text, less any '@bot' suffix, is the command
     when it equals one of the known commands exactly (case-sensitive).  The
     argument is the trimmed rest of the text, null when empty, and only kept
-    for recognised commands.
+    for recognised commands.  Each piece is computed once as its own column,
+    so the regular expressions run once per row.
     """
     text = F.col(text_col)
-    first_word = F.regexp_extract(text, r"^\s*(\S+)", 1)
-    rest = F.regexp_extract(text, r"(?s)^\s*\S+\s+(.*?)\s*$", 1)
-    name = F.regexp_replace(first_word, "@.*$", "")
     routes = F.create_map(*[x for k, v in LICENCE_ROUTES.items()
                             for x in (F.lit("/" + k), F.lit(v))])
-    route = F.try_element_at(routes, name)
-    command = F.when(route.isNotNull(), F.substring(name, 2, 1 << 20))
-    argument = F.when(route.isNotNull(), F.nullif(rest, F.lit("")))
-    return (df.withColumn("command", command)
-              .withColumn("route", F.coalesce(route, F.lit(USER_INPUT_ROUTE)))
-              .withColumn("argument", argument))
+    staged = (df.withColumn("__first", F.regexp_extract(text, r"^\s*(\S+)", 1))
+                .withColumn("__name", F.regexp_replace(F.col("__first"), "@.*$", ""))
+                .withColumn("__route", F.try_element_at(routes, F.col("__name"))))
+    known = F.col("__route").isNotNull()
+    rest = F.regexp_extract(text, r"(?s)^\s*\S+\s+(.*?)\s*$", 1)
+    return (staged
+            .withColumn("command", F.when(known, F.substring(F.col("__name"), 2, 1 << 20)))
+            .withColumn("argument", F.when(known, F.nullif(rest, F.lit(""))))
+            .withColumn("route", F.coalesce(F.col("__route"), F.lit(USER_INPUT_ROUTE)))
+            .drop("__first", "__name", "__route"))
