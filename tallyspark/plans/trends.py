@@ -88,3 +88,10 @@ def run_search_topics(spark: SparkSession, data_dir: str):
 def run_trend_digest(spark: SparkSession, data_dir: str):
     pin_utc(spark)
     return trend_digest(search_topics(read_table(spark, data_dir, "news_articles")))
+
+
+def split_topics(messages: DataFrame, text: str = "text") -> DataFrame:
+    """One topic per non-empty line of each request message, with its line number."""
+    lines = messages.select("*", F.posexplode(F.split(F.col(text), r"\R")).alias("line_no", "__t"))
+    return (lines.withColumn("topic", F.regexp_replace("__t", r"^\s+|\s+$", ""))
+                 .where(F.col("topic") != "").drop("__t"))

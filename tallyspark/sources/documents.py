@@ -79,3 +79,24 @@ def write_text_outputs(df: DataFrame, name_col: str, content_col: str, path: str
     df.select(F.concat(F.col(name_col), F.lit(suffix)).alias("name"),
               F.col(content_col).alias("content")).write.mode("append").parquet(path)
     return path
+
+
+def document_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """New files in ``folder`` as a stream of ``binaryFile`` rows (path, modificationTime,
+    length, content); start it with a one-minute processing-time trigger to poll."""
+    schema = T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+    ])
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(folder)
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Header-named CSV as all-string columns; quoted commas, doubled quotes and line
+    breaks inside quotes are kept, and missing values become empty strings."""
+    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("inferSchema", False).csv(path))
+    return df.fillna("")
