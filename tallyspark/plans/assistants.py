@@ -10,11 +10,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import MOSCOW
 from tallyspark.operators.inference import extractive_generator, generate
+from tallyspark.operators.topk import top_k_per_group
 from tallyspark.plans.budget import clean_category, expenses
 from tallyspark.plans.shop import conversation_context
 from tallyspark.session import pin_utc
@@ -74,11 +75,14 @@ def spending_advice(entries: DataFrame, model=None, top: int = 3) -> DataFrame:
     spent = (expenses(entries).where(F.col("amount") > 0)
              .groupBy("user_id", clean_category().alias("category"))
              .agg(F.sum("amount").alias("total")))
-    per_user = Window.partitionBy("user_id")
-    shares = spent.withColumn("share", (F.col("total") / F.sum("total").over(per_user)).cast("double"))
-    ranked = shares.withColumn("rk", F.row_number().over(per_user.orderBy(F.col("total").desc(),
-                                                                            F.col("category"))))
-    topc = (ranked.where(F.col("rk") <= top)
+    totals = spent.groupBy("user_id").agg(F.sum("total").alias("__all"))
+    shares = spent.join(totals, "user_id").withColumn(
+        "share", (F.col("total") / F.col("__all")).cast("double"))
+    # row_number() <= top is planned with a window group limit, which trims
+    # each user to `top` rows before the shuffle.
+    ranked = top_k_per_group(shares, ["user_id"], [F.col("total").desc(), F.col("category")], top,
+                             rank_col="rk")
+    topc = (ranked
                   .groupBy("user_id")
                   .agg(F.sort_array(F.collect_list(F.struct("rk", "category", "total", "share")))
                        .alias("items")))

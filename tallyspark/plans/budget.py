@@ -8,7 +8,7 @@ Local days and months are Moscow calendar days and months.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import MOSCOW, day_bounds, instant, month_start
@@ -79,7 +79,8 @@ def clean_category(c: Column | str = "category") -> Column:
 
 
 def expenses(entries: DataFrame) -> DataFrame:
-    return entries.dropDuplicates(["entry_id"]).where(F.col("kind") == "expense")
+    """Expense rows, each entry_id once (copies are identical, so filtering first is safe)."""
+    return entries.where(F.col("kind") == "expense").dropDuplicates(["entry_id"])
 
 
 def monthly_budget_status(entries: DataFrame, as_of: str = DEFAULT_AS_OF, tz: str = MOSCOW) -> DataFrame:
@@ -93,9 +94,10 @@ def monthly_budget_status(entries: DataFrame, as_of: str = DEFAULT_AS_OF, tz: st
     limits = (entries.where((F.col("kind") == "limit") & (F.col("ts") <= at))
                      .groupBy("user_id")
                      .agg(F.max_by(F.col("amount"), F.struct("ts", "entry_id")).alias("monthly_limit")))
-    per_user = Window.partitionBy("user_id")
-    with_total = spent.withColumn("user_total", F.sum("spent").over(per_user).cast("decimal(28,2)"))
-    joined = with_total.join(limits, "user_id", "left")
+    # The user's total is a second partial aggregate joined back on user_id,
+    # not a window, so a user with very many categories never fills one task.
+    totals = spent.groupBy("user_id").agg(F.sum("spent").cast("decimal(28,2)").alias("user_total"))
+    joined = spent.join(totals, "user_id").join(limits, "user_id", "left")
     return joined.select(
         "user_id", "category", "spent", "user_total",
         F.col("monthly_limit").cast("decimal(18,2)").alias("monthly_limit"),

@@ -14,11 +14,11 @@ from tallyspark.session import pin_utc
 from tallyspark.sources.chat import bot_messages
 from tallyspark.sources.tables import read_table
 
-# Whole-message patterns, case-insensitive with Unicode case folding.
-CREATE_PATTERNS = [r"(?isu)^create issue:(.*) in repo (\S+)$",
-                   r"(?isu)^создай issue:(.*) в репо (\S+)$"]
-GET_PATTERNS = [r"(?isu)^get issue ([0-9]+) from repo (\S+)$",
-                r"(?isu)^покажи issue #([0-9]+) в репо (\S+)$"]
+# Whole-message patterns (to the very end, \z), case-insensitive with Unicode case folding.
+CREATE_PATTERNS = [r"(?isu)^create issue:(.*) in repo (\S+)\z",
+                   r"(?isu)^создай issue:(.*) в репо (\S+)\z"]
+GET_PATTERNS = [r"(?isu)^get issue ([0-9]+) from repo (\S+)\z",
+                r"(?isu)^покажи issue #([0-9]+) в репо (\S+)\z"]
 
 
 def extract_issue_commands(messages: DataFrame) -> DataFrame:

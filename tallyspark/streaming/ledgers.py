@@ -34,22 +34,22 @@ LOG_COLUMNS = ["payload_id", "error_id", "user_id", "error_message", "error_time
 
 # ---------------------------------------------------------------- error log
 
-def error_log_sink(stored_log: DataFrame, log_root: str, alerts_root: str,
+def error_log_sink(stored_max_id: int, log_root: str, alerts_root: str, marks_root: str,
                    workflow_name: str = DEFAULT_WORKFLOW):
-    """foreachBatch: normalise, number above the largest stored id, append log and alerts.
+    """foreachBatch: normalise, number above the largest id so far, append log and alerts.
 
-    Ids continue from the largest id in the stored log and in earlier batches,
-    so a replayed batch gets the same ids and overwrites its own folder.
+    Ids continue from the stored log's largest id (read once when the stream
+    starts) and the high-water marks of earlier batches (one row per batch),
+    so a replayed batch gets the same ids and overwrites its own folders.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base = stored_log.agg(F.max("error_id")).first()[0] or 0
         try:
-            earlier = spark.read.parquet(log_root).where(F.col("batch") < batch_id)
-            logged = earlier.agg(F.max("error_id")).first()[0]
+            marks = spark.read.parquet(marks_root).where(F.col("batch") < batch_id)
+            logged = marks.agg(F.max("max_id")).first()[0]
         except Exception:
             logged = None
-        base = max(base, logged or 0)
+        base = max(stored_max_id, logged or 0)
         normalized = normalize_payloads(batch)
         numbered = row_number_within(normalized, [], ["payload_id"], out="__n")
         rows = numbered.withColumn("error_id", (F.lit(base) + F.col("__n")).cast("bigint"))
@@ -58,6 +58,8 @@ def error_log_sink(stored_log: DataFrame, log_root: str, alerts_root: str,
                     log_root, batch_id)
         write_batch(rows.select("error_id", "payload_id", *alert_columns(workflow_name)),
                     alerts_root, batch_id)
+        write_batch(rows.agg(F.coalesce(F.max("error_id"), F.lit(base)).alias("max_id")),
+                    marks_root, batch_id)
     return sink
 
 
@@ -66,9 +68,10 @@ def start_error_log_stream(spark, folder, work_dir, stored_log: DataFrame, glob=
                            workflow_name: str = DEFAULT_WORKFLOW):
     raw = read_stream(spark, folder, ERROR_PAYLOADS_SCHEMA, glob, max_files_per_trigger)
     payloads = once_per_key(raw, "payload_id", "received_at")
+    stored_max_id = stored_log.agg(F.max("error_id")).first()[0] or 0
     return start(payloads, f"{work_dir}/checkpoint", available_now=available_now,
-                 sink=error_log_sink(stored_log, f"{work_dir}/log", f"{work_dir}/alerts",
-                                     workflow_name))
+                 sink=error_log_sink(stored_max_id, f"{work_dir}/log", f"{work_dir}/alerts",
+                                     f"{work_dir}/id_marks", workflow_name))
 
 
 def run_error_log_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None):
