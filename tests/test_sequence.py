@@ -34,3 +34,28 @@ def test_state_machine_paths_agree(spark, sf001):
     seg = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE,
                        num_partitions=9, hot_key_rows=0)
     assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
+
+
+def test_hot_key_is_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators.sequence import SEG, sequenced
+    # One key holds a third of the rows.
+    n = 30000
+    df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 997)
+                               .alias("k"), F.col("id").alias("t"))
+    seq = sequenced(df, ["k"], ["t"], num_partitions=12)
+    sizes = [r["count"] for r in seq.groupBy(SEG).count().collect()]
+    assert sum(sizes) == n
+    assert max(sizes) <= 2 * n / 12
+    hot = seq.where("k = 7").groupBy(SEG).count().count()
+    assert hot >= 4
+    ranked = row_number_within(df, ["k"], ["t"], out="rn", num_partitions=12, hot_key_rows=0)
+    top = ranked.where("k = 7").agg(F.max("rn"), F.count(F.lit(1))).first()
+    assert top[0] == top[1] >= n // 3
+
+
+def test_vector_search_has_no_pair_product(spark, sf001):
+    from tallyspark.plans.retrieval import run_retrieve_top_k
+    plan = run_retrieve_top_k(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
