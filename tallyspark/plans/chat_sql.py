@@ -195,3 +195,13 @@ SELECT user_id, CAST(timezone('Europe/Moscow', ts) AS DATE) AS local_date,
        CAST(sum(amount) AS DECIMAL(28,2)) AS spent, count(*) AS entries
 FROM e WHERE kind = 'expense' AND amount IS NOT NULL GROUP BY ALL
 """
+
+CONVERSATION_CONTEXT_STREAM_SQL = "WITH " + SHOP_MESSAGES_CTE.replace(
+    "to_timestamp(message.date) AS ts", "to_timestamp(message.date) AS ts, received_at") + r"""
+SELECT update_id, telegram_id,
+       coalesce(list(text) OVER (PARTITION BY telegram_id ORDER BY received_at, update_id
+                                 ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING), []) AS context,
+       coalesce(ts < max(ts) OVER (PARTITION BY telegram_id ORDER BY received_at, update_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
+FROM m WHERE text IS NOT NULL
+"""

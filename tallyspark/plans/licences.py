@@ -230,7 +230,12 @@ def search_user_vms(updates: DataFrame, users: DataFrame, vms: DataFrame) -> Dat
         "update_id", "user_id", F.col("argument").alias("term"),
         like_fragment_pattern("argument").alias("pattern"))
     joined = req.join(vms, "user_id", "inner")
-    hit = (F.col("vm_id").cast("string") == F.col("term")) | F.expr("vm_name ILIKE pattern")
+    # A term without wildcards is a plain case-insensitive substring test; only
+    # terms with '%' or '_' pay for a per-row LIKE pattern.
+    wild = F.col("term").contains("%") | F.col("term").contains("_")
+    fragment = F.when(wild, F.expr("vm_name ILIKE pattern")) \
+                .otherwise(F.contains(F.lower("vm_name"), F.lower("term")))
+    hit = (F.col("vm_id").cast("string") == F.col("term")) | F.coalesce(fragment, F.lit(False))
     return joined.where(hit).select("update_id", "vm_id", "vm_name", "status", "monthly_cost",
                                     "cpu_usage_avg", "ram_usage_avg", "created_at")
 

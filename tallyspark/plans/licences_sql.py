@@ -263,3 +263,38 @@ allv AS (SELECT * FROM uv UNION ALL SELECT * FROM cv UNION ALL SELECT * FROM vv)
 CONSTRAINT_VIOLATIONS_SQL = "WITH " + VIOLATIONS_CTE + r"""
 SELECT DISTINCT table_name, row_key, rule FROM allv
 """
+
+LICENCE_TABLE_LOAD_SQL = r"""
+WITH u AS (
+  SELECT (user_id IS NULL OR count(*) OVER (PARTITION BY user_id) > 1)
+      OR username IS NULL
+      OR (username IS NOT NULL AND count(*) OVER (PARTITION BY username) > 1)
+      OR (email IS NOT NULL AND count(*) OVER (PARTITION BY email) > 1)
+      OR (telegram_id IS NOT NULL AND count(*) OVER (PARTITION BY telegram_id) > 1)
+      OR coalesce(length(username) > 100, false) OR coalesce(length(full_name) > 255, false)
+      OR coalesce(length(email) > 255, false) OR coalesce(length(organization) > 255, false)
+      OR coalesce(length(license_type) > 50, false) AS bad
+  FROM license_users),
+c AS (
+  SELECT (software_id IS NULL OR count(*) OVER (PARTITION BY software_id) > 1)
+      OR name IS NULL OR coalesce(length(name) > 100, false)
+      OR coalesce(length(category) > 50, false) AS bad
+  FROM software_catalog),
+v AS (
+  SELECT (vm_id IS NULL OR count(*) OVER (PARTITION BY vm_id) > 1)
+      OR user_id IS NULL OR vm_name IS NULL OR created_at IS NULL
+      OR (user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM license_users WHERE user_id IS NOT NULL))
+      OR coalesce(length(vm_name) > 255, false) OR coalesce(length(status) > 20, false) AS bad
+  FROM virtual_machines),
+r AS (
+  SELECT 'users' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE bad) AS bad_rows FROM u
+  UNION ALL
+  SELECT 'software_catalog', count(*), count(*) FILTER (WHERE bad) FROM c
+  UNION ALL
+  SELECT 'virtual_machines', count(*), count(*) FILTER (WHERE bad) FROM v)
+SELECT table_name, rows_read, bad_rows,
+       CASE WHEN table_name = 'virtual_machines'
+            THEN bad_rows = 0 AND (SELECT bad_rows = 0 FROM r WHERE table_name = 'users')
+            ELSE bad_rows = 0 END AS loaded
+FROM r
+"""

@@ -39,3 +39,12 @@ def test_load_report_and_writes(spark):
     # An explicit NULL stays NULL: license_type was given (as NULL), so no default applies.
     flagged = loading.flag_violations(users, "users")
     assert flagged.where("user_id = 3").first()["__rules"] == ["not_null:username"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_table_load_report_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    users, catalog, vms = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in
+                           ("license_users", "software_catalog", "virtual_machines"))
+    report = loading.load_licence_tables(users, catalog, vms, None)
+    assert_matches_sql(report, data_dir, S.LICENCE_TABLE_LOAD_SQL)

@@ -152,3 +152,14 @@ def test_periodic_spend_equals_batch(spark, sf001):
                     CAST(sum(amount) AS DECIMAL(28,2)) AS spent, count(*) AS entries
              FROM e WHERE kind = 'expense' AND amount IS NOT NULL GROUP BY ALL"""
     assert_same_rows(spark_rows(got), duck_rows(duckdb_over(sf001), sql, got.columns))
+
+
+def test_context_stream_matches_sql(spark, landed, sf001):
+    from compare import duck_rows, duckdb_over
+    from tallyspark.plans import chat_sql
+    work = tempfile.mkdtemp(prefix="work-")
+    q = jobs.start_conversation_context_stream(spark, landed, work, available_now=True)
+    q.awaitTermination(600)
+    got = spark.read.parquet(f"{work}/context")
+    assert_same_rows(spark_rows(got), duck_rows(duckdb_over(sf001),
+                                                chat_sql.CONVERSATION_CONTEXT_STREAM_SQL, got.columns))
