@@ -26,7 +26,7 @@ RUBRIC = ("Grade the document from 1 to 5 for structure, argument, language and
           "one-paragraph verdict. Answer as JSON.")
 
 
-def heuristic_reviewer(prompts: pd.Series) -> pd.Series:
+def heuristic_grader(prompts: pd.Series) -> pd.Series:
     """Offline stand-in grader from simple text statistics; for testing the job only."""
     out = []
     for p in prompts:
@@ -59,7 +59,7 @@ def review_documents(docs: DataFrame, model=None) -> DataFrame:
     """(doc_id, name, marks..., score, verdict, error) for every readable document."""
     readable = docs.where(F.col("text").isNotNull()).drop("error")
     prompt = F.concat(F.lit(RUBRIC), F.lit("\n---\n"), F.col("text"))
-    graded = generate(readable, prompt, model or heuristic_reviewer, output="raw")
+    graded = generate(readable, prompt, model or heuristic_grader, output="raw")
     parsed = graded.withColumn("__r", F.from_json("raw", REVIEW_SCHEMA))
     return parsed.select("doc_id", "name", *[F.col(f"__r.{m}").alias(m) for m in MARKS],
                          rubric_score(F.col("__r")).alias("score"),
