@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.sequence import row_number_within
+from tallyspark.session import ensure_checkpoint_dir
 
 # Row bound under which a dimension table is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -28,6 +29,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For results that are both written and returned (or written twice), so the
+    plan behind them runs once, and a lost executor re-reads the checkpoint
+    instead of recomputing the plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write a snapshot to a new folder (fails if it exists) and return the path."""
     writer = df.write.mode("errorifexists")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import like_fragment_pattern
-from tallyspark.operators.keyed import assign_ids, broadcast_if_small, publish
+from tallyspark.operators.keyed import assign_ids, broadcast_if_small, materialize, publish
 from tallyspark.operators.sequence import row_number_within
 from tallyspark.session import new_work_dir, pin_utc
 from tallyspark.sources.chat import licence_requests
@@ -479,7 +479,7 @@ def run_delete_vm_requests(spark, data_dir):
     """Outcomes of /delete requests; also writes the VM table without deleted VMs."""
     updates, users, vms = _tables(spark, data_dir, "chat_updates", "license_users",
                                   "virtual_machines")
-    outcomes = delete_vm_outcomes(updates, users, vms)
+    outcomes = materialize(delete_vm_outcomes(updates, users, vms))
     publish(vms_after_deletion(vms, outcomes), new_work_dir(spark, "virtual_machines_after_delete"))
     return outcomes.drop("vm_id")
 
@@ -488,7 +488,7 @@ def run_create_vm_requests(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     """Decisions on /createvm requests; also appends the admitted VMs to a VM table copy."""
     updates, users, vms, catalog = _tables(spark, data_dir, "chat_updates", "license_users",
                                            "virtual_machines", "software_catalog")
-    decisions = create_vm_decisions(updates, users, vms, catalog)
+    decisions = materialize(create_vm_decisions(updates, users, vms, catalog))
     target = new_work_dir(spark, "virtual_machines_created")
     publish(vms.unionByName(new_vm_rows(decisions, vms, as_of)), target)
     return decisions.select("update_id", "user_id", "admitted", "reason", "vm_name", "monthly_cost")
@@ -503,7 +503,7 @@ def run_delete_users_cascade(spark, data_dir):
     """Deletes every user on the 'trial' licence type and writes the three tables after it."""
     users, vms, errors = _tables(spark, data_dir, "license_users", "virtual_machines",
                                  "workflow_errors")
-    deletion = users.where(F.col("license_type") == F.lit("trial")).select("user_id")
+    deletion = materialize(users.where(F.col("license_type") == F.lit("trial")).select("user_id"))
     report, users_after, vms_after, errors_after = delete_users_cascade(users, vms, errors, deletion)
     root = new_work_dir(spark, "delete_users")
     publish(users_after, f"{root}/license_users")
