@@ -68,6 +68,47 @@ def _replay_rows(pdf: pd.DataFrame, start: int, event_col: str, table: Transitio
     return res
 
 
+def _same_key(a, b) -> bool:
+    """Key equality where missing keys (None or NaN) form one group."""
+    missing_a = a is None or a != a
+    missing_b = b is None or b != b
+    return (missing_a and missing_b) or (not missing_a and not missing_b and a == b)
+
+
+def _replay_clustered(events: DataFrame, key: str, order: list[str], event_col: str,
+                      table: TransitionTable, out_cols: list[str], out_schema: str) -> DataFrame:
+    """Replay every key in one pass over hash-clustered, sorted partitions.
+
+    Rows of a key are contiguous after ``repartition(key)`` and the sort, so
+    one loop per partition walks key after key (state carried across Arrow
+    batches) without a pandas call per key.
+    """
+    start = table.index[table.initial]
+    names = np.array(table.states, dtype=object)
+    clustered = events.repartition(key).sortWithinPartitions(key, *order)
+
+    def run(batches):
+        current_key, state, seen = None, start, False
+        for pdf in batches:
+            n = len(pdf)
+            before = np.empty(n, dtype=np.int64)
+            after = np.empty(n, dtype=np.int64)
+            ok = np.empty(n, dtype=bool)
+            for i, (k, e) in enumerate(zip(pdf[key].tolist(), pdf[event_col].tolist())):
+                if not seen or not _same_key(k, current_key):
+                    current_key, state, seen = k, start, True
+                before[i] = state
+                state, ok[i] = table.step(state, e)
+                after[i] = state
+            res = pdf[out_cols].copy()
+            res["state_before"] = names[before]
+            res["state_after"] = names[after]
+            res["accepted"] = ok
+            yield res
+
+    return clustered.mapInPandas(run, out_schema)
+
+
 def label_states(events: DataFrame, key: str, order: list[str], event_col: str,
                  table: TransitionTable, num_partitions: int | None = None,
                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -82,12 +123,7 @@ def label_states(events: DataFrame, key: str, order: list[str], event_col: str,
         [f"`{c}` {t}" for c, t in events.dtypes] +
         ["state_before string", "state_after string", "accepted boolean"])
     if hot_key_rows > 0 and largest_group(events, [key]) <= hot_key_rows:
-        start = table.index[table.initial]
-
-        def whole_key(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _replay_rows(pdf.sort_values(order), start, event_col, table, out_cols)
-
-        return events.groupBy(key).applyInPandas(whole_key, out_schema)
+        return _replay_clustered(events, key, order, event_col, table, out_cols, out_schema)
     seq = sequenced(events, [key], order, num_partitions)
     key_type = dict(seq.dtypes)[key]
 

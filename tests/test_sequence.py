@@ -59,3 +59,16 @@ def test_vector_search_has_no_pair_product(spark, sf001):
     from tallyspark.plans.retrieval import run_retrieve_top_k
     plan = run_retrieve_top_k(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_state_machine_null_keys_and_batches(spark):
+    from pyspark.sql import functions as F
+    # Many users in few partitions, a null user, and more rows than one Arrow batch.
+    rows = [(i, None if i % 97 == 0 else i % 50, ["btn_add_text", "text", "btn_analyze_start"][i % 3])
+            for i in range(25000)]
+    events = spark.createDataFrame(rows, "update_id long, user_id long, event string") \
+        .withColumn("received_at", F.timestamp_seconds("update_id"))
+    fast = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE)
+    seg = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE,
+                       num_partitions=5, hot_key_rows=0)
+    assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
