@@ -58,15 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+        root = _context_checkpoint_dir(spark)
+    if not root and _is_local(spark):
         # A single-machine session has no shared storage to name; its own
         # scratch folder is the shared folder of that one machine.
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tallyspark-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        _set_context_checkpoint_dir(spark, root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -74,11 +74,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def _set_context_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return str(spark.conf.get("spark.master", "")).startswith("local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext`` use the configured checkpoint folder for ``checkpoint()``."""
+    """Make ``checkpoint()`` use the configured shared checkpoint folder."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not _context_checkpoint_dir(spark):
+        _set_context_checkpoint_dir(spark, root)
     return root
 
 
@@ -112,5 +133,9 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(archive)
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        # Spark Connect sessions have no SparkContext; ship it as an artifact.
+        spark.addArtifacts(archive, pyfile=True)
     spark.conf.set(flag, "true")
