@@ -149,26 +149,31 @@ def software_ids(col: Column | str) -> Column:
 
 
 def price_vm_software(vms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each VM's installed ids resolved to catalog names and a monthly software cost."""
+    """Each VM's installed ids resolved to catalog names and a monthly software cost.
+
+    One scan of the VMs: ids are exploded (keeping VMs without ids), priced
+    with the size-checked catalog broadcast, and regrouped per VM.
+    """
     with_ids = vms.select("vm_id", software_ids("software_installed").alias("software_ids"))
-    exploded = with_ids.select("vm_id", F.explode("software_ids").alias("software_id"))
+    exploded = with_ids.select("vm_id", "software_ids",
+                               F.explode_outer("software_ids").alias("software_id"))
     cat = broadcast_if_small(catalog.select(F.col("software_id").cast("int").alias("software_id"),
                                             "name", "cost_per_month"))
     priced = exploded.join(cat, "software_id", "left")
     per_vm = (priced.groupBy("vm_id")
-                    .agg(F.sort_array(F.collect_list(
+                    .agg(F.first("software_ids").alias("software_ids"),
+                         F.sort_array(F.collect_list(
                              F.when(F.col("name").isNotNull(),
                                     F.struct("software_id", "name")))).alias("known"),
                          F.sum("cost_per_month").alias("software_cost"),
-                         F.count_if(F.col("name").isNull()).alias("unknown_ids")))
-    joined = with_ids.join(per_vm, "vm_id", "left")
-    return joined.select(
+                         F.count_if(F.col("software_id").isNotNull() & F.col("name").isNull())
+                          .alias("unknown_ids")))
+    return per_vm.select(
         "vm_id",
         F.col("software_ids").cast("array<int>").alias("software_ids"),
-        F.coalesce(F.array_join(F.transform("known", lambda x: x["name"]), ", "), F.lit(""))
-         .alias("software_names"),
+        F.array_join(F.transform("known", lambda x: x["name"]), ", ").alias("software_names"),
         F.coalesce(F.col("software_cost"), F.lit(0)).cast("decimal(20,2)").alias("software_cost"),
-        F.coalesce(F.col("unknown_ids"), F.lit(0)).cast("int").alias("unknown_ids"),
+        F.col("unknown_ids").cast("int").alias("unknown_ids"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import label_or_unknown, non_empty, plain_amount
+from tallyspark.operators.keyed import materialize
 from tallyspark.operators.topk import flag_bottom_k
 from tallyspark.session import pin_utc
 from tallyspark.sources.tables import read_table
@@ -116,7 +117,9 @@ def stats_from_order_aggregates(leads: DataFrame, aggregates: DataFrame, k: int
         F.try_divide(F.col("orders_count").cast("double"),
                      F.col("leads_count").cast("double")).alias("conversion"),
     )
-    return flag_bottom_k(stats, by=F.col("full_sum").asc_nulls_first(), key="manager",
+    # One row per manager label: materialised once, so the bottom-k ranking and
+    # the flagged output read it instead of rescanning the orders.
+    return flag_bottom_k(materialize(stats), by=F.col("full_sum").asc_nulls_first(), key="manager",
                          k=k, flag="fire")
 
 
