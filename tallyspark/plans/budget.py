@@ -79,8 +79,13 @@ def clean_category(c: Column | str = "category") -> Column:
 
 
 def expenses(entries: DataFrame) -> DataFrame:
-    """Expense rows, each entry_id once (copies are identical, so filtering first is safe)."""
-    return entries.where(F.col("kind") == "expense").dropDuplicates(["entry_id"])
+    """Expense rows, each entry_id once.
+
+    Copies of an entry are identical rows, so filtering first and ``distinct()``
+    (a hash aggregate) remove them exactly.
+    """
+    cols = ["entry_id", "user_id", "ts", "kind", "category", "amount"]
+    return entries.where(F.col("kind") == "expense").select(*cols).distinct()
 
 
 def monthly_budget_status(entries: DataFrame, as_of: str = DEFAULT_AS_OF, tz: str = MOSCOW) -> DataFrame:

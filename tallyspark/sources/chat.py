@@ -14,12 +14,14 @@ from tallyspark.functions.commands import parse_command
 
 
 def once_per_update(updates: DataFrame) -> DataFrame:
-    """Each update_id once; redeliveries are identical rows, so any copy will do.
+    """Each update_id once.
 
-    Callers project the columns they need first: the de-duplication then
-    shuffles only those columns, with a hash aggregate on flat values.
+    A redelivered update is an identical row, so after projecting the needed
+    columns the copies are equal rows and ``distinct()`` removes them; it runs
+    as a partial hash aggregate on the projected columns (``dropDuplicates``
+    on the key would need a sort-based ``first()`` over every text column).
     """
-    return updates.dropDuplicates(["update_id"])
+    return updates.distinct()
 
 
 def message_columns() -> list:
