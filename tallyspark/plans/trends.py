@@ -60,7 +60,7 @@ def search_topics(articles: DataFrame, topics: list[str] | None = None, as_of: s
                     "text"))
 
 
-def trend_digest(selected: DataFrame, model=None, max_chars: int = 2000) -> DataFrame:
+def trend_digest(selected: DataFrame, model=None) -> DataFrame:
     """One Markdown report per topic from its selected articles, written by ``model``.
 
     Each topic has at most k articles, so gathering them in rank order is a
@@ -70,7 +70,7 @@ def trend_digest(selected: DataFrame, model=None, max_chars: int = 2000) -> Data
                         .agg(F.sort_array(F.collect_list(F.struct("rank", "title", "text")))
                              .alias("items")))
     context = F.array_join(F.transform("items", lambda x: F.concat(
-        F.lit("## "), x["title"], F.lit("\n"), F.substring(x["text"], 1, max_chars))), "\n\n")
+        F.lit("## "), x["title"], F.lit("\n"), x["text"])), "\n\n")
     prompt = F.concat(F.lit("Weekly digest: "), F.col("topic"), F.lit("\n---\n"), context)
     drafted = generate(gathered, prompt, model or extractive_generator(""), output="summary")
     report = F.concat(F.lit("# Weekly digest: "), F.col("topic"), F.lit("\n\n"),
