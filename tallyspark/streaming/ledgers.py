@@ -45,9 +45,8 @@ def error_log_sink(stored_max_id: int, log_root: str, alerts_root: str, marks_ro
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         try:
-            marks = spark.read.parquet(marks_root).where(F.col("batch") < batch_id)
-            logged = marks.agg(F.max("max_id")).first()[0]
-        except Exception:
+            logged = read_batches(spark, marks_root, below=batch_id).agg(F.max("max_id")).first()[0]
+        except FileNotFoundError:
             logged = None
         base = max(stored_max_id, logged or 0)
         normalized = normalize_payloads(batch)
@@ -90,12 +89,12 @@ def kpi_sink(leads_loader, aggregates_root: str, kpi_root: str, k: int = 3):
         spark = batch.sparkSession
         fresh = order_aggregates(batch)
         previous = latest_snapshot(spark, aggregates_root, batch_id)
-        aggregates = fresh if previous is None else merge_order_aggregates(previous.drop("v"), fresh)
+        aggregates = fresh if previous is None else merge_order_aggregates(previous, fresh)
         write_snapshot(aggregates, aggregates_root, batch_id)
-        aggregates = spark.read.parquet(f"{aggregates_root}/v={batch_id}")
+        aggregates = latest_snapshot(spark, aggregates_root, batch_id + 1)
         stats = stats_from_order_aggregates(leads_loader(), aggregates, k)
         stored = latest_snapshot(spark, kpi_root, batch_id)
-        table = stats if stored is None else upsert_by_key(stored.drop("v"), stats, ["manager"])
+        table = stats if stored is None else upsert_by_key(stored, stats, ["manager"])
         write_snapshot(table, kpi_root, batch_id)
     return sink
 
@@ -113,7 +112,7 @@ def run_manager_kpi_refresh(spark: SparkSession, data_dir: str, work_dir: str |
     run_to_end(start_manager_kpi_refresh(spark, data_dir, work,
                                          lambda: read_table(spark, data_dir, "crm_leads"),
                                          "crm_orders.parquet", True))
-    return read_latest(spark, f"{work}/kpi").drop("v")
+    return read_latest(spark, f"{work}/kpi")
 
 
 # ---------------------------------------------------------------- daily spend

@@ -84,3 +84,16 @@ def test_index_build_and_rerank(spark, sf001):
     reranked = rag.run_rerank_candidates(spark, sf001)
     per_q = reranked.groupBy("row_id").count().collect()
     assert all(r["count"] <= 5 for r in per_q)
+
+
+def test_index_versions_append_and_rebuild(spark):
+    import tempfile
+    root = tempfile.mkdtemp(prefix="idx-") + "/index"
+    a = spark.createDataFrame([(1, "x")], "id long, content string")
+    b = spark.createDataFrame([(2, "y")], "id long, content string")
+    assert rag.write_index(a, root, "append").endswith("v=0")
+    rag.write_index(b, root, "append")
+    assert sorted(r.id for r in rag.read_index(spark, root).collect()) == [1, 2]
+    assert rag.write_index(b, root, "rebuild").endswith("v=1")
+    assert [r.id for r in rag.read_index(spark, root).collect()] == [2]
+    assert sorted(r.id for r in spark.read.parquet(root + "/v=0").collect()) == [1, 2]

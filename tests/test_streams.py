@@ -163,3 +163,20 @@ def test_context_stream_matches_sql(spark, landed, sf001):
     got = spark.read.parquet(f"{work}/context")
     assert_same_rows(spark_rows(got), duck_rows(duckdb_over(sf001),
                                                 chat_sql.CONVERSATION_CONTEXT_STREAM_SQL, got.columns))
+
+
+def test_replayed_batch_changes_nothing(spark, sf001):
+    from tallyspark.streaming.chat import ledger_sink, read_ledger, shop_messages
+    from tallyspark.streaming.common import read_batches, write_batch
+    root = tempfile.mkdtemp(prefix="replay-")
+    updates = read_table(spark, sf001, "chat_updates").dropDuplicates(["update_id"])
+    msgs = shop_messages(updates)
+    sink = ledger_sink(f"{root}/ledger")
+    sink(msgs, 0)
+    sink(msgs, 0)
+    ledger = read_ledger(spark, f"{root}/ledger")
+    assert ledger.agg({"repeat_count": "sum"}).first()[0] == msgs.count()
+    rows = spark.range(5)
+    write_batch(rows, f"{root}/log", 3)
+    write_batch(rows, f"{root}/log", 3)
+    assert read_batches(spark, f"{root}/log").count() == 5
