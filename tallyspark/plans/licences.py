@@ -189,6 +189,38 @@ def table_counts(users: DataFrame, catalog: DataFrame, vms: DataFrame, errors: D
                         for name in ("users", "software", "vms", "errors")])
 
 
+def licence_limit_breaches(users: DataFrame, vms: DataFrame) -> DataFrame:
+    """Users holding more VMs than their licence allows (an unset limit means 3).
+
+    VMs are counted per user before the join, so one user with many VMs adds
+    one row to the join.
+    """
+    counts = vms.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("vm_count"))
+    limit = F.coalesce(F.col("license_limit"), F.lit(DEFAULT_LICENCE_LIMIT)).cast("bigint")
+    return (users.select("user_id", "username", "license_type", limit.alias("license_limit"))
+                 .join(counts, "user_id", "inner")
+                 .where(F.col("vm_count") > F.col("license_limit"))
+                 .select("user_id", "username", "license_type", "license_limit", "vm_count",
+                         (F.col("vm_count") - F.col("license_limit")).alias("excess")))
+
+
+def software_usage(vms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog product: VMs that have it installed and the monthly cost they carry.
+
+    Each VM's id list counts a product once.  Products on no VM appear with
+    zero; ids missing from the catalog are left out.
+    """
+    ids = vms.select("vm_id", F.explode(software_ids("software_installed")).alias("software_id"))
+    per_product = ids.groupBy("software_id").agg(F.count(F.lit(1)).cast("bigint").alias("vms"))
+    cat = catalog.select(F.col("software_id").cast("int").alias("software_id"), "name", "category",
+                         "cost_per_month")
+    joined = cat.join(per_product, "software_id", "left")
+    vm_count = F.coalesce(F.col("vms"), F.lit(0)).cast("bigint")
+    return joined.select("software_id", "name", "category", vm_count.alias("vms"),
+                         (F.col("cost_per_month") * vm_count).cast("decimal(20,2)")
+                         .alias("monthly_cost"))
+
+
 # ---------------------------------------------------------------- requests
 
 def requests_with_requester(requests: DataFrame, users: DataFrame, how: str = "left") -> DataFrame:
@@ -455,6 +487,16 @@ def run_price_vm_software(spark, data_dir):
     return price_vm_software(vms, catalog)
 
 
+def run_licence_limit_breaches(spark, data_dir):
+    users, vms = _tables(spark, data_dir, "license_users", "virtual_machines")
+    return licence_limit_breaches(users, vms)
+
+
+def run_software_usage(spark, data_dir):
+    vms, catalog = _tables(spark, data_dir, "virtual_machines", "software_catalog")
+    return software_usage(vms, catalog)
+
+
 def run_table_counts(spark, data_dir):
     return table_counts(*_tables(spark, data_dir, "license_users", "software_catalog",
                                  "virtual_machines", "workflow_errors"))

@@ -298,3 +298,24 @@ SELECT table_name, rows_read, bad_rows,
             ELSE bad_rows = 0 END AS loaded
 FROM r
 """
+
+LICENCE_LIMIT_BREACHES_SQL = r"""
+WITH c AS (SELECT user_id, count(*) AS vm_count FROM virtual_machines GROUP BY user_id)
+SELECT u.user_id, u.username, u.license_type, CAST(coalesce(u.license_limit, 3) AS BIGINT) AS license_limit,
+       c.vm_count, c.vm_count - coalesce(u.license_limit, 3) AS excess
+FROM license_users u JOIN c USING (user_id)
+WHERE c.vm_count > coalesce(u.license_limit, 3)
+"""
+
+SOFTWARE_USAGE_SQL = r"""
+WITH ids AS (
+  SELECT vm_id, unnest(list_distinct(list_filter(
+           list_transform(regexp_extract_all(coalesce(software_installed, ''), '[0-9]+'),
+                          lambda x: TRY_CAST(x AS INTEGER)), lambda x: x IS NOT NULL))) AS software_id
+  FROM virtual_machines),
+p AS (SELECT software_id, count(*) AS vms FROM ids GROUP BY software_id)
+SELECT CAST(s.software_id AS INTEGER) AS software_id, s.name, s.category,
+       coalesce(p.vms, 0) AS vms,
+       CAST(s.cost_per_month * coalesce(p.vms, 0) AS DECIMAL(20,2)) AS monthly_cost
+FROM software_catalog s LEFT JOIN p ON p.software_id = s.software_id
+"""

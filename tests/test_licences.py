@@ -26,6 +26,8 @@ CASES = [
     (L.run_create_vm_requests, S.CREATE_VM_REQUESTS_SQL),
     (L.run_licence_optimization_report, S.LICENCE_OPTIMIZATION_REPORT_SQL),
     (L.run_delete_users_cascade, S.DELETE_USERS_CASCADE_SQL),
+    (L.run_licence_limit_breaches, S.LICENCE_LIMIT_BREACHES_SQL),
+    (L.run_software_usage, S.SOFTWARE_USAGE_SQL),
 ]
 
 
