@@ -90,3 +90,17 @@ def test_expense_parsing(spark):
     modes = {r.update_id: (r.mode_before, r.limit_value and str(r.limit_value))
              for r in budget.dialogue_mode_at_message(msgs).collect()}
     assert modes[4] == ("setlimit", "5000.00") and modes[5] == ("base", None)
+
+
+def test_active_chats_within_error_bound(spark, sf001):
+    from compare import duckdb_over
+    got = {(r.bot, r.day): r for r in shop.run_active_chats_approx(spark, sf001).collect()}
+    exact = duckdb_over(sf001).execute(
+        "SELECT bot, CAST(received_at AS DATE) AS day, "
+        "count(DISTINCT coalesce(message.chat.id, CASE WHEN message IS NULL THEN callback_query.\"from\".id END)), "
+        "count(DISTINCT update_id) FROM chat_updates GROUP BY ALL").fetchall()
+    assert len(exact) == len(got)
+    for bot, day, chats, updates_n in exact:
+        row = got[(bot, day)]
+        assert row.updates == updates_n
+        assert abs(row.approx_chats - chats) <= 0.05 * chats + 1

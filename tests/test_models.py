@@ -97,3 +97,13 @@ def test_index_versions_append_and_rebuild(spark):
     assert rag.write_index(b, root, "rebuild").endswith("v=1")
     assert [r.id for r in rag.read_index(spark, root).collect()] == [2]
     assert sorted(r.id for r in spark.read.parquet(root + "/v=0").collect()) == [1, 2]
+
+
+def test_digest_one_report_per_topic(spark, sf001):
+    selected = trends.run_search_topics(spark, sf001)
+    per_topic = {r.topic: r["count"] for r in selected.groupBy("topic").count().collect()}
+    reports = {r.topic: r for r in trends.run_trend_digest(spark, sf001).collect()}
+    assert set(reports) == set(per_topic)
+    for topic, r in reports.items():
+        assert r.articles == per_topic[topic] and r.report.startswith(f"# Weekly digest: {topic}")
+        assert r.error is None
