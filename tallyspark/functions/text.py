@@ -50,3 +50,8 @@ def like_fragment_pattern(term: Column | str) -> Column:
     """
     t = F.replace(_col(term), F.lit("\\"), F.lit("\\\\"))
     return F.concat(F.lit("%"), t, F.lit("%"))
+
+
+def render_template(template: str, *columns: Column | str) -> Column:
+    """Fill a ``%s`` template with column values (prompts, file names, keys)."""
+    return F.format_string(template, *[_col(c) for c in columns])

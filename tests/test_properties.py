@@ -69,3 +69,14 @@ def test_csv_records_round_trip(spark):
         f.write('row_id,Question\r\n1,"How much, in total?"\r\n2,"Say ""hi"""\r\n3,"two\nlines"\r\n4,\r\n')
     rows = {r.row_id: r.Question for r in read_csv_records(spark, path).collect()}
     assert rows == {"1": "How much, in total?", "2": 'Say "hi"', "3": "two\nlines", "4": ""}
+
+
+def test_sort_preview_and_template(spark):
+    from tallyspark.functions.text import render_template
+    from tallyspark.operators.topk import preview, sort_rows
+    df = spark.createDataFrame([(1, None, "a"), (2, 5, "b"), (3, 5, "c"), (4, 1, "d")],
+                               "id long, v int, name string")
+    assert [r.id for r in sort_rows(df, [("v", "desc")], "id").collect()] == [1, 2, 3, 4]
+    assert [r.id for r in preview(df, ["id"], 2, ["id"]).collect()] == [1, 2]
+    got = df.select(render_template("%s review", "name").alias("n")).orderBy("n").first().n
+    assert got == "a review"
