@@ -72,3 +72,14 @@ def test_state_machine_null_keys_and_batches(spark):
     seg = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE,
                        num_partitions=5, hot_key_rows=0)
     assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
+
+
+def test_context_when_segments_are_shorter_than_the_window(spark):
+    from pyspark.sql import functions as F
+    # 300 rows of one chat over 64 range partitions: about 5 rows per segment,
+    # so a row's 10 previous texts span several earlier segments.
+    df = spark.range(300).select(F.lit(1).alias("chat"), F.col("id").alias("t"),
+                                 F.concat(F.lit("m"), F.col("id").cast("string")).alias("text"))
+    fast = previous_values(df, ["chat"], ["t"], "text", 10, out="ctx")
+    seg = previous_values(df, ["chat"], ["t"], "text", 10, out="ctx", num_partitions=64, hot_key_rows=0)
+    assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
