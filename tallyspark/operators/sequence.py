@@ -87,7 +87,14 @@ def segment_runs(seq: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_runs(seq: DataFrame, runs: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    r = runs.select(SEG, *keys, *cols).alias("r")
+    """Attach per-(segment, key) summary columns to the sequenced rows.
+
+    The summary has one row per segment and key; when it is small (checked)
+    it is broadcast, so the big side is not shuffled again.
+    """
+    from tallyspark.operators.keyed import broadcast_if_small
+
+    r = broadcast_if_small(runs.select(SEG, *keys, *cols)).alias("r")
     s = seq.alias("s")
     cond = _key_match(s, r, [SEG, *keys])
     return s.join(r, cond, "inner").select("s.*", *[F.col(f"r.{c}") for c in cols])
