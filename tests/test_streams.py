@@ -180,3 +180,19 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     write_batch(rows, f"{root}/log", 3)
     write_batch(rows, f"{root}/log", 3)
     assert read_batches(spark, f"{root}/log").count() == 5
+
+
+def test_review_stream_handles_new_files_once(spark):
+    from tallyspark.streaming.documents import start_review_stream, stored_reviews
+    folder = tempfile.mkdtemp(prefix="drop-")
+    work = tempfile.mkdtemp(prefix="work-")
+    # Made-up documents dropped into the folder in two rounds.
+    for name, text in [("a.txt", "First document. It has two sentences."), ("b.txt", "Second one.")]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    start_review_stream(spark, folder, work, available_now=True).awaitTermination(600)
+    with open(os.path.join(folder, "c.txt"), "w", encoding="utf-8") as f:
+        f.write("Third document arrives later.\n\nWith a second paragraph.")
+    start_review_stream(spark, folder, work, available_now=True).awaitTermination(600)
+    names = sorted(r.name for r in stored_reviews(spark, work).collect())
+    assert names == ["a.txt review", "b.txt review", "c.txt review"]
