@@ -104,3 +104,13 @@ def test_active_chats_within_error_bound(spark, sf001):
         row = got[(bot, day)]
         assert row.updates == updates_n
         assert abs(row.approx_chats - chats) <= 0.05 * chats + 1
+
+
+def test_known_contacts_keep_null_chats_and_null_times(spark):
+    from builders import message, updates
+    rows = [(1, "shop", 0, message(None, "a", 5), None), (2, "shop", 0, message(None, "b", 6), None),
+            (3, "shop", 0, message(9, "c", None), None), (4, "shop", 0, message(9, "d", 1), None)]
+    got = {r.update_id: r.known for r in shop.flag_known_contacts(
+        bot_messages(updates(spark, rows), "shop")).collect()}
+    # A null time sorts first within its chat.
+    assert got == {1: False, 2: True, 3: False, 4: True}
