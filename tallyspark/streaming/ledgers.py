@@ -154,7 +154,10 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     state = None
     for operator in range(4):
-        candidate = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        try:
+            candidate = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        except Exception:
+            break
         if "window" in candidate.schema["key"].dataType.fieldNames():
             state = candidate
             break

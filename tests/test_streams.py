@@ -196,3 +196,23 @@ def test_review_stream_handles_new_files_once(spark):
     start_review_stream(spark, folder, work, available_now=True).awaitTermination(600)
     names = sorted(r.name for r in stored_reviews(spark, work).collect())
     assert names == ["a.txt review", "b.txt review", "c.txt review"]
+
+
+def test_quota_counters_expire_after_their_day(spark, landed):
+    from pyspark.sql import functions as F
+    work = tempfile.mkdtemp(prefix="work-")
+    _drain_with_restart(spark, jobs.start_daily_quota_stream, landed, work)
+    decided = spark.read.parquet(f"{work}/decisions")
+    days = decided.select("local_date").distinct().count()
+    state = None
+    for operator in range(2):
+        candidate = spark.read.format("statestore").option("operatorId", operator).load(f"{work}/checkpoint")
+        if "local_date" in candidate.schema["key"].dataType.fieldNames():
+            state = candidate
+    assert state is not None
+    kept = state.select("key.local_date").distinct().collect()
+    last = decided.agg(F.max("local_date")).first()[0]
+    # Counters of days that ended before the watermark are gone; only the
+    # last few days (within the one-day watermark delay) keep state.
+    assert days > 10 and len(kept) <= 3
+    assert all((last - r.local_date).days <= 2 for r in kept)
