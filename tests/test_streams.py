@@ -216,3 +216,17 @@ def test_quota_counters_expire_after_their_day(spark, landed):
     # last few days (within the one-day watermark delay) keep state.
     assert days > 10 and len(kept) <= 3
     assert all((last - r.local_date).days <= 2 for r in kept)
+
+
+def test_context_state_holds_at_most_n_texts(spark, landed):
+    import json
+    work = tempfile.mkdtemp(prefix="work-")
+    _drain_with_restart(spark, jobs.start_conversation_context_stream, landed, work)
+    state = None
+    for operator in range(2):
+        candidate = spark.read.format("statestore").option("operatorId", operator).load(f"{work}/checkpoint")
+        if "telegram_id" in candidate.schema["key"].dataType.fieldNames():
+            state = candidate
+    assert state is not None
+    rows = state.select("value").collect()
+    assert rows and max(len(json.loads(r.value["groupState"]["texts"])) for r in rows) <= 10
