@@ -114,3 +114,22 @@ def test_known_contacts_keep_null_chats_and_null_times(spark):
         bot_messages(updates(spark, rows), "shop")).collect()}
     # A null time sorts first within its chat.
     assert got == {1: False, 2: True, 3: False, 4: True}
+
+
+def test_validation_rules_in_order(spark):
+    from builders import callback, message, updates
+    no_chat = message(1, "x", 5)
+    no_chat["chat"] = None
+    rows = [(1, "shop", 0, None, None),                       # neither payload
+            (2, "shop", 0, message(1, "x", 5), callback(1, "d")),
+            (3, "shop", 0, no_chat, None),
+            (4, "shop", 0, message(1, "x", None), None),
+            (5, "shop", 0, message(1, None, 5), None),
+            (6, "contracts", 0, None, callback(2, None)),
+            (7, "shop", 0, message(1, "   ", 5), None),          # blank text is valid
+            (7, "shop", 0, message(1, "   ", 5), None)]          # a redelivered copy
+    got = {r.update_id: (r.reason, r.valid, r.copies) for r in
+           shop.validate_updates(updates(spark, rows)).drop("u").collect()}
+    assert got == {1: ("no_payload", False, 1), 2: ("both_payloads", False, 1),
+                   3: ("no_chat", False, 1), 4: ("no_time", False, 1), 5: ("empty", False, 1),
+                   6: ("empty", False, 1), 7: (None, True, 2)}
