@@ -339,7 +339,7 @@ def create_vm_decisions(updates: DataFrame, users: DataFrame, vms: DataFrame,
         F.min("pos").alias("pos"), F.first("name").alias("name"),
         F.first("cost_per_month").alias("cost"))
     kept = (first_pos.groupBy("update_id")
-                     .agg(F.sort_array(F.collect_list(F.struct("pos", "name"))).alias("kept"),
+                     .agg(F.sort_array(F.collect_list(F.struct("pos", "name", "sid"))).alias("kept"),
                           F.sum("cost").alias("monthly_cost")))
     stored = vms.groupBy("user_id").agg(F.count(F.lit(1)).alias("stored"))
     base = (req.join(kept, "update_id", "left")
@@ -365,7 +365,9 @@ def create_vm_decisions(updates: DataFrame, users: DataFrame, vms: DataFrame,
         "update_id", "user_id", admitted.alias("admitted"), reason.alias("reason"),
         F.when(admitted, name).alias("vm_name"),
         F.when(admitted, F.col("monthly_cost")).cast("decimal(20,2)").alias("monthly_cost"),
-        "ts", "argument",
+        "ts",
+        F.when(admitted, F.array_join(F.transform("kept", lambda x: x["sid"].cast("string")), ","))
+         .alias("software_installed"),
     )
 
 
@@ -377,7 +379,7 @@ def create_vm_requests(updates, users, vms, catalog) -> DataFrame:
 def new_vm_rows(decisions: DataFrame, vms: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows to append for admitted requests: status 'active', new unique vm_ids."""
     admitted = decisions.where("admitted").select(
-        "update_id", "user_id", "vm_name", F.col("argument").alias("software_installed"),
+        "update_id", "user_id", "vm_name", "software_installed",
         F.lit("active").alias("status"), F.to_date(F.col("ts")).alias("created_at"),
         F.col("monthly_cost").cast("decimal(10,2)").alias("monthly_cost"))
     with_ids = assign_ids(admitted, vms, "vm_id", ["update_id"])

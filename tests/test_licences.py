@@ -71,3 +71,21 @@ def test_create_vm_limit_and_naming(spark):
     assert got[2].reason == "limit_reached"
     assert got[3].reason == "no_software" and got[4].reason == "unknown_user"
     assert [got[i].reason for i in (5, 6, 7)] == ["admitted", "admitted", "admitted"]
+
+
+def test_created_vms_are_appended_with_kept_ids(spark):
+    users = spark.createDataFrame([(7, 70, 5)], "user_id long, telegram_id long, license_limit int")
+    vms = spark.createDataFrame([(41, 7, "old", "1", "active")],
+                                "vm_id long, user_id long, vm_name string, software_installed string, status string")
+    vms = vms.selectExpr("*", "date'2024-01-01' as created_at", "cast(null as timestamp_ntz) as last_active",
+                         "cast(0 as smallint) as cpu_usage_avg", "cast(0 as smallint) as ram_usage_avg",
+                         "cast(0 as smallint) as usage_hours_week", "cast(0 as smallint) as inactivity_days",
+                         "cast(1 as decimal(10,2)) as monthly_cost", "false as alert_sent",
+                         "cast(null as timestamp_ntz) as updated_at")
+    catalog = spark.createDataFrame([(1, "office", Decimal("500.00")), (5, "crm", Decimal("5000.00"))],
+                                    "software_id short, name string, cost_per_month decimal(10,2)")
+    updates = text_updates(spark, "licence", [(8, 70, 10, "/createvm 5, 99, 1")])
+    decisions = L.create_vm_decisions(updates, users, vms, catalog)
+    new = L.new_vm_rows(decisions, vms).collect()
+    assert len(new) == 1 and new[0].vm_id == 42 and new[0].software_installed == "5,1"
+    assert new[0].status == "active" and new[0].monthly_cost == Decimal("5500.00")
