@@ -48,3 +48,22 @@ def test_table_load_report_matches_sql(spark, request, which):
                            ("license_users", "software_catalog", "virtual_machines"))
     report = loading.load_licence_tables(users, catalog, vms, None)
     assert_matches_sql(report, data_dir, S.LICENCE_TABLE_LOAD_SQL)
+
+
+def test_typed_csv_export(spark):
+    import os
+
+    from pyspark.sql import types as T
+    folder = tempfile.mkdtemp(prefix="export-")
+    path = os.path.join(folder, "users.csv")
+    # A made-up export: the header names differ from the schema; columns bind by position.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id,login,org\n1,ann,"Acme, Inc."\n2,bob,\n')
+    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("username", T.StringType()),
+                           T.StructField("organization", T.StringType())])
+    rows = sorted(loading.read_export_csv(spark, path, schema).collect())
+    assert rows[0] == (1, "ann", "Acme, Inc.") and rows[1][0] == 2 and rows[1][1] == "bob"
+    with open(os.path.join(folder, "bad.csv"), "w", encoding="utf-8") as f:
+        f.write("id,login,org\nnot-a-number,x,y\n")
+    with pytest.raises(Exception):
+        loading.read_export_csv(spark, os.path.join(folder, "bad.csv"), schema).collect()
