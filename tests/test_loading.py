@@ -67,3 +67,20 @@ def test_typed_csv_export(spark):
         f.write("id,login,org\nnot-a-number,x,y\n")
     with pytest.raises(Exception):
         loading.read_export_csv(spark, os.path.join(folder, "bad.csv"), schema).collect()
+
+
+def test_layouts_prune_and_keep_rows(spark, sf001):
+    from tallyspark.plans import errors as E
+    from tallyspark.sources import layout
+    root = tempfile.mkdtemp(prefix="layout-")
+    errs = spark.read.parquet(f"{sf001}/workflow_errors.parquet")
+    layout.write_errors_by_day(errs, f"{root}/errors")
+    by_day = spark.read.parquet(f"{root}/errors")
+    recent = layout.within_days(by_day, "2024-04-01 00:00:00", 7)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(error_day" in plan
+    want = errs.where(E.within_last("error_timestamp", 7, "2024-04-01 00:00:00"))
+    assert recent.count() == want.count()
+    vms = spark.read.parquet(f"{sf001}/virtual_machines.parquet")
+    layout.write_vms_by_owner(vms, f"{root}/vms", files=4)
+    assert spark.read.parquet(f"{root}/vms").count() == vms.count()
