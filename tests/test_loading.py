@@ -84,3 +84,16 @@ def test_layouts_prune_and_keep_rows(spark, sf001):
     vms = spark.read.parquet(f"{sf001}/virtual_machines.parquet")
     layout.write_vms_by_owner(vms, f"{root}/vms", files=4)
     assert spark.read.parquet(f"{root}/vms").count() == vms.count()
+
+
+def test_error_stats_prune_on_day_layout(spark, sf001):
+    from compare import assert_same_rows, spark_rows
+    from tallyspark.plans import errors as E
+    from tallyspark.sources import layout
+    root = tempfile.mkdtemp(prefix="layout-")
+    errs = spark.read.parquet(f"{sf001}/workflow_errors.parquet")
+    layout.write_errors_by_day(errs, f"{root}/errors")
+    by_day = spark.read.parquet(f"{root}/errors")
+    got = E.error_stats_by_node(by_day)
+    assert "PartitionFilters: [isnotnull(error_day" in got._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(spark_rows(got), spark_rows(E.error_stats_by_node(errs)))
