@@ -39,8 +39,8 @@ FROM m
 """
 
 CONTACT_LEDGER_SQL = "WITH " + SHOP_MESSAGES_CTE + r"""
-SELECT telegram_id, arg_min(username, (ts, update_id)) AS username,
-       arg_max(text, (ts, update_id)) AS message,
+SELECT telegram_id, arg_min_null(username, (ts, update_id)) AS username,
+       arg_max_null(text, (ts, update_id)) AS message,
        min(ts) AS first_message_at, max(ts) AS last_message_at,
        count(*) AS repeat_count, count(*) > 1 AS is_repeat
 FROM m GROUP BY telegram_id
@@ -170,7 +170,7 @@ s AS (
   FROM e, b WHERE kind = 'expense' AND ts >= b.lo AND ts < b.at AND amount IS NOT NULL
   GROUP BY ALL),
 l AS (
-  SELECT user_id, arg_max(amount, (ts, entry_id)) AS monthly_limit
+  SELECT user_id, arg_max_null(amount, (ts, entry_id)) AS monthly_limit
   FROM e, b WHERE kind = 'limit' AND ts <= b.at GROUP BY user_id),
 t AS (SELECT *, CAST(sum(spent) OVER (PARTITION BY user_id) AS DECIMAL(28,2)) AS user_total FROM s)
 SELECT t.user_id, t.category, t.spent, t.user_total, l.monthly_limit,

@@ -89,3 +89,11 @@ def test_sql_catalog(spark, sf001):
     assert got["get_software_catalog"] == spark.read.parquet(f"{sf001}/software_catalog.parquet").count()
     assert got["search_vms"] >= spark.read.parquet(f"{sf001}/virtual_machines.parquet") \
         .where("user_id is not null").count()
+
+
+def test_quotes_match_sql(spark, sf001, odd_dir):
+    from compare import assert_matches_sql
+    from tallyspark.plans import assistants_sql
+    for data_dir in (sf001, odd_dir):
+        assert_matches_sql(assistants.run_quote_flower_orders(spark, data_dir), data_dir,
+                           assistants_sql.QUOTE_FLOWER_ORDERS_SQL)

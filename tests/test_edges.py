@@ -64,3 +64,26 @@ def test_topic_score_exactly_at_threshold_is_dropped(spark):
     # 3 of 5 topic words present gives exactly 0.6, which is not above the threshold.
     assert trends.search_topics(arts, ["a b c d e"]).count() == 0
     assert trends.search_topics(arts, ["a b c d"]).count() == 1
+
+
+def test_ledger_keeps_a_null_first_username_and_last_text(spark):
+    items = [(1, 5, 10, "hi"), (2, 5, 20, None)]
+    msgs = bot_messages(texts(spark, "shop", items), "shop")
+    from pyspark.sql import functions as F
+    msgs = msgs.withColumn("username", F.when(msgs.update_id == 2, F.lit("later")))
+    row = shop.contact_ledger(msgs).first()
+    # The first message had no username and the last one no text: both stay null.
+    assert row.username is None and row.message is None and row.repeat_count == 2
+
+
+def test_latest_limit_row_wins_even_when_empty(spark):
+    from tallyspark.plans import budget
+    rows = [(1, 7, "2024-03-01 10:00:00", "limit", None, Decimal("1000.00")),
+            (2, 7, "2024-03-02 10:00:00", "limit", None, None),
+            (3, 7, "2024-03-05 10:00:00", "expense", "food", Decimal("50.00"))]
+    entries = spark.createDataFrame(rows, "entry_id long, user_id long, ts string, kind string, "
+                                          "category string, amount decimal(18,2)") \
+        .selectExpr("entry_id", "user_id", "cast(ts as timestamp) as ts", "kind", "category", "amount",
+                    "cast(null as string) as note")
+    got = budget.monthly_budget_status(entries).first()
+    assert got.monthly_limit is None and got.over_limit is None and got.spent == Decimal("50.00")
