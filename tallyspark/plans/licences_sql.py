@@ -319,3 +319,25 @@ SELECT CAST(s.software_id AS INTEGER) AS software_id, s.name, s.category,
        CAST(s.cost_per_month * coalesce(p.vms, 0) AS DECIMAL(20,2)) AS monthly_cost
 FROM software_catalog s LEFT JOIN p ON p.software_id = s.software_id
 """
+
+LICENCE_SQL_CATALOG_SQL = r"""
+SELECT 'user_vms_detail' AS name, 'view' AS kind,
+       (SELECT count(*) FROM virtual_machines v JOIN license_users u ON v.user_id = u.user_id) AS row_count
+UNION ALL SELECT 'user_stats', 'view', (SELECT count(*) FROM license_users)
+UNION ALL SELECT 'unresolved_errors', 'view', (SELECT count(*) FROM workflow_errors WHERE resolved = false)
+UNION ALL SELECT 'error_stats_by_node', 'view',
+       (SELECT count(*) FROM (SELECT DISTINCT node_name, error_type FROM workflow_errors
+                              WHERE error_timestamp > TIMESTAMP '2024-04-01 00:00:00' - INTERVAL 7 DAYS))
+UNION ALL SELECT 'error_stats_by_user', 'view',
+       (SELECT count(DISTINCT e.user_id) FROM workflow_errors e JOIN license_users u ON u.user_id = e.user_id
+        WHERE e.error_timestamp > TIMESTAMP '2024-04-01 00:00:00' - INTERVAL 30 DAYS)
+UNION ALL SELECT 'get_user_by_telegram_id', 'function',
+       (SELECT count(*) FROM license_users a JOIN license_users b ON a.telegram_id = b.telegram_id)
+UNION ALL SELECT 'get_user_vms', 'function',
+       (SELECT count(*) FROM license_users u JOIN virtual_machines v ON v.user_id = u.user_id)
+UNION ALL SELECT 'search_vms', 'function',
+       (SELECT count(*) FROM virtual_machines a JOIN virtual_machines b ON b.user_id = a.user_id
+        WHERE CAST(b.vm_id AS VARCHAR) = CAST(a.vm_id AS VARCHAR)
+           OR lower(b.vm_name) LIKE '%' || replace(lower(CAST(a.vm_id AS VARCHAR)), '\', '\\') || '%' ESCAPE '\')
+UNION ALL SELECT 'get_software_catalog', 'function', (SELECT count(*) FROM software_catalog)
+"""

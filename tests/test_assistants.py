@@ -97,3 +97,11 @@ def test_quotes_match_sql(spark, sf001, odd_dir):
     for data_dir in (sf001, odd_dir):
         assert_matches_sql(assistants.run_quote_flower_orders(spark, data_dir), data_dir,
                            assistants_sql.QUOTE_FLOWER_ORDERS_SQL)
+
+
+def test_sql_catalog_counts_match_sql(spark, sf001, odd_dir):
+    from compare import assert_matches_sql
+    from tallyspark.plans import licences_sql
+    for data_dir in (sf001, odd_dir):
+        assert_matches_sql(sql_catalog.run_licence_sql_catalog(spark, data_dir), data_dir,
+                           licences_sql.LICENCE_SQL_CATALOG_SQL)
