@@ -7,8 +7,6 @@ written over the path it was read from.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +49,6 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return path
 
 
-def _match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k] == right[k] for k in keys])
-
-
 def last_change_per_key(changes: DataFrame, key: list[str], order_by: list[str]) -> DataFrame:
     """The last change per key by ``order_by`` (a partial aggregate, skew-safe)."""
     cols = [c for c in changes.columns if c not in key]

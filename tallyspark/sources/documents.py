@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 
 from tallyspark.session import ship_package
 
-TEXT_SUFFIXES = (".txt", ".md", ".csv", ".json", ".html")
-
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()), T.StructField("name", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("text", T.StringType()),
