@@ -65,6 +65,7 @@ def error_log_sink(stored_max_id: int, log_root: str, alerts_root: str, marks_ro
 def start_error_log_stream(spark, folder, work_dir, stored_log: DataFrame, glob=None,
                            available_now=False, max_files_per_trigger=None,
                            workflow_name: str = DEFAULT_WORKFLOW):
+    """Log each landed failure payload once with a new id and an alert, under ``work_dir``."""
     raw = read_stream(spark, folder, ERROR_PAYLOADS_SCHEMA, glob, max_files_per_trigger)
     payloads = once_per_key(raw, "payload_id", "received_at")
     stored_max_id = stored_log.agg(F.max("error_id")).first()[0] or 0
@@ -101,6 +102,7 @@ def kpi_sink(leads_loader, aggregates_root: str, kpi_root: str, k: int = 3):
 
 def start_manager_kpi_refresh(spark, folder, work_dir, leads_loader, glob=None, available_now=False,
                               max_files_per_trigger=None, k: int = 3):
+    """Fold landed orders into order aggregates and upsert the KPI table under ``work_dir/kpi``."""
     orders = read_stream(spark, folder, CRM_ORDERS_SCHEMA, glob, max_files_per_trigger)
     return start(orders, f"{work_dir}/checkpoint", available_now=available_now,
                  sink=kpi_sink(leads_loader, f"{work_dir}/order_aggregates", f"{work_dir}/kpi", k))
@@ -140,6 +142,7 @@ def _windows_out(df: DataFrame) -> DataFrame:
 
 def start_periodic_spend_stream(spark, folder, work_dir, glob=None, available_now=False,
                                 max_files_per_trigger=None, lateness: str = LATENESS):
+    """Emit each user's Moscow-day spend once its window closes, to ``work_dir/windows``."""
     entries = read_stream(spark, folder, EXPENSE_ENTRIES_SCHEMA, glob, max_files_per_trigger)
     return start(daily_spend_windows(entries, lateness), f"{work_dir}/checkpoint",
                  available_now=available_now, path=f"{work_dir}/windows")
