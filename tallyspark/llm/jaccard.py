@@ -31,7 +31,7 @@ from tallyspark.llm.common import id_and_text, read_table, staged
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.words import NOT_SPACE, Words, mix, word_slices
 
-_BUCKET_SHINGLES = 2_000_000
+_BUCKET_SHINGLES = 1_000_000
 _GROUP_DOCS = 10_000
 _COMMON = np.int32(1 << 30)
 _MOST_SHARED = 8
@@ -110,8 +110,13 @@ def _frequent(described: DataFrame) -> np.ndarray:
     return np.sort(np.array([r.h for r in found.orderBy(F.desc("count"), "h").limit(1 << 16).collect()], np.int64).view(np.uint64))
 
 
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The packed arrays of a binary column, one after another."""
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(column)])
+
+
 def _shared_shingles(docs: DataFrame, rule: Similarity, buckets: int, frequent: np.ndarray) -> DataFrame:
-    """(set_key, n, shingles, counts): the shingles of each set that other sets have too, in several rows."""
+    """The shingles that two or more sets have, with those sets' keys and sizes, packed by ``part`` of the sets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
@@ -133,8 +138,7 @@ def _shared_shingles(docs: DataFrame, rule: Similarity, buckets: int, frequent:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "hashes", "keys", "sizes"])
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, keys, sizes = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-                               for name, kind in (("hashes", np.uint64), ("keys", np.int64), ("sizes", np.int32)))
+        hashes, keys, sizes = (_joined(table, name, kind) for name, kind in (("hashes", np.uint64), ("keys", np.int64), ("sizes", np.int32)))
         order = np.lexsort((keys, hashes))
         hashes, keys, sizes = hashes[order], keys[order], sizes[order]
         new = np.ones(len(hashes), bool)
@@ -145,37 +149,35 @@ def _shared_shingles(docs: DataFrame, rule: Similarity, buckets: int, frequent:
         if table.column("bucket")[0].as_py() >= buckets:
             counts[:] = _COMMON
         own = np.flatnonzero(counts > 1)
-        own = own[np.argsort(keys[own], kind="stable")]
-        cuts = np.flatnonzero(np.diff(keys[own], prepend=keys[own[0]] - 1)) if len(own) else own
-        ends = [*cuts[1:].tolist(), len(own)]
-        packed_hashes, packed_counts = hashes[own].tobytes(), counts[own].tobytes()
-        return pa.table({"set_key": pa.array(keys[own][cuts], pa.int64()), "n": pa.array(sizes[own][cuts], pa.int32()),
-                         "hashes": pa.array([packed_hashes[8 * a:8 * b] for a, b in zip(cuts, ends)], pa.binary()),
-                         "counts": pa.array([packed_counts[4 * a:4 * b] for a, b in zip(cuts, ends)], pa.binary())})
+        part = (keys[own].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+        own = own[np.argsort(part, kind="stable")]
+        part = np.sort(part)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        packed = [[x[i].tobytes() for i in np.split(own, cuts[1:]) if len(i)] for x in (keys, sizes, hashes, counts)]
+        return pa.table([pa.array(part[cuts], pa.int64()), *(pa.array(x, pa.binary()) for x in packed)],
+                        names=["part", "keys", "sizes", "hashes", "counts"])
 
     return (docs.mapInArrow(deal, "bucket long, hashes binary, keys binary, sizes binary").groupBy("bucket")
-            .applyInArrow(count, "set_key long, n int, hashes binary, counts binary"))
+            .applyInArrow(count, "part long, keys binary, sizes binary, hashes binary, counts binary"))
 
 
 def _candidates(shared: DataFrame, rule: Similarity) -> DataFrame:
     """Sets that can have a partner: key, n, shared shingles in common order, and how many of those the shortest prefix has."""
 
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, n, parts in zip(*(batch.column(i) for i in range(3))):
-                n, parts = n.as_py(), parts.as_py()
-                hashes = np.frombuffer(b"".join(p["hashes"] for p in parts), np.uint64)
-                prefix = n - rule.overlap(n) + 1 - (n - len(hashes))
-                if prefix > 0:
-                    counts = np.frombuffer(b"".join(p["counts"] for p in parts), np.int32)
-                    rows.append((key.as_py(), n, hashes[np.lexsort((hashes, counts))].tobytes(), prefix))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.int32()))],
-                                                 names=["set_key", "n", "hashes", "prefix"])
-
-    whole = shared.groupBy("set_key").agg(F.first("n").alias("n"), F.collect_list(F.struct("hashes", "counts")).alias("parts"))
-    return staged(whole.mapInArrow(order, "set_key long, n int, hashes binary, prefix int"), "jaccard")
+    def order(table: pa.Table) -> pa.Table:
+        keys, sizes, hashes, counts = (_joined(table, name, kind) for name, kind in
+                                       (("keys", np.int64), ("sizes", np.int32), ("hashes", np.uint64), ("counts", np.int32)))
+        by_set = np.lexsort((hashes, counts, keys))
+        keys, hashes = keys[by_set], hashes[by_set]
+        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        ends, n = np.append(begins[1:], len(keys)), sizes[by_set][begins].astype(np.int64)
+        prefix = ends - begins - rule.overlap(n) + 1
+        fits = prefix > 0
+        return pa.table({"set_key": keys[begins][fits], "n": n[fits].astype(np.int32),
+                         "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(begins[fits], ends[fits])], pa.binary()),
+                         "prefix": prefix[fits].astype(np.int32)})
+
+    return staged(shared.groupBy("part").applyInArrow(order, "set_key long, n int, hashes binary, prefix int"), "jaccard")
 
 
 def similar_pairs(keys: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], prefixes: np.ndarray, rule: Similarity) -> list[tuple[int, int]]:

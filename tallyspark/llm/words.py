@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 #: Bytes that belong to a word: all but ASCII white space, or ASCII letters, digits and all of non-ASCII characters.
 NOT_SPACE = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
@@ -59,14 +59,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, A-Z as a-z."""
-        power, inverse = _powers(1 << max(21, int(len(self.data)).bit_length()))
+        power, inverse = _powers(1 << max(20, int(len(self.data)).bit_length()))
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * power[:len(self.data)], out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
 
 
 def word_slices(batch: pa.RecordBatch, column: str, word_bytes: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Slices of ``batch`` of about 2 MB of text, each with its words; a text is never split."""
+    """Slices of ``batch`` of about 1 MB of text, each with its words; a text is never split."""
     sizes = np.cumsum([len(x.as_buffer()) if x.is_valid else 0 for x in batch.column(column)])
     at = 0
     while at < batch.num_rows:
