@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import id_and_text, read_table, staged
+from tallyspark.llm.common import id_and_text, read_table
 
 
 @dataclass(frozen=True)
@@ -96,9 +96,8 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Data
     at_rarest = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rarest), F.struct(i.alias("at"), w.alias("word")))),
                          lambda hit: hit.isNotNull())
     hits = words.withColumn("hits", F.when(F.arrays_overlap("words", F.lit(rarest)), at_rarest))
-    found = hits.select("doc_id", F.size("words").cast("long").alias("n_words"),
+    return hits.select("doc_id", F.size("words").cast("long").alias("n_words"),
                         F.when(F.col("hits").isNotNull(), F.concat(*[_places(n, rarity) for n in notices])).alias("places"))
-    return staged(found, "licences")
 
 
 def run_licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
