@@ -17,7 +17,7 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _key_path(key: str) -> str:
-    return "$[" + json.dumps(key).replace("'", "\\'") + "]" if not key.isidentifier() else f"$.{key}"
+    return "$[" + json.dumps(key, ensure_ascii=False).replace("'", "\\'") + "]" if not key.isidentifier() else f"$.{key}"
 
 
 def contains(v: Column, want) -> Column:

@@ -138,7 +138,7 @@ def quote_orders(lines: DataFrame, standard_fee: int = STANDARD_DELIVERY_FEE, tz
     discount = (F.when((F.col("product") == "tulip") & spring, F.lit(TULIP_SPRING_DISCOUNT))
                  .when((F.col("product") == "new_year") & winter, F.lit(NEW_YEAR_WINTER_DISCOUNT))
                  .otherwise(F.lit(0.0)))
-    goods = F.round(unit * F.col("quantity") * (F.lit(1) - discount), 2).cast("decimal(12,2)")
+    goods = F.round(unit * F.col("quantity") * (F.lit(1) - discount), 2).cast("decimal(18,2)")
     priced = lines.withColumn("unit_price", unit).withColumn("discount", discount) \
                   .withColumn("goods", goods)
     delivery = F.when(F.col("goods") >= FREE_DELIVERY_FROM, F.lit(0)).otherwise(F.lit(standard_fee))
@@ -147,7 +147,7 @@ def quote_orders(lines: DataFrame, standard_fee: int = STANDARD_DELIVERY_FEE, tz
         "update_id", "telegram_id", "product", "quantity", "unit_price", "discount", "goods",
         delivery.cast("decimal(12,2)").alias("delivery_fee"),
         express.cast("decimal(12,2)").alias("express_fee"),
-        (F.col("goods") + delivery + express).cast("decimal(12,2)").alias("total"),
+        (F.col("goods") + delivery + express).cast("decimal(18,2)").alias("total"),
         (F.col("goods") >= INSTALMENTS_FROM).alias("instalments"))
 
 

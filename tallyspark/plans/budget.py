@@ -64,11 +64,10 @@ def extract_expenses(messages: DataFrame) -> DataFrame:
     and lower-cased, or null when empty.  Commands ('/...') are skipped.
     """
     moded = with_mode(messages)
-    t = strip_ws(F.col("text"))
-    pos = F.regexp_instr(F.col("text"), F.lit(NUMBER))
+    before = f"(?s)^(.*?)(?:{NUMBER})"
     number = F.regexp_extract(F.col("text"), NUMBER, 0)
-    item = F.nullif(F.lower(strip_ws(F.substring(F.col("text"), F.lit(1), pos - 1))), F.lit(""))
-    keep = (F.col("mode_before") == "base") & ~t.startswith("/") & (pos > 0)
+    item = F.nullif(F.lower(strip_ws(F.regexp_extract("text", before, 1))), F.lit(""))
+    keep = (F.col("mode_before") == "base") & ~F.col("text").startswith("/") & F.col("text").rlike(NUMBER)
     return moded.where(keep).select("update_id", "telegram_id", "ts", item.alias("item"),
                                     number_value(number).alias("amount"))
 

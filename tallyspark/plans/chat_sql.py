@@ -205,3 +205,9 @@ SELECT update_id, telegram_id,
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
 FROM m WHERE text IS NOT NULL
 """
+
+# Parsed issue commands, marked by whether the chat has a stored grant.
+AUTHORIZED_ISSUE_REQUESTS_SQL = f"""
+SELECT c.*, c.telegram_id IN (SELECT user_id FROM issue_grants WHERE user_id IS NOT NULL) AS authorized
+FROM ({EXTRACT_ISSUE_COMMANDS_SQL}) c WHERE c.action IS NOT NULL
+"""

@@ -75,3 +75,9 @@ SELECT payload_id,
          || '</p><pre>' || CASE WHEN error_stack = '' THEN '(no stack trace)' ELSE stack_html END || '</pre>' AS html_body
 FROM esc
 """
+
+# One row per requested id; unknown ids are reported as not matched.
+RESOLVE_ERRORS_SQL = """
+SELECT DISTINCT error_id, true AS success, error_id IN (SELECT error_id FROM workflow_errors) AS matched
+FROM resolve_requests
+"""

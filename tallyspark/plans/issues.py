@@ -62,3 +62,10 @@ def authorized_issue_requests(updates: DataFrame, grants: DataFrame) -> DataFram
     commands = extract_issue_commands(bot_messages(updates, "issues", with_text=True))
     return gate_authorized(commands.where(F.col("action").isNotNull()), grants) \
         .select("update_id", "telegram_id", "action", "repo", "number", "title", "authorized")
+
+
+def run_authorized_issue_requests(spark: SparkSession, data_dir: str):
+    """Issue commands with whether the chat has connected its tracker."""
+    pin_utc(spark)
+    return authorized_issue_requests(read_table(spark, data_dir, "chat_updates"),
+                                     read_table(spark, data_dir, "issue_grants"))

@@ -67,7 +67,7 @@ def start_error_log_stream(spark, folder, work_dir, stored_log: DataFrame, glob=
                            workflow_name: str = DEFAULT_WORKFLOW):
     """Log each landed failure payload once with a new id and an alert, under ``work_dir``."""
     raw = read_stream(spark, folder, ERROR_PAYLOADS_SCHEMA, glob, max_files_per_trigger)
-    payloads = once_per_key(raw, "payload_id", "received_at")
+    payloads = once_per_key(raw, "payload_id")
     stored_max_id = stored_log.agg(F.max("error_id")).first()[0] or 0
     return start(payloads, f"{work_dir}/checkpoint", available_now=available_now,
                  sink=error_log_sink(stored_max_id, f"{work_dir}/log", f"{work_dir}/alerts",
@@ -128,7 +128,7 @@ def daily_spend_windows(entries: DataFrame, lateness: str = LATENESS, tz_offset:
     Moscow days run from 21:00 UTC (UTC+3, no daylight saving), hence the
     window start offset.
     """
-    expenses = (once_per_key(entries, "entry_id", "ts", lateness)
+    expenses = (entries.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["entry_id"])
                 .where((F.col("kind") == "expense") & F.col("amount").isNotNull()))
     return (expenses.groupBy("user_id", F.window("ts", "1 day", "1 day", tz_offset).alias("window"))
                     .agg(F.sum("amount").cast("decimal(28,2)").alias("spent"),

@@ -105,3 +105,20 @@ def test_sql_catalog_counts_match_sql(spark, sf001, odd_dir):
     for data_dir in (sf001, odd_dir):
         assert_matches_sql(sql_catalog.run_licence_sql_catalog(spark, data_dir), data_dir,
                            licences_sql.LICENCE_SQL_CATALOG_SQL)
+
+
+def test_resolved_errors_are_stored(spark, sf001, tmp_path):
+    from compare import assert_matches_sql
+    from tallyspark.plans import errors_sql
+    assert_matches_sql(errors.run_resolve_errors(spark, sf001, f"{tmp_path}/log"), sf001, errors_sql.RESOLVE_ERRORS_SQL)
+    stored = spark.read.parquet(f"{tmp_path}/log")
+    asked = spark.read.parquet(f"{sf001}/resolve_requests.parquet").select("error_id").distinct()
+    assert stored.count() == spark.read.parquet(f"{sf001}/workflow_errors.parquet").count()
+    assert stored.join(asked, "error_id").where("not resolved or resolved is null").isEmpty()
+
+
+def test_requests_are_gated_by_grants(spark, sf001, odd_dir):
+    from compare import assert_matches_sql
+    from tallyspark.plans import chat_sql
+    for data_dir in (sf001, odd_dir):
+        assert_matches_sql(issues.run_authorized_issue_requests(spark, data_dir), data_dir, chat_sql.AUTHORIZED_ISSUE_REQUESTS_SQL)

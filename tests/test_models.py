@@ -107,3 +107,31 @@ def test_digest_one_report_per_topic(spark, sf001):
     for topic, r in reports.items():
         assert r.articles == per_topic[topic] and r.report.startswith(f"# Weekly digest: {topic}")
         assert r.error is None
+
+
+def test_generate_keeps_nulls_and_large_ids(spark):
+    from tallyspark.operators.inference import generate
+
+    def fails_in_batches(prompts):
+        if len(prompts) > 1:
+            raise ValueError("one at a time")
+        return [None if prompts[0] == "unknown" else prompts[0]]
+
+    rows = spark.createDataFrame([(9007199254740993, "a"), (None, "unknown")], "id long, p string").coalesce(1)
+    for model in (fails_in_batches, lambda p: [None if x == "unknown" else x for x in p]):
+        got = [tuple(r) for r in generate(rows, rows["p"], model).collect()]
+        assert got == [(9007199254740993, "a", "a", None), (None, "unknown", None, None)]
+
+
+def test_expense_items_and_json_keys(spark):
+    from pyspark.sql import functions as F
+
+    from tallyspark.functions.json_match import contains
+    from tallyspark.plans.budget import extract_expenses
+    texts = spark.createDataFrame([(1, 1, "\U0001F355 pizza 250"), (2, 1, " /note 300"), (3, 1, "/note 300")],
+                                  "update_id long, telegram_id long, text string") \
+        .selectExpr("*", "timestamp'2024-01-01' + make_interval(0, 0, 0, update_id) AS ts", "timestamp'2024-01-01' AS received_at")
+    got = {r.update_id: (r["item"], int(r.amount)) for r in extract_expenses(texts).collect()}
+    assert got == {1: ("\U0001F355 pizza", 250), 2: ("/note", 300)}
+    doc = spark.range(1).select(F.parse_json(F.lit('{"дата акта": 1}')).alias("v"))
+    assert doc.select(contains(doc["v"], {"дата акта": 1})).first()[0]

@@ -11,6 +11,7 @@ from tallyspark.plans import contracts, shop
 from tallyspark.sources.chat import bot_messages, flatten_messages
 from tallyspark.sources.tables import read_table
 from tallyspark.streaming import jobs
+from tallyspark.streaming.common import run_to_end
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +61,8 @@ def test_quota_and_session_streams_equal_batch(spark, landed, sf001):
 
     work = tempfile.mkdtemp(prefix="work-")
     _drain_with_restart(spark, jobs.start_session_states_stream, landed, work)
-    from tallyspark.streaming.common import read_batches
-    got = read_batches(spark, f"{work}/events")
+    from tallyspark.streaming.chat import read_session_states
+    got = read_session_states(spark, f"{work}/states")
     want = contracts.session_states(contracts.session_events(updates))
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
 
@@ -230,3 +231,42 @@ def test_context_state_holds_at_most_n_texts(spark, landed):
     assert state is not None
     rows = state.select("value").collect()
     assert rows and max(len(json.loads(r.value["groupState"]["texts"])) for r in rows) <= 10
+
+
+@pytest.fixture(scope="module")
+def landed_late(sf001):
+    """The same updates in reverse order of arrival, with one file delivered twice."""
+    folder = tempfile.mkdtemp(prefix="landed-late-")
+    table = pq.read_table(os.path.join(sf001, "chat_updates.parquet")).sort_by([("received_at", "descending")])
+    step = (table.num_rows + 2) // 3
+    for i, part in enumerate((0, 1, 0, 2)):
+        pq.write_table(table.slice(part * step, step), os.path.join(folder, f"part-{i}.parquet"))
+        os.utime(os.path.join(folder, f"part-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    return folder
+
+
+def test_streams_keep_late_rows(spark, landed_late, sf001):
+    from tallyspark.streaming.chat import read_ledger, read_session_states
+    updates = read_table(spark, sf001, "chat_updates")
+    for starter, read, want in (
+            (jobs.start_chat_message_stream, lambda w: spark.read.parquet(f"{w}/messages"), flatten_messages(updates)),
+            (jobs.start_contact_ledger_stream, lambda w: read_ledger(spark, f"{w}/ledger"),
+             shop.contact_ledger(bot_messages(updates, "shop"))),
+            (jobs.start_session_states_stream, lambda w: read_session_states(spark, f"{w}/states"),
+             contracts.session_states(contracts.session_events(updates)))):
+        work = tempfile.mkdtemp(prefix="work-")
+        run_to_end(starter(spark, landed_late, work, available_now=True, max_files_per_trigger=1))
+        assert_same_rows(spark_rows(read(work), want.columns), spark_rows(want))
+
+
+def test_unfinished_and_unreadable_raise(spark, landed_late):
+    from tallyspark.streaming.common import latest_snapshot
+    work = tempfile.mkdtemp(prefix="work-")
+    with pytest.raises(TimeoutError):
+        run_to_end(jobs.start_contact_ledger_stream(spark, landed_late, work, available_now=True), timeout_s=0.01)
+    os.makedirs(f"{work}/broken/_commits")
+    with open(f"{work}/broken/_commits/part-0.parquet", "w") as broken:
+        broken.write("not a Parquet file")
+    with pytest.raises(Exception):
+        latest_snapshot(spark, f"{work}/broken", 1)
+    assert latest_snapshot(spark, f"{work}/nothing", 1) is None
