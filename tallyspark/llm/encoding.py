@@ -20,14 +20,26 @@ _ENCODERS: dict = {}
 
 
 class _Words(dict):
-    """Packed ids of a space and a word, filled on first use up to ``limit`` words."""
+    """Packed ids of words that follow ``lead``, filled on first use up to ``limit`` words.
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int):
+    A full stop or comma after letters, and a single line break between words,
+    are split off by every tokenizer served here, so such words are put
+    together from parts.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], lead: str, limit: int, after_break: _Words | None = None):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.lead, self.limit, self.after_break = encode, lead, limit, after_break or self
+        self.marks = {mark: encode(mark) for mark in ".,\n"}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        if "\n" in word and "\n".join(word.split()) == word:
+            first, *rest = word.split("\n")
+            return self.marks["\n"].join([self[first], *map(self.after_break.__getitem__, rest)])
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self.encode(self.lead + word)
         if len(word) <= _REMEMBER_CHARS:
             if len(self) >= self.limit:
                 self.clear()
@@ -42,7 +54,8 @@ class TextEncoder:
         tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words = _Words(self._whole, limit)
+        self.first_words = _Words(self._whole, "", limit // 4)
+        self.words = _Words(self._whole, " ", limit, self.first_words)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -53,7 +66,7 @@ class TextEncoder:
             rest = [piece[1:] for piece in rest]
         else:
             first, *rest = text.split(" ")
-        return self._whole(first) + b"".join(map(self.words.__getitem__, rest))
+        return self.first_words[first] + b"".join(map(self.words.__getitem__, rest))
 
     def ids(self, text: str) -> np.ndarray:
         return np.frombuffer(self.encode(text), self.dtype)
