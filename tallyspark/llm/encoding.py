@@ -29,7 +29,8 @@ class _Words(dict):
 
     def __init__(self, encode: Callable[[str], bytes], lead: str, limit: int, after_break: _Words | None = None):
         super().__init__()
-        self.encode, self.lead, self.limit, self.after_break = encode, lead, limit, after_break or self
+        self.encode, self.lead, self.limit = encode, lead, limit
+        self.after_break = self if after_break is None else after_break
         self.marks = {mark: encode(mark) for mark in ".,\n"}
 
     def __missing__(self, word: str) -> bytes:
