@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.time import MOSCOW
 from tallyspark.operators.inference import extractive_generator, generate
-from tallyspark.operators.topk import top_k_per_group
 from tallyspark.plans.budget import clean_category, expenses
 from tallyspark.plans.shop import conversation_context
 from tallyspark.session import pin_utc
@@ -52,6 +51,8 @@ PRODUCT_WORDS = {
     "bouquet": ["букет", "bouquet"],
 }
 EXPRESS_WORDS = ["срочн", "сегодня", "express", "today"]
+# What separates the order lines of one message.
+LINE_BREAKS = r"\s+(?:and|и)\s+|[;+\n]"
 
 
 # ---------------------------------------------------------------- shop replies
@@ -70,22 +71,16 @@ def shop_reply_drafts(messages: DataFrame, model=None, n: int = 10,
 
 # ---------------------------------------------------------------- spending advice
 
-def spending_advice(entries: DataFrame, model=None, top: int = 3) -> DataFrame:
-    """Per user: top categories by total with their share, and the model's advice."""
+def spending_advice(entries: DataFrame, model=None) -> DataFrame:
+    """Per user: the largest category with its share, and the model's advice on all categories."""
     spent = (expenses(entries).where(F.col("amount") > 0)
              .groupBy("user_id", clean_category().alias("category"))
              .agg(F.sum("amount").alias("total")))
-    totals = spent.groupBy("user_id").agg(F.sum("total").alias("__all"))
-    shares = spent.join(totals, "user_id").withColumn(
-        "share", (F.col("total") / F.col("__all")).cast("double"))
-    # row_number() <= top is planned with a window group limit, which trims
-    # each user to `top` rows before the shuffle.
-    ranked = top_k_per_group(shares, ["user_id"], [F.col("total").desc(), F.col("category")], top,
-                             rank_col="rk")
-    topc = (ranked
-                  .groupBy("user_id")
-                  .agg(F.sort_array(F.collect_list(F.struct("rk", "category", "total", "share")))
-                       .alias("items")))
+    by_size = F.sort_array(F.collect_list(F.struct((-F.col("total")).alias("order"), "category", "total")))
+    topc = (spent.groupBy("user_id").agg(by_size.alias("items"), F.sum("total").alias("spent"))
+            .select("user_id", F.transform("items", lambda x: F.struct(
+                x["category"].alias("category"), x["total"].alias("total"),
+                (x["total"] / F.col("spent")).cast("double").alias("share"))).alias("items")))
     lines = F.array_join(F.transform("items", lambda x: F.format_string(
         "You spend most on %s: %s roubles, %.0f%% of spending. Cut %s spending to save.",
         F.coalesce(x["category"], F.lit("other")), x["total"].cast("string"), x["share"] * 100,
@@ -104,20 +99,34 @@ def _mentions(text: Column, stems: list[str]) -> Column:
     return F.greatest(*[F.contains(low, F.lit(s)).cast("int") for s in stems]) == 1
 
 
+def _product(text: Column) -> Column:
+    """The first product of ``PRODUCT_WORDS`` that ``text`` mentions, else null."""
+    return F.coalesce(*[F.when(_mentions(text, stems), F.lit(name)) for name, stems in PRODUCT_WORDS.items()])
+
+
+def _quantity(text: Column) -> Column:
+    return F.nullif(F.regexp_extract(text, r"([0-9]+)\s*(шт|pcs|pieces)", 1), F.lit("")).try_cast("int")
+
+
 def order_requests(messages: DataFrame) -> DataFrame:
-    """Order lines found in shop messages: product, quantity ('N шт' / 'N pcs'), express, budget."""
-    product = None
-    for name, stems in PRODUCT_WORDS.items():
-        cond = _mentions(F.col("text"), stems)
-        product = F.when(cond, F.lit(name)) if product is None else product.when(cond, F.lit(name))
-    qty = F.regexp_extract(F.lower("text"), r"([0-9]+)\s*(шт|pcs|pieces)", 1)
-    budget = F.regexp_extract(F.lower("text"), r"(budget|бюджет)\D{0,3}([0-9]+)", 2)
-    return (messages.where(F.col("text").isNotNull())
-                    .select("update_id", "telegram_id", "ts", product.alias("product"),
-                            F.coalesce(F.nullif(qty, F.lit("")).try_cast("int"), F.lit(1)).alias("quantity"),
-                            _mentions(F.col("text"), EXPRESS_WORDS).alias("express"),
-                            F.nullif(budget, F.lit("")).try_cast("int").alias("budget"))
-                    .where(F.col("product").isNotNull()))
+    """Order lines found in shop messages: product, quantity ('N шт' / 'N pcs'), express, budget.
+
+    A message joins several lines with "and", a plus sign, a semicolon or a
+    line break.  A line without a quantity is for one piece, unless it is the
+    message's only line and the quantity stands elsewhere in the message.
+    """
+    text = F.lower("text")
+    parts = F.transform(F.split(text, LINE_BREAKS), lambda part: F.struct(
+        _product(part).alias("product"), _quantity(part).alias("quantity")))
+    budget = F.regexp_extract(text, r"(budget|бюджет)\D{0,3}([0-9]+)", 2)
+    found = messages.where(F.col("text").isNotNull()).select(
+        "update_id", "telegram_id", "ts", F.filter(parts, lambda line: line["product"].isNotNull()).alias("lines"),
+        _quantity(text).alias("any_quantity"), _mentions(F.col("text"), EXPRESS_WORDS).alias("express"),
+        F.nullif(budget, F.lit("")).try_cast("int").alias("budget"))
+    only = F.when(F.size("lines") == 1, F.col("any_quantity"))
+    return (found.select("*", only.alias("only"), F.explode("lines").alias("line"))
+                 .select("update_id", "telegram_id", "ts", "line.product",
+                         F.coalesce("line.quantity", "only", F.lit(1)).alias("quantity"), "express", "budget"))
 
 
 def quote_orders(lines: DataFrame, standard_fee: int = STANDARD_DELIVERY_FEE, tz: str = MOSCOW) -> DataFrame:

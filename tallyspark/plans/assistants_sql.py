@@ -5,19 +5,26 @@ WITH m AS (
   SELECT DISTINCT update_id, message.chat.id AS telegram_id, message.text AS text,
          to_timestamp(message.date) AS ts
   FROM chat_updates WHERE bot = 'shop' AND message IS NOT NULL AND message.text IS NOT NULL),
+l AS (SELECT *, unnest(string_split_regex(lower(text), '\s+(?:and|и)\s+|[;+\n]')) AS part FROM m),
+k AS (
+  SELECT *,
+    CASE WHEN contains(part, 'комнатн') OR contains(part, 'house plant') THEN 'house_plant'
+         WHEN contains(part, 'цветущ') OR contains(part, 'flowering') THEN 'flowering_plant'
+         WHEN contains(part, 'тюльпан') OR contains(part, 'tulip') THEN 'tulip'
+         WHEN contains(part, 'новогодн') OR contains(part, 'new year') THEN 'new_year'
+         WHEN contains(part, 'букет') OR contains(part, 'bouquet') THEN 'bouquet' END AS product
+  FROM l),
 o AS (
-  SELECT update_id, telegram_id, ts,
-    CASE WHEN contains(lower(text), 'комнатн') OR contains(lower(text), 'house plant') THEN 'house_plant'
-         WHEN contains(lower(text), 'цветущ') OR contains(lower(text), 'flowering') THEN 'flowering_plant'
-         WHEN contains(lower(text), 'тюльпан') OR contains(lower(text), 'tulip') THEN 'tulip'
-         WHEN contains(lower(text), 'новогодн') OR contains(lower(text), 'new year') THEN 'new_year'
-         WHEN contains(lower(text), 'букет') OR contains(lower(text), 'bouquet') THEN 'bouquet' END AS product,
-    coalesce(TRY_CAST(nullif(regexp_extract(lower(text), '([0-9]+)\s*(шт|pcs|pieces)', 1), '') AS INTEGER), 1) AS quantity,
+  SELECT update_id, telegram_id, ts, product,
+    coalesce(TRY_CAST(nullif(regexp_extract(part, '([0-9]+)\s*(шт|pcs|pieces)', 1), '') AS INTEGER),
+             CASE WHEN count(product) OVER (PARTITION BY update_id, telegram_id, ts, text) = 1
+                  THEN TRY_CAST(nullif(regexp_extract(lower(text), '([0-9]+)\s*(шт|pcs|pieces)', 1), '') AS INTEGER) END,
+             1) AS quantity,
     contains(lower(text), 'срочн') OR contains(lower(text), 'сегодня') OR contains(lower(text), 'express')
       OR contains(lower(text), 'today') AS express,
     TRY_CAST(nullif(regexp_extract(lower(text), '(budget|бюджет)\D{0,3}([0-9]+)', 2), '') AS INTEGER) AS budget,
     month(timezone('Europe/Moscow', ts)) AS mon
-  FROM m),
+  FROM k),
 p AS (
   SELECT *,
     CAST(CASE product WHEN 'house_plant' THEN 300 WHEN 'flowering_plant' THEN 500

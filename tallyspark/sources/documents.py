@@ -8,7 +8,10 @@ failure becomes an ``error`` value on that row instead of failing the job.
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections.abc import Callable, Iterator
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,9 @@ from pyspark.sql import types as T
 
 from tallyspark.session import ship_package
 
+#: XML namespace of a Word document's text.
+_WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
+
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()), T.StructField("name", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("text", T.StringType()),
@@ -31,13 +37,34 @@ def binary_files(spark: SparkSession, folder: str, glob: str | None = None) -> D
     return reader.load(folder)
 
 
+def stored_files(table: DataFrame, key: str = "update_id") -> DataFrame:
+    """Files kept in a table (key, file_name, content) as rows of ``binary_files``.
+
+    The path is the key and the name, so it stays the same from run to run and
+    tells files of the same name apart.
+    """
+    return table.select(F.concat_ws("/", F.col(key).cast("string"), "file_name").alias("path"),
+                        F.lit(None).cast("timestamp").alias("modificationTime"),
+                        F.octet_length("content").cast("long").alias("length"), "content")
+
+
+def docx_text(content: bytes, name: str = "") -> str:
+    """The paragraphs of a Word document, one a line."""
+    with zipfile.ZipFile(io.BytesIO(content)) as parts:
+        body = ElementTree.fromstring(parts.read("word/document.xml"))
+    return "\n".join("".join(t.text or "" for t in p.iter(f"{_WORD}t")) for p in body.iter(f"{_WORD}p"))
+
+
 def read_documents(files: DataFrame, extractor: Callable[[bytes, str], str] | None = None) -> DataFrame:
-    """(doc_id, name, path, text, error) for every file row of ``binary_files``."""
+    """(doc_id, name, path, text, error) for every file row of ``binary_files``.
+
+    Without an ``extractor``, Word documents are read and PDF files get an error.
+    """
     ship_package(files.sparkSession)
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     decoded = F.try_validate_utf8(F.col("content").cast("string"))
     staged = files.select(F.sha2(F.col("path"), 256).alias("doc_id"), name.alias("name"), "path",
-                          "content", decoded.alias("text"))
+                          "content", F.when(~decoded.startswith("%PDF-"), decoded).alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -47,12 +74,13 @@ def read_documents(files: DataFrame, extractor: Callable[[bytes, str], str] | No
                     texts.append(text)
                     errors.append(None)
                     continue
-                if extractor is None:
+                extract = extractor or (docx_text if nm.lower().endswith(".docx") else None)
+                if extract is None:
                     texts.append(None)
                     errors.append(f"no extractor for {nm}")
                     continue
                 try:
-                    texts.append(extractor(bytes(content), nm))
+                    texts.append(extract(bytes(content), nm))
                     errors.append(None)
                 except Exception as exc:
                     texts.append(None)

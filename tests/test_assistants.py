@@ -26,6 +26,28 @@ def test_quotes_follow_price_rules(spark):
     assert got[3].instalments is False
 
 
+def test_each_line_of_an_order_is_priced(spark):
+    items = [(1, 5, 0, "2 pcs house plant and a bouquet"), (2, 5, 0, "bouquet 99999999 pcs"), (3, 5, 0, "a bouquet and a card, 3 pcs")]
+    msgs = assistants.bot_messages(texts(spark, "shop", items), "shop", with_text=True)
+    got = assistants.quote_orders(assistants.order_requests(msgs)).collect()
+    assert sorted((r.update_id, r.product, r.quantity, r.goods) for r in got) == [
+        (1, "bouquet", 1, Decimal(1500)), (1, "house_plant", 2, Decimal(600)),
+        (2, "bouquet", 99999999, Decimal(1500 * 99999999)), (3, "bouquet", 3, Decimal(4500))]
+
+
+def test_stored_files_are_read_and_reviewed_once(spark, sf001, tmp_path):
+    from tallyspark.streaming.documents import run_read_documents, run_review_new_documents
+    docs = run_read_documents(spark, sf001).collect()
+    files = spark.read.parquet(f"{sf001}/contract_files.parquet").distinct()
+    assert len({d.doc_id for d in docs}) == len(docs) == files.count()
+    assert all((d.text is None) != (d.error is None) for d in docs)
+    assert any(d.text for d in docs if d.name.endswith(".docx")) and any(d.text for d in docs if d.name.endswith(".txt"))
+    reviews = run_review_new_documents(spark, sf001, f"{tmp_path}/work")
+    readable = sorted(d.doc_id for d in docs if d.text is not None)
+    assert sorted(r.doc_id for r in reviews.collect()) == readable
+    assert run_review_new_documents(spark, sf001, f"{tmp_path}/work").count() == len(readable)
+
+
 def test_shop_replies_and_advice_cover_every_row(spark, sf001):
     replies = assistants.run_shop_reply_drafts(spark, sf001)
     shop = spark.read.parquet(f"{sf001}/chat_updates.parquet").where(
