@@ -13,21 +13,6 @@ from pyspark.sql import functions as F
 from tallyspark.operators.sequence import row_number_within
 from tallyspark.session import ensure_checkpoint_dir
 
-# Row bound under which a dimension table is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    ``take`` scans partitions incrementally and stops as soon as it holds
-    ``max_rows + 1`` one-column rows, so the check costs little even on a
-    huge table; a larger table is joined with a shuffle instead (and adaptive
-    execution may still broadcast it if its runtime size is small).
-    """
-    n = len(df.select(F.lit(1).alias("one")).take(max_rows + 1))
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.

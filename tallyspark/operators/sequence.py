@@ -15,11 +15,9 @@ third of the table.  The operators here instead:
 
 Each step shuffles balanced data: no group is larger than one range partition.
 
-The segmented path has a fixed cost (a sampling job for the range bounds and
-a checkpoint).  Each operator therefore first measures the largest key group
-with one partial aggregate over the key columns; when no key holds more than
-``hot_key_rows`` rows, a plain window (one shuffle on the keys) is exact and
-cheaper, and it is used instead.  Both paths give the same rows.
+One path serves every size: the rows are never counted first to choose between
+algorithms.  Sorting samples its input, so the part of the input's plan after its
+last shuffle runs twice.
 """
 
 from __future__ import annotations
@@ -34,21 +32,6 @@ from tallyspark.session import ensure_checkpoint_dir
 SEG = "__seg"
 POS = "__pos"
 
-# Largest key group handled by a plain window in one task.
-HOT_KEY_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the biggest key group (the whole table when there are no keys)."""
-    if not keys:
-        return df.count()
-    biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(biggest or 0)
-
-
-def _fits(df: DataFrame, keys: list[str], hot_key_rows: int) -> bool:
-    return hot_key_rows > 0 and largest_group(df, keys) <= hot_key_rows
-
 
 def sequenced(df: DataFrame, keys: list[str], order: list[Column | str],
               num_partitions: int | None = None) -> DataFrame:
@@ -89,28 +72,22 @@ def segment_runs(seq: DataFrame, keys: list[str]) -> DataFrame:
 def with_runs(seq: DataFrame, runs: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Attach per-(segment, key) summary columns to the sequenced rows.
 
-    The summary has one row per segment and key; when it is small (checked)
-    it is broadcast, so the big side is not shuffled again.
+    The summary has one row per segment and key; Spark broadcasts it if its
+    measured size allows.
     """
-    from tallyspark.operators.keyed import broadcast_if_small
-
-    r = broadcast_if_small(runs.select(SEG, *keys, *cols)).alias("r")
+    r = runs.select(SEG, *keys, *cols).alias("r")
     s = seq.alias("s")
     cond = _key_match(s, r, [SEG, *keys])
     return s.join(r, cond, "inner").select("s.*", *[F.col(f"r.{c}") for c in cols])
 
 
 def row_number_within(df: DataFrame, keys: list[str], order: list[Column | str],
-                      out: str = "rn", num_partitions: int | None = None,
-                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                      out: str = "rn", num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its key, by ``order``.
 
     Equal to ``row_number().over(partitionBy(keys).orderBy(order))`` without
     gathering a hot key in one task.  With no keys it numbers the whole table.
     """
-    if _fits(df, keys, hot_key_rows):
-        w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
     seq = sequenced(df, keys, order, num_partitions)
     runs = segment_runs(seq, keys)
     joined = with_runs(seq, runs, keys, ["__first", "__before"])
@@ -120,8 +97,7 @@ def row_number_within(df: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def previous_values(df: DataFrame, keys: list[str], order: list[Column | str], value: str,
-                    n: int, out: str = "previous", num_partitions: int | None = None,
-                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    n: int, out: str = "previous", num_partitions: int | None = None) -> DataFrame:
     """Add an array of the up to ``n`` previous ``value``s of the same key, oldest first.
 
     Inside a segment a bounded window frame gives the previous values; rows
@@ -129,9 +105,6 @@ def previous_values(df: DataFrame, keys: list[str], order: list[Column | str], v
     earlier segments.  A segment holds at least one row, so the last ``n``
     earlier segments always cover ``n`` rows.
     """
-    if _fits(df, keys, hot_key_rows):
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-n, -1)
-        return df.withColumn(out, F.collect_list(value).over(w))
     seq = sequenced(df, keys, order, num_partitions)
     in_seg = Window.partitionBy(SEG, *keys).orderBy(POS)
     local = (seq

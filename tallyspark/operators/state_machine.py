@@ -1,27 +1,28 @@
 """Per-key finite state machines over ordered event logs, without one task per key.
 
-Each event is a function from state to state (a row of the transition
-table).  Functions compose associatively, so the log can be cut anywhere:
+Each event is a function from state to state (a row of the transition table).
+Functions compose associatively, so the log can be cut anywhere:
 
 1. rows are range-partitioned and sorted on (key, order) and tagged with a
    segment (see ``operators.sequence``);
-2. each (segment, key) run is reduced, in pandas, to the composed function
-   of its events: one small row per run;
-3. a window over the runs of a key (at most one per partition) folds the
-   functions of earlier runs into the state the run starts in;
-4. each run is replayed from its start state to label its rows.
+2. each segment is reduced to one composed function, its first and its last
+   key: one row per segment, whatever the data's size;
+3. these rows are folded in order into the state that each segment starts in;
+4. each segment is replayed from its start state to label its rows.
 
-No step holds more than one range partition of a key in a task.
+No step holds more than one Arrow batch of a segment in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from tallyspark.operators.sequence import HOT_KEY_ROWS, POS, SEG, largest_group, sequenced
+from tallyspark.operators.sequence import SEG, sequenced
 from tallyspark.session import ship_package
 
 
@@ -30,122 +31,100 @@ class TransitionTable:
 
     def __init__(self, states: list[str], moves: dict[tuple[str, str], str], initial: str):
         self.states = list(states)
-        self.initial = initial
-        self.index = {s: i for i, s in enumerate(self.states)}
-        self.moves = {(self.index[a], e): self.index[b] for (a, e), b in moves.items()}
+        index = {s: i for i, s in enumerate(self.states)}
+        self.initial = index[initial]
         self.events = sorted({e for _, e in moves})
-
-    def step(self, state: int, event) -> tuple[int, bool]:
-        nxt = self.moves.get((state, event))
-        return (state, False) if nxt is None else (nxt, True)
-
-    def compose(self, events) -> list[int]:
-        """Where each start state ends up after ``events``."""
-        out = []
-        for start in range(len(self.states)):
-            s = start
-            for e in events:
-                s = self.moves.get((s, e), s)
-            out.append(s)
-        return out
-
-
-def _replay_rows(pdf: pd.DataFrame, start: int, event_col: str, table: TransitionTable,
-                 out_cols: list[str]) -> pd.DataFrame:
-    s = start
-    n = len(pdf)
-    before, after = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
-    ok = np.empty(n, dtype=bool)
-    for i, e in enumerate(pdf[event_col].tolist()):
-        before[i] = s
-        s, ok[i] = table.step(s, e)
-        after[i] = s
-    names = np.array(table.states, dtype=object)
-    res = pdf[out_cols].copy()
-    res["state_before"] = names[before]
-    res["state_after"] = names[after]
-    res["accepted"] = ok
-    return res
-
-
-def _same_key(a, b) -> bool:
-    """Key equality where missing keys (None or NaN) form one group."""
-    missing_a = a is None or a != a
-    missing_b = b is None or b != b
-    return (missing_a and missing_b) or (not missing_a and not missing_b and a == b)
-
-
-def _replay_clustered(events: DataFrame, key: str, order: list[str], event_col: str,
-                      table: TransitionTable, out_cols: list[str], out_schema: str) -> DataFrame:
-    """Replay every key in one pass over hash-clustered, sorted partitions.
-
-    Rows of a key are contiguous after ``repartition(key)`` and the sort, so
-    one loop per partition walks key after key (state carried across Arrow
-    batches) without a pandas call per key.
-    """
-    start = table.index[table.initial]
-    names = np.array(table.states, dtype=object)
-    clustered = events.repartition(key).sortWithinPartitions(key, *order)
-
-    def run(batches):
-        current_key, state, seen = None, start, False
-        for pdf in batches:
-            n = len(pdf)
-            before = np.empty(n, dtype=np.int64)
-            after = np.empty(n, dtype=np.int64)
-            ok = np.empty(n, dtype=bool)
-            for i, (k, e) in enumerate(zip(pdf[key].tolist(), pdf[event_col].tolist())):
-                if not seen or not _same_key(k, current_key):
-                    current_key, state, seen = k, start, True
-                before[i] = state
-                state, ok[i] = table.step(state, e)
-                after[i] = state
-            res = pdf[out_cols].copy()
-            res["state_before"] = names[before]
-            res["state_after"] = names[after]
-            res["accepted"] = ok
-            yield res
-
-    return clustered.mapInPandas(run, out_schema)
+        # A row per event and a last one for all others, which change nothing.
+        self.after = np.tile(np.arange(len(self.states)), (len(self.events) + 1, 1))
+        self.accepts = np.zeros(self.after.shape, dtype=bool)
+        for (state, event), to in moves.items():
+            at = self.events.index(event), index[state]
+            self.after[at], self.accepts[at] = index[to], True
+
+    def codes(self, events: pa.Array) -> np.ndarray:
+        """Each event's row in the table."""
+        found = pc.index_in(events, value_set=pa.array(self.events, events.type))
+        return pc.fill_null(found, len(self.events)).to_numpy(zero_copy_only=False)
+
+    def running(self, codes: np.ndarray, new_key: np.ndarray) -> np.ndarray:
+        """Per row, where each state before the first row has led after this row.
+
+        A row of a new key leads to the same state from everywhere.  The
+        functions are composed over spans of doubling length.
+        """
+        so_far = self.after[codes]
+        so_far[new_key] = so_far[new_key][:, [self.initial]]
+        span = 1
+        while span < len(so_far):
+            so_far[span:] = np.take_along_axis(so_far[span:], so_far[:-span].copy(), axis=1)
+            span *= 2
+        return so_far
+
+
+def _new_keys(keys: pa.Array, last: pa.Array | None) -> np.ndarray:
+    """Where a row's key differs from the row before (null equals null); ``last`` is the key before the first row."""
+    joined = pa.concat_arrays([keys[:1] if last is None else last, keys])
+    codes = joined.dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)
+    return codes[1:] != codes[:-1]
+
+
+def _segment_starts(seq: DataFrame, key: str, event_col: str, table: TransitionTable) -> dict[int, int]:
+    """The state in which each segment's first row finds its key; one row per segment reaches the driver."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, first, last, segment = np.arange(len(table.states)), None, None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            segment, keys, events = batch.columns
+            total = table.running(table.codes(events), _new_keys(keys, last))[-1][total]
+            first, last = keys[:1] if first is None else first, keys[-1:]
+        if first is not None:
+            yield pa.RecordBatch.from_arrays([segment[:1], first, last, pa.array([total.tolist()], pa.list_(pa.int32()))],
+                                             names=["segment", "first", "last", "leads_to"])
+
+    key_type = seq.schema[key].dataType.simpleString()
+    rows = seq.select(SEG, key, event_col).mapInArrow(
+        reduce, f"segment int, first {key_type}, last {key_type}, leads_to array<int>").collect()
+    starts, before, state = {}, None, table.initial
+    for row in sorted(rows, key=lambda r: r["segment"]):
+        if before is None or before["last"] != row["first"]:
+            state = table.initial
+        starts[row["segment"]] = state
+        state, before = row["leads_to"][state], row
+    return starts
 
 
 def label_states(events: DataFrame, key: str, order: list[str], event_col: str,
-                 table: TransitionTable, num_partitions: int | None = None,
-                 hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                 table: TransitionTable, num_partitions: int | None = None) -> DataFrame:
     """Add ``state_before``, ``state_after`` and ``accepted`` to every event row.
 
-    When no key holds more than ``hot_key_rows`` events, each key's events are
-    replayed in one pandas group; otherwise the segmented path below runs.
+    Rows with a null key form one group; an event that the table doesn't name
+    changes nothing.  All other columns pass through unchanged.
     """
     ship_package(events.sparkSession)
-    out_cols = list(events.columns)
-    out_schema = ", ".join(
-        [f"`{c}` {t}" for c, t in events.dtypes] +
-        ["state_before string", "state_after string", "accepted boolean"])
-    if hot_key_rows > 0 and largest_group(events, [key]) <= hot_key_rows:
-        return _replay_clustered(events, key, order, event_col, table, out_cols, out_schema)
+    columns = list(events.columns)
     seq = sequenced(events, [key], order, num_partitions)
-    key_type = dict(seq.dtypes)[key]
-
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS)
-        f = table.compose(pdf[event_col].tolist())
-        return pd.DataFrame({SEG: [pdf[SEG].iloc[0]], key: [pdf[key].iloc[0]], "__f": [f]})
-
-    runs = (seq.select(SEG, key, POS, event_col)
-               .groupBy(SEG, key)
-               .applyInPandas(summarise, f"{SEG} int, {key} {key_type}, __f array<int>"))
-    w = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.withColumn(
-        "__start",
-        F.aggregate(F.collect_list("__f").over(w), F.lit(table.index[table.initial]),
-                    lambda s, f: F.element_at(f, s + 1)))
-
-    r = starts.select(SEG, F.col(key).alias("__k"), "__start")
-    joined = seq.join(r, (seq[SEG] == r[SEG]) & seq[key].eqNullSafe(r["__k"]), "inner") \
-                .drop(r[SEG]).drop("__k")
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS)
-        return _replay_rows(pdf, int(pdf["__start"].iloc[0]), event_col, table, out_cols)
-
-    return joined.groupBy(SEG, key).applyInPandas(replay, out_schema)
+    starts = _segment_starts(seq, key, event_col, table)
+    names = pa.array(table.states)
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, last = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if state is None:
+                state = starts[batch.column(len(columns))[0].as_py()]
+            codes, keys = table.codes(batch.column(columns.index(event_col))), batch.column(columns.index(key))
+            new_key = _new_keys(keys, last)
+            after = table.running(codes, new_key)[:, state]
+            before = np.where(new_key, table.initial, np.append(state, after[:-1]))
+            state, last = after[-1], keys[-1:]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(columns)], names.take(pa.array(before)), names.take(pa.array(after)),
+                 pa.array(table.accepts[codes, before])],
+                names=[*columns, "state_before", "state_after", "accepted"])
+
+    schema = ", ".join([f"`{c}` {t}" for c, t in events.dtypes]
+                       + ["state_before string", "state_after string", "accepted boolean"])
+    return seq.select(*columns, SEG).mapInArrow(replay, schema)

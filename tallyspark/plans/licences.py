@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import like_fragment_pattern
-from tallyspark.operators.keyed import assign_ids, broadcast_if_small, materialize, publish
+from tallyspark.operators.keyed import assign_ids, materialize, publish
 from tallyspark.operators.sequence import row_number_within
 from tallyspark.session import new_work_dir, pin_utc
 from tallyspark.sources.chat import licence_requests
@@ -152,13 +152,12 @@ def price_vm_software(vms: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each VM's installed ids resolved to catalog names and a monthly software cost.
 
     One scan of the VMs: ids are exploded (keeping VMs without ids), priced
-    with the size-checked catalog broadcast, and regrouped per VM.
+    from the catalog, and regrouped per VM.
     """
     with_ids = vms.select("vm_id", software_ids("software_installed").alias("software_ids"))
     exploded = with_ids.select("vm_id", "software_ids",
                                F.explode_outer("software_ids").alias("software_id"))
-    cat = broadcast_if_small(catalog.select(F.col("software_id").cast("int").alias("software_id"),
-                                            "name", "cost_per_month"))
+    cat = catalog.select(F.col("software_id").cast("int").alias("software_id"), "name", "cost_per_month")
     priced = exploded.join(cat, "software_id", "left")
     per_vm = (priced.groupBy("vm_id")
                     .agg(F.first("software_ids").alias("software_ids"),
@@ -329,8 +328,7 @@ def create_vm_decisions(updates: DataFrame, users: DataFrame, vms: DataFrame,
     such requests of its user; their rank comes from a skew-safe ordered scan.
     """
     req = requests_with_requester(_command(updates, "createvm"), users, "left")
-    cat = broadcast_if_small(catalog.select(F.col("software_id").cast("int").alias("sid"),
-                                            "name", "cost_per_month"))
+    cat = catalog.select(F.col("software_id").cast("int").alias("sid"), "name", "cost_per_month")
     ids = F.transform(F.regexp_extract_all(F.coalesce("argument", F.lit("")), F.lit(r"[0-9]+"), 0),
                       lambda x: x.try_cast("int"))
     exploded = req.select("update_id", F.posexplode_outer(ids).alias("pos", "sid"))

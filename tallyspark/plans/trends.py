@@ -54,7 +54,7 @@ def search_topics(articles: DataFrame, topics: list[str] | None = None, as_of: s
                     .where(F.col("score") > F.lit(threshold)))
     best = top_k_per_group(scored, ["topic"], [F.col("score").desc(), F.col("article_id").asc()], k)
     # At most k rows per topic: broadcast the winners to the article scan.
-    texts = articles.select("article_id", "title", "text")
+    texts = recent.select("article_id", "title", "text")
     return (F.broadcast(best).join(texts, "article_id")
             .select("topic", F.col("rank").cast("int").alias("rank"), "article_id", "score", "title",
                     "text"))

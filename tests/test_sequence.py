@@ -1,9 +1,12 @@
-"""The segmented (hot-key) path of the ordered scans equals the plain-window path."""
+"""Ordered scans over segments equal plain windows and an event-by-event replay."""
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from tallyspark.operators.sequence import previous_values, row_number_within
 from tallyspark.operators.state_machine import label_states
-from tallyspark.plans.contracts import SESSION_TABLE, session_events
+from tallyspark.plans.contracts import SESSION_MOVES, SESSION_TABLE, session_events
 from tallyspark.sources.chat import bot_messages
 from tallyspark.sources.tables import read_table
 
@@ -11,34 +14,44 @@ from tallyspark.sources.tables import read_table
 def test_row_number_paths_agree(spark, sf001):
     msgs = bot_messages(read_table(spark, sf001, "chat_updates"), "shop").select(
         "update_id", "telegram_id", "ts")
-    fast = row_number_within(msgs, ["telegram_id"], ["ts", "update_id"], out="rn")
+    fast = msgs.withColumn("rn", F.row_number().over(
+        Window.partitionBy("telegram_id").orderBy("ts", "update_id")).cast("long"))
     seg = row_number_within(msgs, ["telegram_id"], ["ts", "update_id"], out="rn",
-                            num_partitions=13, hot_key_rows=0)
+                            num_partitions=13)
     assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
-    whole = row_number_within(msgs, [], ["update_id"], out="rn", num_partitions=7, hot_key_rows=0)
+    whole = row_number_within(msgs, [], ["update_id"], out="rn", num_partitions=7)
     assert sorted(r.rn for r in whole.collect()) == list(range(1, msgs.count() + 1))
 
 
 def test_previous_values_paths_agree(spark, sf001):
     msgs = bot_messages(read_table(spark, sf001, "chat_updates"), "shop").where("text is not null") \
         .select("update_id", "telegram_id", "ts", "text")
-    fast = previous_values(msgs, ["telegram_id"], ["ts", "update_id"], "text", 10, out="ctx")
+    fast = msgs.withColumn("ctx", F.collect_list("text").over(
+        Window.partitionBy("telegram_id").orderBy("ts", "update_id").rowsBetween(-10, -1)))
     seg = previous_values(msgs, ["telegram_id"], ["ts", "update_id"], "text", 10, out="ctx",
-                          num_partitions=11, hot_key_rows=0)
+                          num_partitions=11)
     assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
 
 
+def assert_replayed(events, labelled):
+    """``labelled`` equals a replay of each user's events one by one."""
+    state, expected = {}, []
+    for e in sorted(events.collect(), key=lambda e: (e.received_at, e.update_id)):
+        before = state.get(e.user_id, "IDLE")
+        after = SESSION_MOVES.get((before, e.event))
+        state[e.user_id] = after or before
+        expected.append((e.update_id, e.user_id, before, after or before, after is not None))
+    got = labelled.select("update_id", "user_id", "state_before", "state_after", "accepted").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == sorted(expected, key=lambda r: r[0])
+
+
 def test_state_machine_paths_agree(spark, sf001):
     events = session_events(read_table(spark, sf001, "chat_updates"))
-    fast = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE)
-    seg = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE,
-                       num_partitions=9, hot_key_rows=0)
-    assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
+    seg = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE, num_partitions=9)
+    assert_replayed(events, seg)
 
 
 def test_hot_key_is_spread_over_partitions(spark):
-    from pyspark.sql import functions as F
-
     from tallyspark.operators.sequence import SEG, sequenced
     # One key holds a third of the rows.
     n = 30000
@@ -50,7 +63,7 @@ def test_hot_key_is_spread_over_partitions(spark):
     assert max(sizes) <= 2 * n / 12
     hot = seq.where("k = 7").groupBy(SEG).count().count()
     assert hot >= 4
-    ranked = row_number_within(df, ["k"], ["t"], out="rn", num_partitions=12, hot_key_rows=0)
+    ranked = row_number_within(df, ["k"], ["t"], out="rn", num_partitions=12)
     top = ranked.where("k = 7").agg(F.max("rn"), F.count(F.lit(1))).first()
     assert top[0] == top[1] >= n // 3
 
@@ -62,24 +75,21 @@ def test_vector_search_has_no_pair_product(spark, sf001):
 
 
 def test_state_machine_null_keys_and_batches(spark):
-    from pyspark.sql import functions as F
     # Many users in few partitions, a null user, and more rows than one Arrow batch.
     rows = [(i, None if i % 97 == 0 else i % 50, ["btn_add_text", "text", "btn_analyze_start"][i % 3])
             for i in range(25000)]
     events = spark.createDataFrame(rows, "update_id long, user_id long, event string") \
         .withColumn("received_at", F.timestamp_seconds("update_id"))
-    fast = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE)
-    seg = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE,
-                       num_partitions=5, hot_key_rows=0)
-    assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
+    seg = label_states(events, "user_id", ["received_at", "update_id"], "event", SESSION_TABLE, num_partitions=5)
+    assert_replayed(events, seg)
 
 
 def test_context_when_segments_are_shorter_than_the_window(spark):
-    from pyspark.sql import functions as F
     # 300 rows of one chat over 64 range partitions: about 5 rows per segment,
     # so a row's 10 previous texts span several earlier segments.
     df = spark.range(300).select(F.lit(1).alias("chat"), F.col("id").alias("t"),
                                  F.concat(F.lit("m"), F.col("id").cast("string")).alias("text"))
-    fast = previous_values(df, ["chat"], ["t"], "text", 10, out="ctx")
-    seg = previous_values(df, ["chat"], ["t"], "text", 10, out="ctx", num_partitions=64, hot_key_rows=0)
+    fast = df.withColumn("ctx", F.collect_list("text").over(
+        Window.partitionBy("chat").orderBy("t").rowsBetween(-10, -1)))
+    seg = previous_values(df, ["chat"], ["t"], "text", 10, out="ctx", num_partitions=64)
     assert_same_rows(spark_rows(seg, fast.columns), spark_rows(fast))
