@@ -129,3 +129,22 @@ def previous_values(df: DataFrame, keys: list[str], order: list[Column | str], v
             .withColumn(out, F.when(F.col("__idx") > n, F.col("__local"))
                         .otherwise(F.slice(combined, start, F.lit(n))))
             .drop(SEG, POS, "__local", "__idx", "__cnt", "__carry"))
+
+
+def running(df: DataFrame, keys: list[str], order: list[Column | str], values: dict[str, tuple],
+            num_partitions: int | None = None) -> DataFrame:
+    """Add running aggregates within each key, from its first row to the current one.
+
+    ``values`` maps a new column to (``F.sum`` or ``F.max``, column name): functions
+    that also merge the results of earlier segments.  Null while all values are.
+    """
+    seq = sequenced(df, keys, order, num_partitions)
+    so_far = Window.partitionBy(SEG, *keys).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    runs = seq.groupBy(SEG, *keys).agg(*[f(c).alias(f"__{out}") for out, (f, c) in values.items()])
+    carried = runs.select(SEG, *keys, *[f(f"__{out}").over(earlier).alias(f"__{out}") for out, (f, _) in values.items()])
+    joined = with_runs(seq.withColumns({out: f(c).over(so_far) for out, (f, c) in values.items()}), carried, keys,
+                       [f"__{out}" for out in values])
+    merge = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest}
+    return joined.withColumns({out: merge[f](F.col(out), F.col(f"__{out}")) for out, (f, _) in values.items()}) \
+                 .drop(SEG, POS, *[f"__{out}" for out in values])

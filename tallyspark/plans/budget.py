@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.time import MOSCOW, day_bounds, instant, month_start
-from tallyspark.operators.sequence import previous_values
+from tallyspark.functions.time import MOSCOW, day_bounds, instant, local_date, month_start
+from tallyspark.operators.sequence import previous_values, running
 from tallyspark.session import pin_utc
 from tallyspark.sources.chat import bot_messages
 from tallyspark.sources.tables import read_table
@@ -141,3 +141,35 @@ def run_monthly_budget_status(spark: SparkSession, data_dir: str, as_of: str = D
 def run_daily_spend_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF):
     pin_utc(spark)
     return daily_spend(read_table(spark, data_dir, "expense_entries"), as_of)
+
+
+def budget_status_replies(messages: DataFrame, entries: DataFrame, tz: str = MOSCOW) -> DataFrame:
+    """The month's spending so far and the limit in force at each /status or /report request.
+
+    Requests and ledger rows are put in one order per user, so each answer is a
+    running aggregate at the request's place, however busy the user.
+    """
+    requests = messages.where(strip_ws(F.col("text")).isin("/status", "/report")) \
+        .select("update_id", F.col("telegram_id").alias("user_id"), "ts", F.lit(1).alias("turn"))
+    limits = entries.where("kind = 'limit' AND user_id IS NOT NULL") \
+        .select("entry_id", "user_id", "ts", F.lit(0).alias("turn"), F.struct("ts", "entry_id", "amount").alias("set"))
+    limited = running(requests.unionByName(limits, allowMissingColumns=True), ["user_id"],
+                      ["ts", "turn", "entry_id", "update_id"], {"latest": (F.max, "set")}) \
+        .where("turn = 1").select("update_id", "user_id", "ts", "turn", F.col("latest.amount").alias("monthly_limit"))
+    spending = expenses(entries).where("user_id IS NOT NULL") \
+        .select("entry_id", "user_id", "ts", F.lit(2).alias("turn"), "amount", F.lit(1).alias("one"))
+    both = limited.unionByName(spending, allowMissingColumns=True) \
+        .withColumn("month", F.trunc(local_date("ts", tz), "month"))
+    answered = running(both, ["user_id", "month"], ["ts", "turn", "entry_id", "update_id"],
+                       {"total": (F.sum, "amount"), "entries": (F.sum, "one")}).where("turn = 1")
+    spent = F.coalesce("total", F.lit(0)).cast("decimal(28,2)")
+    return answered.select("update_id", "user_id", F.col("ts").alias("asked_at"), spent.alias("spent"),
+                           F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
+                           F.col("monthly_limit").cast("decimal(18,2)").alias("monthly_limit"),
+                           (F.col("monthly_limit") - spent).cast("decimal(29,2)").alias("remaining"))
+
+
+def run_budget_status_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return budget_status_replies(budget_messages(read_table(spark, data_dir, "chat_updates")),
+                                 read_table(spark, data_dir, "expense_entries"))

@@ -211,3 +211,20 @@ AUTHORIZED_ISSUE_REQUESTS_SQL = f"""
 SELECT c.*, c.telegram_id IN (SELECT user_id FROM issue_grants WHERE user_id IS NOT NULL) AS authorized
 FROM ({EXTRACT_ISSUE_COMMANDS_SQL}) c WHERE c.action IS NOT NULL
 """
+
+BUDGET_STATUS_REPLIES_SQL = """
+WITH asked AS (
+  SELECT DISTINCT update_id, message.chat.id AS user_id, to_timestamp(message.date) AS asked_at
+  FROM chat_updates WHERE bot = 'budget' AND trim(message.text, E' \\t\\n\\r') IN ('/status', '/report')),
+ledger AS (SELECT DISTINCT entry_id, user_id, ts, kind, amount FROM expense_entries),
+answered AS (
+  SELECT a.*, coalesce(sum(e.amount), 0) AS spent, count(e.entry_id) AS entries
+  FROM asked a LEFT JOIN ledger e ON e.user_id = a.user_id AND e.kind = 'expense' AND e.ts < a.asked_at
+   AND date_trunc('month', e.ts AT TIME ZONE 'Europe/Moscow') = date_trunc('month', a.asked_at AT TIME ZONE 'Europe/Moscow')
+  GROUP BY ALL),
+limits AS (
+  SELECT a.update_id, arg_max_null(l.amount, (l.ts, l.entry_id)) AS monthly_limit
+  FROM asked a JOIN ledger l ON l.user_id = a.user_id AND l.kind = 'limit' AND l.ts <= a.asked_at GROUP BY ALL)
+SELECT update_id, user_id, asked_at, spent, entries, monthly_limit, monthly_limit - spent AS remaining
+FROM answered LEFT JOIN limits USING (update_id)
+"""

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import like_fragment_pattern
 from tallyspark.operators.keyed import assign_ids, materialize, publish
-from tallyspark.operators.sequence import row_number_within
+from tallyspark.operators.sequence import row_number_within, running
 from tallyspark.session import new_work_dir, pin_utc
-from tallyspark.sources.chat import licence_requests
+from tallyspark.sources.chat import bot_messages, licence_requests
 from tallyspark.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
@@ -557,3 +557,49 @@ def run_delete_users_cascade(spark, data_dir):
     publish(vms_after, f"{root}/virtual_machines")
     publish(errors_after, f"{root}/workflow_errors")
     return report
+
+
+def software_catalog_replies(updates: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every product for each /softwarecatalog request of a chat that a licence holder uses.
+
+    The products are spread over slots that each request visits, so the reply
+    rows come from an equality join.
+    """
+    slots = 16
+    asked = bot_messages(updates, "licence", with_text=True) \
+        .where(F.trim("text").rlike(r"^\s*/softwarecatalog(@\S*)?(\s|$)")).select("update_id", "telegram_id")
+    known = asked.join(users.select("telegram_id"), "telegram_id", "left_semi")
+    visits = known.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    products = catalog.select("software_id", "name", "category", "cost_per_month", "description",
+                              F.pmod(F.xxhash64("software_id"), F.lit(slots)).cast("int").alias("slot"))
+    return visits.join(products, "slot").select("update_id", "telegram_id", "software_id", "name", "category",
+                                                "cost_per_month", "description")
+
+
+def licence_churn(users: DataFrame, vms: DataFrame, removed: DataFrame) -> DataFrame:
+    """Users per licence type and month whose number of VMs fell to zero.
+
+    A VM counts from the start of its creation day until it is removed.  A VM
+    replaced at the same instant is no fall.
+    """
+    start = F.to_date("created_at").cast("timestamp_ntz")
+    end = F.col("removed_at").cast("timestamp_ntz")
+    gone = removed.where(end > start)
+    changes = (vms.select("user_id", start.alias("at"), F.lit(1).alias("n"))
+               .unionByName(gone.select("user_id", start.alias("at"), F.lit(1).alias("n")))
+               .unionByName(gone.select("user_id", end.alias("at"), F.lit(-1).alias("n")))
+               .where("user_id IS NOT NULL AND at IS NOT NULL").groupBy("user_id", "at").agg(F.sum("n").alias("n")))
+    falls = running(changes, ["user_id"], ["at"], {"held": (F.sum, "n")}).where("held = 0 AND n < 0")
+    return (falls.join(users.select("user_id", "license_type"), "user_id")
+            .groupBy("license_type", F.trunc("at", "month").alias("month"))
+            .agg(F.count_distinct("user_id").alias("lost_users")))
+
+
+def run_software_catalog_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return software_catalog_replies(*(read_table(spark, data_dir, t) for t in ("chat_updates", "license_users", "software_catalog")))
+
+
+def run_licence_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return licence_churn(*(read_table(spark, data_dir, t) for t in ("license_users", "virtual_machines", "removed_vms")))

@@ -341,3 +341,23 @@ UNION ALL SELECT 'search_vms', 'function',
            OR lower(b.vm_name) LIKE '%' || replace(lower(CAST(a.vm_id AS VARCHAR)), '\', '\\') || '%' ESCAPE '\')
 UNION ALL SELECT 'get_software_catalog', 'function', (SELECT count(*) FROM software_catalog)
 """
+
+SOFTWARE_CATALOG_REPLIES_SQL = """
+SELECT DISTINCT u.update_id, u.message.chat.id AS telegram_id, c.software_id, c.name, c.category, c.cost_per_month,
+       c.description
+FROM chat_updates u CROSS JOIN software_catalog c
+WHERE u.bot = 'licence' AND regexp_matches(u.message.text, '^\\s*/softwarecatalog(@\\S*)?(\\s|$)')
+  AND u.message.chat.id IN (SELECT telegram_id FROM license_users)
+"""
+
+LICENCE_CHURN_SQL = """
+WITH held AS (
+  SELECT user_id, created_at::TIMESTAMP AS lo, NULL::TIMESTAMP AS hi FROM virtual_machines
+  UNION ALL
+  SELECT user_id, created_at::TIMESTAMP, removed_at FROM removed_vms WHERE removed_at > created_at::TIMESTAMP),
+falls AS (
+  SELECT DISTINCT user_id, hi AS fell FROM held h WHERE hi IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM held o WHERE o.user_id = h.user_id AND o.lo <= h.hi AND (o.hi IS NULL OR o.hi > h.hi)))
+SELECT license_type, date_trunc('month', fell)::DATE AS month, count(DISTINCT user_id) AS lost_users
+FROM falls JOIN license_users USING (user_id) GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ while the order still counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import label_or_unknown, non_empty, plain_amount
@@ -214,3 +214,34 @@ SELECT o.id, b.lead_id,
        CASE WHEN b.lead_id IS NOT NULL THEN b.lead_manager ELSE o.manager END AS manager
 FROM crm_orders o LEFT JOIN best b ON o.lead_email = b.lead_email
 """
+
+
+def manager_trend(leads: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per manager label and week: the week's orders, and total and conversion up to its end.
+
+    Orders are attributed as in ``manager_stats``, whatever the dates of the
+    leads.  The running values go over one row per label and week.
+    """
+    week = F.to_date(F.date_trunc("week", "created_time"))
+    sold = (orders.groupBy("lead_email", "manager", week.alias("week"))
+                  .agg(F.sum(plain_amount("total_sum")).cast(AMOUNT_TYPE).alias("amount"), F.count(F.lit(1)).alias("orders"))
+                  .join(best_lead_per_email(leads), "lead_email", "left"))
+    manager = F.when(F.col("lead_id").isNotNull(), F.col("lead_manager")).otherwise(F.col("manager"))
+    came = leads.groupBy(label_or_unknown("manager").alias("manager"), week.alias("week")).agg(F.count(F.lit(1)).alias("leads"))
+    weeks = (sold.select(label_or_unknown(manager).alias("manager"), "week", "amount", "orders")
+                 .unionByName(came, allowMissingColumns=True).groupBy("manager", "week")
+                 .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+                      F.coalesce(F.sum("leads"), F.lit(0)).alias("leads")))
+    label = Window.partitionBy("manager")
+    so_far = label.orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    both = F.nullif(F.sum("orders").over(so_far), F.lit(0)), F.nullif(F.sum("leads").over(so_far), F.lit(0))
+    return (weeks.withColumns({"all_leads": F.sum("leads").over(label), "full_sum": F.sum("amount").over(so_far).cast(AMOUNT_TYPE),
+                               "conversion": F.try_divide(both[0].cast("double"), both[1].cast("double"))})
+                 .where("all_leads > 0")
+                 .select("manager", "week", F.coalesce("amount", F.lit(0)).cast(AMOUNT_TYPE).alias("week_sum"),
+                         F.col("orders").alias("week_orders"), "full_sum", "conversion"))
+
+
+def run_manager_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return manager_trend(read_table(spark, data_dir, "crm_leads"), read_table(spark, data_dir, "crm_orders"))

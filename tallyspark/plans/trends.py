@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.inference import extractive_generator, generate
@@ -20,6 +20,7 @@ from tallyspark.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-03-25"
 DEFAULT_TOPICS = ["vector index", "contract risk", "delivery price"]
+DEFAULT_REQUEST = "Vector index\n\n contract risk \nvector INDEX\ndelivery price"
 THRESHOLD = 0.6
 K = 5
 WORD = r"[\p{L}\p{Nd}]+"
@@ -90,8 +91,33 @@ def run_trend_digest(spark: SparkSession, data_dir: str):
     return trend_digest(search_topics(read_table(spark, data_dir, "news_articles")))
 
 
-def split_topics(messages: DataFrame, text: str = "text") -> DataFrame:
-    """One topic per non-empty line of each request message, with its line number."""
-    lines = messages.select("*", F.posexplode(F.split(F.col(text), r"\R")).alias("line_no", "__t"))
-    return (lines.withColumn("topic", F.regexp_replace("__t", r"^\s+|\s+$", ""))
-                 .where(F.col("topic") != "").drop("__t"))
+def split_topics(request: str) -> list[str]:
+    """Topics of a request message: its trimmed lines that have a word, the first spelling of each."""
+    topics = {}
+    for line in map(str.strip, request.splitlines()):
+        if topic_words(line):
+            topics.setdefault(line.lower(), line)
+    return list(topics.values())
+
+
+def topic_trends(articles: DataFrame, request: str = DEFAULT_REQUEST, threshold: float = THRESHOLD) -> DataFrame:
+    """Per topic of the request and week: relevant articles, all articles, their share and its change.
+
+    An article is relevant if more than ``threshold`` of the topic's words are
+    among its own.  Articles without a date are left out.
+    """
+    topics = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(topic_words(t)).alias("terms")) for t in split_topics(request)])
+    words = F.array_distinct(F.transform(F.regexp_extract_all(F.concat_ws(" ", "title", "text"), F.lit(WORD), 0), F.lower))
+    week = F.to_date(F.date_trunc("week", "published_at"))
+    weekly = (articles.where("published_at IS NOT NULL").select(week.alias("week"), words.alias("words"))
+              .select("week", "words", F.inline(topics)).groupBy("topic", "week")
+              .agg(F.count_if(F.size(F.array_intersect("terms", "words")) / F.size("terms") > threshold).alias("relevant"),
+                   F.count(F.lit(1)).alias("articles"))
+              .withColumn("share", F.col("relevant") / F.col("articles")))
+    before = F.lag("share").over(Window.partitionBy("topic").orderBy("week"))  # a row per week
+    return weekly.withColumn("change", F.col("share") - before)
+
+
+def run_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return topic_trends(read_table(spark, data_dir, "news_articles"))

@@ -15,3 +15,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY score DESC, artic
       FROM s WHERE score > 0.6)
 SELECT topic, CAST(rank AS INTEGER) AS rank, article_id, score, title, text FROM r WHERE rank <= 5
 """
+
+TOPIC_TRENDS_SQL = """
+WITH topics(topic, terms) AS (VALUES ('Vector index', ['vector', 'index']), ('contract risk', ['contract', 'risk']),
+                                     ('delivery price', ['delivery', 'price'])),
+words AS (SELECT date_trunc('week', published_at)::DATE AS week,
+                 list_distinct(regexp_extract_all(lower(concat_ws(' ', title, text)), '[\\p{L}\\p{Nd}]+')) AS own
+          FROM news_articles WHERE published_at IS NOT NULL),
+weekly AS (SELECT topic, week, count(*) FILTER (len(list_intersect(terms, own)) / len(terms) > 0.6) AS relevant,
+                  count(*) AS articles FROM words CROSS JOIN topics GROUP BY ALL)
+SELECT *, relevant / articles AS share,
+       relevant / articles - lag(relevant / articles) OVER (PARTITION BY topic ORDER BY week) AS change
+FROM weekly
+"""
