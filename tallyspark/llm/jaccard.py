@@ -119,7 +119,6 @@ def _shared_shingles(docs: DataFrame, rule: Similarity, buckets: int, frequent:
     """The shingles that two or more sets have, with those sets' keys and sizes, packed by ``part`` of the sets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
         for batch in batches:
             for part, words in word_slices(batch, "text", NOT_SPACE):
                 hashes, text = shingle_sets(words, rule.words)
@@ -128,8 +127,9 @@ def _shared_shingles(docs: DataFrame, rule: Similarity, buckets: int, frequent:
                 once[np.unique(keys, return_index=True)[1]] = True
                 hashes, text = hashes[once[text]], text[once[text]]
                 common = np.isin(hashes, frequent)
-                bucket = np.where(common, buckets + turn % buckets, (hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
-                turn += 1
+                # All copies of a set deal its frequent shingles to one task, which removes the repeats.
+                bucket = np.where(common, np.uint64(buckets) + keys[text].view(np.uint64) % np.uint64(buckets),
+                                  (hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
                 rows = [(int(bucket[own[0]]), hashes[own].tobytes(), keys[text[own]].tobytes(), sizes[text[own]].astype(np.int32).tobytes())

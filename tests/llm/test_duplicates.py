@@ -57,6 +57,22 @@ def test_near_duplicates(spark, monkeypatch, rule, group):
     assert got == components(texts, rule)
 
 
+def test_frequent_shingles_of_copies_count_once(spark, monkeypatch):
+    """Six texts share 60 of 100 shingles, and a later batch repeats them all: only the copies are alike."""
+    monkeypatch.setattr(jaccard, "_BUCKET_SHINGLES", 100)
+    passage = " ".join(f"p{i}" for i in range(63))
+    texts = [" ".join([passage, *(f"t{k}w{i}" for i in range(40))]) for k in range(6)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "6")
+    try:
+        got = [(r.n_shingles, r.component_id) for r in near_duplicates(docs).orderBy("doc_id").collect()]
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert got == components(texts, Similarity()) == [(100, i % 6) for i in range(12)]
+
+
 def test_near_duplicates_take_odd_texts(odd_docs, no_docs):
     got = {r.doc_id: r.component_id for r in near_duplicates(odd_docs).collect()}
     assert got == {i: 3 if i == 4 else i for i in range(9)}
