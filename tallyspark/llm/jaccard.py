@@ -119,12 +119,15 @@ def _shared_shingles(docs: DataFrame, rule: Similarity, buckets: int, frequent:
     """The shingles that two or more sets have, with those sets' keys and sizes, packed by ``part`` of the sets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for part, words in word_slices(batch, "text", NOT_SPACE):
                 hashes, text = shingle_sets(words, rule.words)
                 sizes, keys = _set_keys(hashes, text, part.num_rows)
                 once = np.zeros(part.num_rows, bool)
-                once[np.unique(keys, return_index=True)[1]] = True
+                values, places = np.unique(keys, return_index=True)
+                once[places[[key not in seen for key in values.tolist()]]] = True
+                seen.update(values.tolist())
                 hashes, text = hashes[once[text]], text[once[text]]
                 common = np.isin(hashes, frequent)
                 # All copies of a set deal its frequent shingles to one task, which removes the repeats.

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from compare import assert_matches_sql
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallyspark.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicat
 from tallyspark.llm.jaccard import Similarity, near_duplicates
 from tallyspark.llm.nearest import nearest_neighbours
 from tallyspark.llm.warc import PAGE_ARCHIVES_SQL, read_archives, run_page_archives, write_archives
+from tallyspark.llm.words import NOT_SPACE, Words
 
 
 def test_exact_duplicates(spark, sf001, odd_dir, odd_docs, no_docs):
@@ -73,6 +75,21 @@ def test_frequent_shingles_of_copies_count_once(spark, monkeypatch):
     assert got == components(texts, Similarity()) == [(100, i % 6) for i in range(12)]
 
 
+def test_frequent_shingles_spread_over_tasks(spark):
+    """Small partitions of one slice each don't send all their frequent shingles to one task."""
+    texts = [" ".join(f"t{k}w{i}" for i in range(20)) for k in range(32)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    frequent = np.unique(jaccard.shingle_sets(Words(pa.array(texts), NOT_SPACE), 4)[0])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        tasks = jaccard._shared_shingles(docs, Similarity(), 8, frequent).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert tasks > 1
+
+
 def test_near_duplicates_take_odd_texts(odd_docs, no_docs):
     got = {r.doc_id: r.component_id for r in near_duplicates(odd_docs).collect()}
     assert got == {i: 3 if i == 4 else i for i in range(9)}
