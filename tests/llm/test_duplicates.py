@@ -28,6 +28,12 @@ def test_exact_duplicates(spark, sf001, odd_dir, odd_docs, no_docs):
     assert duplicate_groups(no_docs).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "ab", "x"), (3, "c", None), (3, "c", None), (3, "c ", None), (4, "d", "x"), (None, "e", "x"), (None, "f", "x")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(map(tuple, left.collect()), key=lambda r: r[1]) == [rows[0], rows[5], rows[6], rows[7], rows[8]]
+
+
 def components(texts, rule):
     """Smallest index that links lead to, by comparing every pair."""
     sets = []
