@@ -66,18 +66,27 @@ def decode(ids: np.ndarray, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """``docs`` (doc_id, text) as token ids; a null or empty text has none, equal rows stay separate."""
+def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFrame:
+    """``docs`` (doc_id, text) as token ids; a null or empty text has none, equal rows stay separate.
+
+    ``offsets`` adds each token's character span in the text.
+    """
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks, tokenizer_from_ranks)
+        tokens = read_ranks(ranks) if offsets else []
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [encoder.ids(text).astype(np.int32) for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
-
-    return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>")
+                texts = part.column(1).to_pylist()
+                ids = [encoder.ids(text).astype(np.int32) for text in texts]
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))}
+                if offsets:
+                    columns["offsets"] = pa.concat_arrays([pa.array([token_offsets(text, own, tokens)], span) for text, own in zip(texts, ids)])
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>" + ", offsets array<struct<start:int,end:int>>" * offsets)
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -47,6 +47,22 @@ def test_decoding_joins_split_characters(odd_docs):
     assert spans[0][0] == 0 and spans[-1][1] == 3 and all(a < b for a, b in spans)
 
 
+def test_documents_with_offsets(odd_docs):
+    """Spans follow the text, and where no character is split they hold the token's own characters."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    tokens = read_ranks(ranks)
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    plain = {r.doc_id: r.ids for r in encode_documents(odd_docs, ranks).collect()}
+    rows = encode_documents(odd_docs, ranks, offsets=True).collect()
+    assert {r.doc_id: r.ids for r in rows} == plain
+    for row in rows:
+        text = texts[row.doc_id]
+        assert len(row.offsets) == len(row.ids)
+        assert not text or (row.offsets[0].start, row.offsets[-1].end) == (0, len(text))
+        for i, span in zip(row.ids, row.offsets):
+            assert tokens[i] in text[span.start:span.end].encode()
+
+
 def test_plan_gives_each_rank_a_free_place():
     draw = random.Random(2)
     counts = {draw.randint(1, 64): draw.randint(1, 500) for _ in range(40)}
