@@ -57,6 +57,14 @@ class Words:
         self.text = np.searchsorted(self.offsets, self.starts, "right") - 1
         self.counts = np.bincount(self.text, minlength=len(texts))
 
+    def strings(self) -> pa.Array:
+        """Each word as a string, A-Z as a-z."""
+        lengths = self.ends - self.starts
+        shift = np.repeat(self.starts - np.cumsum(lengths) + lengths, lengths)
+        data = _FOLD[self.data[np.arange(len(shift)) + shift]]
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        return pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, A-Z as a-z."""
         power, inverse = _powers(1 << max(20, int(len(self.data)).bit_length()))
@@ -65,13 +73,14 @@ class Words:
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
 
 
-def word_slices(batch: pa.RecordBatch, column: str, word_bytes: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def word_slices(batch: pa.RecordBatch, column: str, word_bytes: np.ndarray,
+                slice_bytes: int = _SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Slices of ``batch`` of about 1 MB of text, each with its words; a text is never split."""
     sizes = np.cumsum([len(x.as_buffer()) if x.is_valid else 0 for x in batch.column(column)])
     at = 0
     while at < batch.num_rows:
         done = sizes[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(sizes, done + _SLICE_BYTES, "right")))
+        end = max(at + 1, int(np.searchsorted(sizes, done + slice_bytes, "right")))
         part = batch.slice(at, end - at)
         yield part, Words(part.column(column), word_bytes)
         at = end
