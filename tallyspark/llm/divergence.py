@@ -4,12 +4,16 @@ Tokenising every text would find the same words over and over.  So texts are
 only cut at white space, and each distinct piece between spaces (a chunk) is
 tokenised once for the whole corpus:
 
-1. A block of documents lists its chunks, each with the documents that have it.
-2. Distinct chunks are split into terms, which are joined back to the blocks.
-3. A block adds up its terms.  It still knows which documents a chunk came from,
-   so a document that has a term in several chunks counts once.
+1. A block of documents notes how often each document has each chunk.
+2. Blocks send their distinct chunks to tasks that split each one into terms once
+   and send the terms back.
+3. A block joins the terms to its notes and adds up occurrences and documents; a
+   document that has a term in several chunks counts once.
 4. Terms in enough documents of a language stay.  Sources are compared by the
    smoothed shares of these terms, in whole billionths.
+
+Chunks and terms travel in long strings, with a space between two, one for each
+block and receiving task; their counts travel as packed integers.
 """
 
 from __future__ import annotations
@@ -26,12 +30,15 @@ from pyspark.sql import functions as F
 from tallyspark.llm.common import read_table, staged
 from tallyspark.llm.words import NOT_SPACE, Words, word_slices
 
-_TERM = r"([^\x00-\x40\x5B-\x60\x7B-\x7F]+)"
-_BLOCK_BYTES = 16 << 20
+_NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_BLOCK_BYTES = 8 << 20
+_BUCKET_BYTES = 16 << 20
 _MATRIX_CELLS = 4_000_000
 _SHARES = 1_000_000_000
 _PRIOR = 5
-_CHUNKS = "block long, chunk string, docs array<int>, counts array<int>, langs array<string>, sources array<string>"
+_NOTES = "block long, bucket long, chunks string, sizes binary, docs binary, counts binary, langs array<string>, sources array<string>"
+_ARROW = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "array<string>": pa.list_(pa.string())}
+_TERMS = "bucket long, langs array<string>, sources array<string>, groups binary, terms string, n binary, docs binary"
 
 
 def _runs(keys: np.ndarray) -> np.ndarray:
@@ -39,88 +46,138 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(keys, prepend=-1))
 
 
-def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values, pa.int32()))
-
-
-def _positions(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The places starts[i], starts[i] + 1, ... of each run, ``lengths[i]`` of them."""
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``starts[i]``, ``starts[i] + 1`` and so on of each run, one run after another."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def _chunk_rows(part: pa.RecordBatch, words: Words, block: int) -> pa.RecordBatch:
-    """A block's first row gives the number of each document's group and the groups' names; the others have a chunk each."""
-    lang, source = (part.column(name).dictionary_encode() for name in ("lang", "source"))
-    groups, group = np.unique(lang.indices.to_numpy().astype(np.int64) * part.num_rows + source.indices.to_numpy(), return_inverse=True)
-    chunks = words.strings().dictionary_encode()
-    # One number for each chunk and document; equal ones are the chunk's occurrences there.
-    pairs = np.sort(chunks.indices.to_numpy().astype(np.int64) * part.num_rows + words.text)
-    first = _runs(pairs)
-    counts, pairs = np.diff(first, append=len(pairs)), pairs[first]
-    starts = _runs(pairs // part.num_rows)
-    names, none = pa.list_(pa.string()), pa.nulls(len(starts), pa.list_(pa.string()))
-    columns = [(pa.array([block]), pa.array(np.full(len(starts), block))),
-               (pa.nulls(1, pa.string()), chunks.dictionary.cast(pa.string())),
-               (_lists(group, np.array([0])), _lists(pairs % part.num_rows, starts)),
-               (pa.nulls(1, pa.list_(pa.int32())), _lists(counts, starts)),
-               (pa.array([lang.dictionary.take(pa.array(groups // part.num_rows)).to_pylist()], names), none),
-               (pa.array([source.dictionary.take(pa.array(groups % part.num_rows)).to_pylist()], names), none)]
-    return pa.RecordBatch.from_arrays([pa.concat_arrays(column) for column in columns],
-                                      names=[field.split()[0] for field in _CHUNKS.split(", ")])
-
-
-def count_chunks(docs: DataFrame) -> DataFrame:
-    """The distinct chunks of each block of ``docs`` (text, lang, source), A-Z as a-z, with their counts in its documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part, words in word_slices(batch, "text", NOT_SPACE, _BLOCK_BYTES):
-                rows = _chunk_rows(part, words, block)
-                yield from (rows.slice(at, 20_000) for at in range(0, rows.num_rows, 20_000))
-                block += 1
-
-    return docs.mapInArrow(count, _CHUNKS)
-
-
-def _add_up(block: pa.Table) -> pa.Table:
-    """Occurrences and documents of each term of one block, by language and source."""
-    head, rows = (block.filter(keep).combine_chunks() for keep in (pc.is_valid(block["langs"]), pc.is_valid(block["terms"])))
-    group, langs, sources = (head[name].combine_chunks().flatten() for name in ("docs", "langs", "sources"))
-    terms = rows["terms"].combine_chunks()
-    chunk = pc.list_parent_indices(terms).to_numpy()
-    terms = terms.flatten().dictionary_encode()
-    docs, counts = (rows[name].combine_chunks() for name in ("docs", "counts"))
-    lengths = pc.list_value_length(docs).to_numpy().astype(np.int64)
-    at = _positions(lengths[chunk], (np.cumsum(lengths) - lengths)[chunk])
-    doc, count = docs.flatten().to_numpy()[at], counts.flatten().to_numpy()[at]
+def _dealt(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of ``words`` by receiving task, the tasks, and where each one's words begin."""
+    hashes = [Words(words.slice(at, 50_000), NOT_SPACE).hashes() for at in range(0, len(words), 50_000)]
+    bucket = (np.concatenate(hashes or [np.empty(0, np.uint64)]) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    starts = _runs(bucket[order])
+    return order, bucket[order][starts], starts
+
+
+def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Unsigned 32-bit integers as bytes, cut at ``starts``."""
+    ends = pa.array(np.append(starts, len(values)) * 4, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, ends.buffers()[1], pa.py_buffer(values.astype("<u4"))])
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").astype(np.int64)
+
+
+def _notes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each block and task a row of chunks, each with its documents there; the first row names the documents' groups."""
+    number, columns = TaskContext.get().partitionId() << 32, [field.split() for field in _NOTES.split(", ")]
+    for batch in batches:
+        for block, words in word_slices(batch, "text", NOT_SPACE, _BLOCK_BYTES):
+            chunks = words.strings().dictionary_encode()
+            order, bucket, starts = _dealt(chunks.dictionary, buckets)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            # One number for each chunk and document; equal ones are the chunk's occurrences there.
+            pairs = np.sort(place[chunks.indices.to_numpy()] * block.num_rows + words.text)
+            first = _runs(pairs)
+            chunk, doc = np.divmod(pairs[first], block.num_rows)
+            sizes, begins = np.bincount(chunk, minlength=len(order)), np.searchsorted(chunk, starts)
+            rows = {"block": np.full(len(bucket), number), "bucket": bucket, "sizes": _packed(sizes, starts), "docs": _packed(doc, begins),
+                    "chunks": pc.binary_join(_lists(chunks.dictionary.take(pa.array(order)).cast(pa.string()), starts), " "),
+                    "counts": _packed(np.diff(first, append=len(pairs)), begins)}
+            names = {f"{name}s": _lists(block.column(name), np.array([0])) for name in ("lang", "source")}
+            for part in (names | {"block": pa.array([number])}, rows):
+                size = len(part["block"])
+                yield pa.RecordBatch.from_pydict({name: part[name] if name in part else pa.nulls(size, _ARROW[kind]) for name, kind in columns})
+            number += 1
+
+
+def _tokenise(asked: pa.Table) -> pa.Table:
+    """The terms of each chunk that blocks ask for; every distinct chunk is split once."""
+    lists = pc.split_pattern(asked["chunks"].combine_chunks(), " ")
+    chunks = lists.flatten().dictionary_encode()
+    terms = pc.replace_substring_regex(chunks.dictionary, _NOT_TERM, " ")
+    answers = pa.ListArray.from_arrays(lists.offsets, terms.take(chunks.indices))
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "terms": pc.binary_join(answers, "\n")})
+
+
+def _add_up(notes: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
+    """Occurrences and documents of a block's terms by lang and source, dealt by term."""
+    head = notes.filter(pc.is_valid(notes["langs"])).combine_chunks()
+    notes, answers = notes.filter(pc.is_valid(notes["bucket"])).sort_by("bucket").combine_chunks(), answers.sort_by("bucket").combine_chunks()
+    lang, source = (head[name].combine_chunks().flatten().dictionary_encode() for name in ("langs", "sources"))
+    groups, group = np.unique(lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy(), return_inverse=True)
+    sizes, docs, counts = (_unpacked(notes[name]) for name in ("sizes", "docs", "counts"))
+    by_chunk = pc.split_pattern(pc.split_pattern(answers["terms"].combine_chunks(), "\n").flatten(), " ")
+    chunk, terms = pc.list_parent_indices(by_chunk).to_numpy(), by_chunk.flatten()
+    real = pc.not_equal(terms, "").to_numpy(zero_copy_only=False)
+    chunk, terms = chunk[real], terms.filter(pa.array(real)).dictionary_encode()
+    at = _positions((np.cumsum(sizes) - sizes)[chunk], sizes[chunk])
     # Sorted by term, group and document, so that a document's chunks with one term lie together.
-    n_docs, group = len(group), group.to_numpy()
-    key = (np.repeat(terms.indices.to_numpy().astype(np.int64), lengths[chunk]) * len(langs) + group[doc]) * n_docs + doc
-    order = np.argsort(key)
-    key, count = key[order], count[order]
-    starts = _runs(key)
-    key = key[starts] // n_docs
-    cells = _runs(key)
-    found = key[cells]
-    own = pa.array(found % len(langs))
-    return pa.table({"lang": langs.take(own), "source": sources.take(own), "term": terms.dictionary.take(pa.array(found // len(langs))),
-                     "n": np.add.reduceat(count, starts[cells], dtype=np.int64) if len(cells) else pa.array([], pa.int64()),
-                     "docs": np.diff(cells, append=len(key))})
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of each term by lang and source; ``docs`` has text, lang and source."""
-    chunks = count_chunks(docs)
-    terms = chunks.where("chunk IS NOT NULL").select("chunk").distinct().withColumn("terms", F.regexp_extract_all("chunk", F.lit(_TERM), F.lit(1)))
-    return (chunks.join(terms.where(F.size("terms") > 0), "chunk", "left").where("terms IS NOT NULL OR langs IS NOT NULL")
-            .groupBy("block").applyInArrow(_add_up, "lang string, source string, term string, n long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    keys = (np.repeat(terms.indices.to_numpy().astype(np.int64), sizes[chunk]) * len(groups) + group[docs[at]]) * len(group) + docs[at]
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[at][order]
+    pairs = _runs(keys)
+    cells = _runs(keys[pairs] // len(group))
+    term, own = np.divmod(keys[pairs[cells]] // len(group), len(groups))
+    n = np.diff(np.append(0, np.cumsum(counts))[np.append(pairs[cells], len(counts))])
+    by_term, bucket, starts = _dealt(terms.dictionary, buckets)
+    place = np.empty(len(by_term), np.int64)
+    place[by_term] = np.arange(len(by_term))
+    order = np.argsort(place[term], kind="stable")
+    starts = np.searchsorted(place[term][order], starts)
+    langs, sources = (lang.dictionary.take(pa.array(groups // len(source.dictionary))).to_pylist(),
+                      source.dictionary.take(pa.array(groups % len(source.dictionary))).to_pylist())
+    return pa.table({"bucket": bucket, "langs": pa.array([langs] * len(bucket), pa.list_(pa.string())),
+                     "sources": pa.array([sources] * len(bucket), pa.list_(pa.string())), "groups": _packed(own[order], starts),
+                     "terms": pc.binary_join(_lists(terms.dictionary.take(pa.array(term[order])), starts), " "),
+                     "n": _packed(n[order], starts), "docs": _packed(np.diff(cells, append=len(pairs))[order], starts)})
+
+
+def frequent_terms(docs: DataFrame, least_docs: int) -> DataFrame:
+    """Occurrences ``n`` by lang, source and term, for terms in at least ``least_docs`` documents of the lang (``lang_n`` there)."""
+    buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES) or 1
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, waiting = ["lang", "source", "term"], []
+
+        def merge_waiting() -> pa.Table:
+            sums = pa.concat_tables(waiting).group_by(keys, use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+            return sums.rename_columns({"n_sum": "n", "docs_sum": "docs"})
+
+        for batch in batches:
+            for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+                own = pa.array(_unpacked(row.column("groups")))
+                waiting.append(pa.table({"lang": row.column("langs").flatten().take(own), "source": row.column("sources").flatten().take(own),
+                                         "term": pc.split_pattern(row.column("terms"), " ").flatten(),
+                                         "n": _unpacked(row.column("n")), "docs": _unpacked(row.column("docs"))}))
+            if sum(table.num_rows for table in waiting[1:]) > max(1_000_000, waiting[0].num_rows):
+                waiting = [merge_waiting()]
+        merged = merge_waiting()
+        langs = merged.group_by(["lang", "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+        kept = langs.filter(pc.greater_equal(langs["docs_sum"], least_docs)).drop(["docs_sum"]).rename_columns({"n_sum": "lang_n"})
+        yield from merged.join(kept, ["lang", "term"], join_type="inner", use_threads=False).select([*keys, "n", "lang_n"]).combine_chunks().to_batches()
+
+    notes = staged(docs.mapInArrow(lambda batches: _notes(batches, buckets), _NOTES), "divergence")
+    answers = (notes.where("bucket IS NOT NULL").select("block", "bucket", "chunks").groupBy("bucket")
+               .applyInArrow(_tokenise, "block long, bucket long, terms string"))
+    terms = (notes.drop("chunks").groupBy("block").cogroup(answers.groupBy("block"))
+             .applyInArrow(lambda notes, answers: _add_up(notes, answers, buckets), _TERMS))
+    merge.__annotations__ = {"batches": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
+    return terms.groupBy("bucket").applyInArrow(merge, "lang string, source string, term string, n long, lang_n long")
 
 
 def share(n: Column, total: Column) -> Column:
     """The smoothed share of a term that occurs ``n`` times, in billionths and at least 1; exact integers."""
-    return F.lit(1) + F.call_function("div", F.lit(_SHARES).cast("decimal(10,0)") * (n + _PRIOR).cast("decimal(20,0)"), total.cast("decimal(20,0)"))
+    seen, wide = n + F.lit(_PRIOR).cast("long"), "decimal(20,0)"
+    return F.lit(1) + F.when(seen < _SHARES, F.call_function("div", seen * _SHARES, total)).otherwise(
+        F.call_function("div", seen.cast(wide) * F.lit(_SHARES).cast("decimal(10,0)"), total.cast(wide)))
 
 
 def _distances(terms: pa.Table, groups: pa.Table) -> pa.Table:
@@ -150,9 +207,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     An empty table gives an empty result.
     """
     docs = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")])
-    in_lang = Window.partitionBy("lang", "term")
-    kept = staged(term_counts(docs).withColumns({"lang_docs": F.sum("docs").over(in_lang), "lang_n": F.sum("n").over(in_lang)})
-                  .where(F.col("lang_docs") >= least_docs).select("lang", "source", "term", "n", "lang_n"), "divergence")
+    kept = staged(frequent_terms(docs, least_docs), "divergence")
     langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("terms"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     smoothed = F.col("terms") * _PRIOR

@@ -47,7 +47,7 @@ class Words:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
         self.data, self.offsets = data, offsets - offsets[0]
-        inside = word_bytes[data]
+        self.inside = inside = word_bytes[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
@@ -59,11 +59,8 @@ class Words:
 
     def strings(self) -> pa.Array:
         """Each word as a string, A-Z as a-z."""
-        lengths = self.ends - self.starts
-        shift = np.repeat(self.starts - np.cumsum(lengths) + lengths, lengths)
-        data = _FOLD[self.data[np.arange(len(shift)) + shift]]
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        return pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts), [None, pa.py_buffer(offsets), pa.py_buffer(_FOLD[self.data[self.inside]])])
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, A-Z as a-z."""
