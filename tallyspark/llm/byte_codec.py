@@ -17,19 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.llm.common import id_and_text, read_table, tokenizer_file
-from tallyspark.llm.encoding import worker_encoder
+from tallyspark.llm.encoding import byte_characters, worker_encoder
 
 #: How texts are split before merging; each match is encoded by itself.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_characters() -> list[str]:
-    """The printable character of each byte: itself where it has a visible Latin-1 form, else one from U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in visible else next(spare)) for b in range(256)]
-
-
 @lru_cache(maxsize=2)
 def read_ranks(path: str) -> list[bytes]:
     """The bytes of each token id of a ``.tiktoken`` file."""
