@@ -23,6 +23,10 @@ from tallyspark.llm.encoding import byte_characters, worker_encoder
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: The byte that each printable character stands for, as the character of that number.
+_BYTES = {ord(shown): byte for byte, shown in enumerate(byte_characters())}
+
+
 @lru_cache(maxsize=2)
 def read_ranks(path: str) -> list[bytes]:
     """The bytes of each token id of a ``.tiktoken`` file."""
@@ -31,12 +35,18 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
+@lru_cache(maxsize=2)
+def token_names(path: str) -> list[str]:
+    """Each token of a ``.tiktoken`` file in printable characters, one for a byte."""
+    shown = byte_characters()
+    return ["".join(map(shown.__getitem__, token)) for token in read_ranks(path)]
+
+
 def tokenizer_from_ranks(path: str):
     """A tokenizer that merges, leftmost first, the adjacent pair whose joint bytes have the lowest rank."""
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-    shown, tokens = byte_characters(), read_ranks(path)
-    names = ["".join(shown[b] for b in token) for token in tokens]
+    names = token_names(path)
     vocab = {name: i for i, name in enumerate(names)}
     merges = [(name[:k], name[k:]) for name in names for k in range(1, len(name))
               if name[:k] in vocab and name[k:] in vocab]
@@ -54,9 +64,9 @@ def token_offsets(text: str, ids: np.ndarray, tokens: list[bytes]) -> list[tuple
     return [(starts[a], starts[b - 1] + 1) for a, b in zip([0, *ends], ends)]
 
 
-def decode(ids: np.ndarray, tokens: list[bytes]) -> bytes:
-    """The bytes that ``ids`` stand for."""
-    return b"".join(map(tokens.__getitem__, ids.tolist()))
+def decode(ids: np.ndarray, names: list[str]) -> bytes:
+    """The bytes of a sequence of ids; ``names`` has each token in printable characters."""
+    return "".join(map(names.__getitem__, ids.tolist())).translate(_BYTES).encode("latin-1")
 
 
 def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFrame:
@@ -86,8 +96,8 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids) back to bytes, with the digests of both."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = read_ranks(ranks)
-        decimal = [str(i) for i in range(len(tokens))]
+        names = token_names(ranks)
+        decimal = [str(i) for i in range(len(names))]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -95,7 +105,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(x) for x in rows], pa.int64()),
                     pa.array([hashlib.sha256(",".join(map(decimal.__getitem__, x.tolist())).encode()).hexdigest() for x in rows]),
-                    pa.array([hashlib.sha256(decode(x, tokens)).hexdigest() for x in rows])],
+                    pa.array([hashlib.sha256(decode(x, names)).hexdigest() for x in rows])],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return encoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

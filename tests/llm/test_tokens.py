@@ -1,5 +1,6 @@
 """Token operators against the tokenizer libraries themselves."""
 
+import hashlib
 import random
 import zlib
 from bisect import bisect_left, insort
@@ -9,7 +10,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from tallyspark.llm.byte_codec import SPLIT_PATTERN, decode, encode_documents, read_ranks, token_offsets, tokenizer_from_ranks
+from tallyspark.llm.byte_codec import (SPLIT_PATTERN, decode, decode_documents, encode_documents, read_ranks, token_names,
+                                        token_offsets, tokenizer_from_ranks)
 from tallyspark.llm.common import tokenizer_file
 from tallyspark.llm.encoding import worker_encoder
 from tallyspark.llm.packing import _key, pack_documents, plan_best_fit
@@ -38,15 +40,27 @@ def test_encoders_equal_their_libraries():
 
 def test_decoding_joins_split_characters(odd_docs):
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = read_ranks(ranks)
+    names = token_names(ranks)
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     for row in encode_documents(odd_docs, ranks).collect():
-        assert decode(np.array(row.ids, np.int64), tokens).decode() == texts[row.doc_id]
+        assert decode(np.array(row.ids, np.int64), names).decode() == texts[row.doc_id]
+    every_byte = [names.index(shown) for shown in names if len(shown) == 1]
+    assert sorted(decode(np.array(every_byte), names)) == list(range(256))
     ids = worker_encoder(ranks, tokenizer_from_ranks).ids("a😀b")
-    spans = token_offsets("a😀b", ids, tokens)
+    spans = token_offsets("a😀b", ids, read_ranks(ranks))
     assert spans[0][0] == 0 and spans[-1][1] == 3 and all(a < b for a, b in spans)
 
 
+def test_digests_of_ids_and_decoded_bytes(odd_docs):
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(read_ranks(ranks))}, special_tokens={})
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    for row in decode_documents(encode_documents(odd_docs, ranks), ranks).collect():
+        ids = library.encode_ordinary(texts[row.doc_id])
+        digests = [hashlib.sha256(x).hexdigest() for x in (",".join(map(str, ids)).encode(), texts[row.doc_id].encode())]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
+
+
 def test_documents_with_offsets(odd_docs):
     """Spans follow the text, and where no character is split they hold the token's own characters."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
