@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import MOSCOW
-from tallyspark.operators.keyed import upsert_by_key
-from tallyspark.operators.sequence import row_number_within
+from tallyspark.operators.keyed import materialize, upsert_by_key
+from tallyspark.operators.sequence import row_number_within, running
 from tallyspark.plans.errors import DEFAULT_WORKFLOW, alert_columns, log_rows, normalize_payloads
 from tallyspark.plans.sales import merge_order_aggregates, order_aggregates, stats_from_order_aggregates
 from tallyspark.session import new_work_dir, pin_utc
 from tallyspark.sources.tables import (CRM_ORDERS_SCHEMA, ERROR_PAYLOADS_SCHEMA,
                                        EXPENSE_ENTRIES_SCHEMA, read_table)
-from tallyspark.streaming.common import (latest_snapshot, once_per_key, read_batches, read_latest,
-                                         read_stream, run_to_end, start, write_batch,
+from tallyspark.streaming.common import (change_parts, hash_part, latest_snapshot, once_per_key, read_batches,
+                                         read_latest, read_parts, read_stream, run_to_end, start, write_batch,
                                          write_snapshot)
 
 LOG_COLUMNS = ["payload_id", "error_id", "user_id", "error_message", "error_timestamp", "node_name",
@@ -50,7 +50,7 @@ def error_log_sink(stored_max_id: int, log_root: str, alerts_root: str, marks_ro
             logged = None
         base = max(stored_max_id, logged or 0)
         normalized = normalize_payloads(batch)
-        numbered = row_number_within(normalized, [], ["payload_id"], out="__n")
+        numbered = row_number_within(materialize(normalized), [], ["payload_id"], out="__n")
         rows = numbered.withColumn("error_id", (F.lit(base) + F.col("__n")).cast("bigint"))
         write_batch(log_rows(rows, workflow_name).join(rows.select("payload_id", "error_id"),
                                                        "payload_id").select(*LOG_COLUMNS),
@@ -88,11 +88,9 @@ def kpi_sink(leads_loader, aggregates_root: str, kpi_root: str, k: int = 3):
     """foreachBatch: fold the batch into the order aggregates and upsert the KPIs."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = order_aggregates(batch)
-        previous = latest_snapshot(spark, aggregates_root, batch_id)
-        aggregates = fresh if previous is None else merge_order_aggregates(previous, fresh)
-        write_snapshot(aggregates, aggregates_root, batch_id)
-        aggregates = latest_snapshot(spark, aggregates_root, batch_id + 1)
+        fresh = materialize(order_aggregates(batch))
+        change_parts(fresh, hash_part("lead_email", "manager"), aggregates_root, batch_id, merge_order_aggregates)
+        aggregates = read_parts(spark, aggregates_root, fresh.schema, batch_id + 1)
         stats = stats_from_order_aggregates(leads_loader(), aggregates, k)
         stored = latest_snapshot(spark, kpi_root, batch_id)
         table = stats if stored is None else upsert_by_key(stored, stats, ["manager"])
@@ -119,10 +117,21 @@ def run_manager_kpi_refresh(spark: SparkSession, data_dir: str, work_dir: str |
 
 # ---------------------------------------------------------------- daily spend
 
-LATENESS = "11 days"
+LEAST_LATENESS_S = 11 * 86400
 
 
-def daily_spend_windows(entries: DataFrame, lateness: str = LATENESS, tz_offset: str = "21 hours"):
+def longest_delay(entries: DataFrame) -> int:
+    """Seconds that an entry's time lies behind the latest one that landed before it, at most.
+
+    Entries land in the order of their files, and within a file row by row.
+    """
+    landed = entries.select("ts", F.col("_metadata.file_modification_time").alias("file_time"), F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.row_index").alias("row"))
+    behind = running(landed, [], ["file_time", "file", "row"], {"latest": (F.max, "ts")})
+    return behind.agg(F.max(F.unix_seconds("latest") - F.unix_seconds("ts"))).first()[0] or 0
+
+
+def daily_spend_windows(entries: DataFrame, lateness: str = f"{LEAST_LATENESS_S} seconds", tz_offset: str = "21 hours"):
     """Per user and Moscow day: expense sum and count, in event-time tumbling windows.
 
     Moscow days run from 21:00 UTC (UTC+3, no daylight saving), hence the
@@ -141,9 +150,17 @@ def _windows_out(df: DataFrame) -> DataFrame:
 
 
 def start_periodic_spend_stream(spark, folder, work_dir, glob=None, available_now=False,
-                                max_files_per_trigger=None, lateness: str = LATENESS):
-    """Emit each user's Moscow-day spend once its window closes, to ``work_dir/windows``."""
+                                max_files_per_trigger=None, lateness: str | None = None):
+    """Emit each user's Moscow-day spend once its window closes, to ``work_dir/windows``.
+
+    A window waits for late entries as long as ``lateness``; by default 11 days, or
+    the longest delay among the entries landed so far if that is greater.
+    """
     entries = read_stream(spark, folder, EXPENSE_ENTRIES_SCHEMA, glob, max_files_per_trigger)
+    if lateness is None:
+        reader = spark.read.schema(EXPENSE_ENTRIES_SCHEMA)
+        landed = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(folder)
+        lateness = f"{max(LEAST_LATENESS_S, longest_delay(landed) + 1)} seconds"
     return start(daily_spend_windows(entries, lateness), f"{work_dir}/checkpoint",
                  available_now=available_now, path=f"{work_dir}/windows")
 

@@ -155,6 +155,53 @@ def test_periodic_spend_equals_batch(spark, sf001):
     assert_same_rows(spark_rows(got), duck_rows(duckdb_over(sf001), sql, got.columns))
 
 
+def test_spending_counts_entries_that_land_long_after_their_day(spark, odd_dir):
+    """The table lands in four files as it is, with delays of months."""
+    from tallyspark.streaming import ledgers
+    folder, work = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="work-")
+    table = pq.read_table(os.path.join(odd_dir, "expense_entries.parquet"))
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+        os.utime(os.path.join(folder, f"part-{i}.parquet"), (1_700_000_000 + i * 60,) * 2)
+    assert ledgers.longest_delay(spark.read.parquet(folder)) > 11 * 86400
+    _drain_with_restart(spark, ledgers.start_periodic_spend_stream, folder, work)
+    got = ledgers._windows_out(spark.read.parquet(f"{work}/windows")).unionByName(
+        ledgers._windows_out(ledgers.open_windows(spark, f"{work}/checkpoint")))
+    entries = read_table(spark, odd_dir, "expense_entries").dropDuplicates(["entry_id"]).where("kind = 'expense' AND amount IS NOT NULL")
+    assert got.agg({"entries": "sum"}).first()[0] == entries.count()
+    assert got.select("user_id", "local_date").distinct().count() == got.count()
+
+
+def test_current_state_of_each_user(spark, landed, sf001):
+    from tallyspark.streaming.chat import read_current_states
+    work = tempfile.mkdtemp(prefix="work-")
+    _drain_with_restart(spark, jobs.start_session_states_stream, landed, work)
+    states = {r.user_id: (r.state, r.last_event) for r in read_current_states(spark, f"{work}/current_states").collect()}
+    events = contracts.session_events(read_table(spark, sf001, "chat_updates"))
+    last = {}
+    for row in contracts.session_states(events).join(events.select("update_id", "received_at"), "update_id").orderBy("received_at", "update_id").collect():
+        last[row.user_id] = (row.state_after, row.event)
+    assert states == {user: state for user, state in last.items() if user is not None}
+
+
+def test_a_batch_rewrites_only_the_parts_it_changes(spark):
+    from pyspark.sql import functions as F
+    from tallyspark.operators.keyed import upsert_by_key
+    from tallyspark.streaming.common import change_parts, hash_part, read_parts
+    root = tempfile.mkdtemp(prefix="parts-")
+    upsert = lambda old, new: upsert_by_key(old, new, ["id"])
+    rows = spark.range(500).select("id", F.lit("first").alias("value"))
+    change_parts(rows, hash_part("id"), root, 0, upsert)
+    changed = change_parts(spark.createDataFrame([(7, "second"), (900, "new")], rows.schema), hash_part("id"), root, 1, upsert)
+    assert changed.count() < 40
+    for _ in range(2):
+        values = {r.id: r.value for r in read_parts(spark, root).collect()}
+        assert len(values) == 501 and (values[7], values[8], values[900]) == ("second", "first", "new")
+        change_parts(spark.createDataFrame([(7, "replayed")], rows.schema), hash_part("id"), root, 1, upsert)
+    assert {r.value for r in read_parts(spark, root, before=1).collect()} == {"first"}
+
+
 def test_context_stream_matches_sql(spark, landed, sf001):
     from compare import duck_rows, duckdb_over
     from tallyspark.plans import chat_sql
