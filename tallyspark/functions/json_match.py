@@ -4,13 +4,18 @@ The filter is a small Python value known when the plan is built, so the
 predicate is unrolled into typed Variant tests: objects recurse by key,
 arrays need every wanted element to be contained in some element, and
 scalars must agree in type and value (1 differs from "1").
+
+SQL users give a filter as text, which may come from a column, so for them the
+same rules run on Arrow batches (``json_contains``).
 """
 
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -55,3 +60,37 @@ def metadata_contains(metadata: Column | str, filter_obj: dict) -> Column:
     """JSON text ``metadata`` contains ``filter_obj``; null or invalid JSON contains nothing."""
     col = F.col(metadata) if isinstance(metadata, str) else metadata
     return contains(F.try_parse_json(col), filter_obj)
+
+
+def _parsed(text: str | None) -> tuple:
+    """The JSON value of ``text`` in a tuple; empty where there is none."""
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        return (json.loads(text, parse_constant=refuse),)
+    except (TypeError, ValueError):
+        return ()
+
+
+def value_contains(value, want) -> bool:
+    """``contains`` for parsed JSON values."""
+    if isinstance(want, dict):
+        return isinstance(value, dict) and all(key in value and value_contains(value[key], sub) for key, sub in want.items())
+    if isinstance(want, list):
+        return isinstance(value, list) and all(any(value_contains(x, item) for x in value) for item in want)
+    if isinstance(want, (int, float)) and not isinstance(want, bool):
+        return isinstance(value, (int, float)) and not isinstance(value, bool) and float(value) == float(want)
+    return type(value) is type(want) and value == want
+
+
+def register_json_contains(spark: SparkSession) -> None:
+    """Make ``json_contains(document, filter)`` callable from SQL; both are JSON text, and the result is never NULL."""
+
+    @F.pandas_udf("boolean")
+    def json_contains(documents: pd.Series, filters: pd.Series) -> pd.Series:
+        wanted = lru_cache(maxsize=1000)(_parsed)
+        pairs = ((_parsed(text), wanted(want)) for text, want in zip(documents, filters))
+        return pd.Series([bool(value and want) and value_contains(value[0], want[0]) for value, want in pairs], dtype=bool)
+
+    spark.udf.register("json_contains", json_contains)

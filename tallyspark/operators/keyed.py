@@ -7,8 +7,12 @@ written over the path it was read from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyspark.operators.sequence import row_number_within
 from tallyspark.session import ensure_checkpoint_dir
@@ -77,6 +81,48 @@ def upsert_by_key(target: DataFrame, changes: DataFrame, key: list[str],
     return kept.unionByName(changes)
 
 
+def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append the rows whose key isn't stored at ``path`` yet; returns the whole stored table.
+
+    A rerun with the same rows adds nothing.  Keys are unique in ``rows`` and not null.
+    """
+    spark = rows.sparkSession
+    without_stored(rows, path, key).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, empty where nothing was ever written; any other failure to read raises."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def without_stored(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """The rows whose key isn't in the table at ``path``."""
+    stored = read_stored(rows.sparkSession, path, StructType([rows.schema[k] for k in key]))
+    return rows.join(stored, key, "left_anti").select(*rows.columns)
+
+
+def revise(table: DataFrame, key: str, values: dict[str, Column], stamp: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Give columns new values, and the ``stamp`` columns theirs only in rows that change by it.
+
+    Returns the table after it and a row (row_key, column_name, old_value,
+    new_value) for each value that changed.  Values that stay equal, null ones
+    too, count as unchanged.
+    """
+    changed = {name: ~F.col(name).eqNullSafe(value) for name, value in values.items()}
+    touched = reduce(lambda a, b: a | b, changed.values())
+    after = table.withColumns(values | {name: F.when(touched, value).otherwise(F.col(name)) for name, value in stamp.items()})
+    cells = F.array(*[F.when(changed[name], F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("old_value"),
+                                                     value.cast("string").alias("new_value"))) for name, value in values.items()])
+    report = table.where(touched).select(F.col(key).cast("string").alias("row_key"), F.inline(F.array_compact(cells)))
+    return after, report
+
+
 def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Add omitted columns with their defaults; a column present with NULLs stays NULL."""
     missing = {c: v for c, v in defaults.items() if c not in df.columns}

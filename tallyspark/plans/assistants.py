@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.time import MOSCOW
 from tallyspark.operators.inference import extractive_generator, generate
+from tallyspark.operators.keyed import read_stored
 from tallyspark.plans.budget import clean_category, expenses
 from tallyspark.plans.shop import conversation_context
-from tallyspark.session import pin_utc
+from tallyspark.session import new_work_dir, pin_utc
 from tallyspark.sources.chat import bot_messages
 from tallyspark.sources.tables import read_table
 
@@ -58,9 +59,14 @@ LINE_BREAKS = r"\s+(?:and|и)\s+|[;+\n]"
 # ---------------------------------------------------------------- shop replies
 
 def shop_reply_drafts(messages: DataFrame, model=None, n: int = 10,
-                      knowledge: str = SHOP_KNOWLEDGE) -> DataFrame:
-    """A drafted reply per shop message from shop knowledge and the chat history."""
+                      knowledge: str = SHOP_KNOWLEDGE, answered: DataFrame | None = None) -> DataFrame:
+    """A drafted reply per shop message from shop knowledge and the chat history.
+
+    Messages whose update_id is in ``answered`` count as history, but get no draft.
+    """
     ctx = conversation_context(messages, n)
+    if answered is not None:
+        ctx = ctx.join(answered.select("update_id"), "update_id", "left_anti")
     joined = messages.select("update_id", "text").join(ctx, "update_id")
     prompt = F.concat(F.col("text"), F.lit("\n---\n"), F.lit(knowledge), F.lit("\n"),
                       F.array_join("context", "\n"))
@@ -69,6 +75,38 @@ def shop_reply_drafts(messages: DataFrame, model=None, n: int = 10,
                           "error")
 
 
+HISTORY = ("update_id long, session_id string, user_id string, username string, first_name string, role string, "
+           "content string, created_at timestamp")
+
+
+def message_history(updates: DataFrame, path: str, model=None) -> DataFrame:
+    """Append every new shop message and the model's reply to the history stored at ``path``; returns the history.
+
+    Each message gives a row of role 'user' and one of role 'assistant', written
+    together.  The model is asked only about messages that aren't stored, so a
+    redelivery or a rerun adds nothing.  A reply the model couldn't give is null.
+    """
+    spark = updates.sparkSession
+    sender = F.col("message.from")
+    people = (updates.where((F.col("bot") == "shop") & F.col("message.text").isNotNull())
+              .select("update_id", F.col("message.chat.id").cast("string").alias("session_id"), sender["id"].cast("string").alias("user_id"),
+                      sender["username"].alias("username"), sender["first_name"].alias("first_name"), F.col("message.text").alias("text"),
+                      F.timestamp_seconds("message.date").alias("created_at")).distinct())
+    drafts = shop_reply_drafts(bot_messages(updates, "shop", with_text=True), model, answered=read_stored(spark, path, HISTORY))
+    said = F.array(F.struct(F.lit("user").alias("role"), F.col("text").alias("content")),
+                   F.struct(F.lit("assistant").alias("role"), F.col("reply").alias("content")))
+    rows = people.join(drafts.select("update_id", "reply"), "update_id").select(
+        "update_id", "session_id", "user_id", "username", "first_name", F.inline(said), "created_at")
+    rows.write.mode("append").parquet(path)
+    return read_stored(spark, path, HISTORY)
+
+
+def run_message_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The shop's conversation history with all landed messages, kept at ``path``."""
+    pin_utc(spark)
+    return message_history(read_table(spark, data_dir, "chat_updates"), path or new_work_dir(spark, "message_history"))
+
+
 # ---------------------------------------------------------------- spending advice
 
 def spending_advice(entries: DataFrame, model=None) -> DataFrame:

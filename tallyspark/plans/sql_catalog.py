@@ -1,9 +1,10 @@
-"""The licence desk's SQL surface: five views and four lookup table functions.
+"""What SQL users can call: the licence desk's views and lookups, and the search of the vector index.
 
 ``register_licence_sql`` exposes the stored tables to SQL users: the views
 are the DataFrame jobs of ``plans.licences`` and ``plans.errors`` registered
 as temporary views, and the lookups are SQL table functions over the user and
-VM tables, callable in FROM clauses and with LATERAL.
+VM tables, callable in FROM clauses and with LATERAL.  ``register_search_sql`` adds
+``match_documents``, the search of the vector index.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.json_match import register_json_contains
 from tallyspark.plans import errors, licences
-from tallyspark.session import pin_utc
+from tallyspark.session import pin_utc, ship_package
 from tallyspark.sources.tables import read_table
 
 VIEWS = ["user_vms_detail", "user_stats", "unresolved_errors", "error_stats_by_node",
@@ -53,6 +55,37 @@ RETURN SELECT software_id, name, category, cost_per_month FROM software_catalog"
 }
 
 
+#: Filter, rank by cosine, then fetch the texts; a constant ``match_count`` becomes a distributed top-k.
+MATCH_DOCUMENTS = """
+CREATE OR REPLACE TEMPORARY FUNCTION match_documents(query_embedding ARRAY<DOUBLE>, match_count INT DEFAULT NULL,
+                                                     filter STRING DEFAULT '{}')
+RETURNS TABLE (rank INT, id BIGINT, content STRING, metadata STRING, similarity DOUBLE)
+RETURN WITH found AS (
+  SELECT id, aggregate(zip_with(query_embedding, embedding, (a, b) -> a * b), 0D, (total, x) -> total + x) AS product,
+         sqrt(aggregate(query_embedding, 0D, (total, x) -> total + x * x)) AS query_norm,
+         sqrt(aggregate(embedding, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x)) AS norm,
+         size(query_embedding) = size(embedding) AS comparable
+  FROM vector_index WHERE json_contains(metadata, filter)),
+ranked AS (
+  SELECT id, similarity, row_number() OVER (ORDER BY similarity DESC NULLS LAST, id) AS rank
+  FROM (SELECT id, CASE WHEN comparable AND query_norm > 0 AND norm > 0 THEN product / (query_norm * norm) END AS similarity FROM found))
+SELECT r.rank, r.id, v.content, v.metadata, r.similarity
+FROM ranked r JOIN vector_index v ON v.id = r.id WHERE match_count IS NULL OR r.rank <= match_count"""
+
+
+def register_search_sql(spark: SparkSession, index: DataFrame) -> None:
+    """Register ``index`` (id, content, metadata, embedding) as view ``vector_index`` and the function ``match_documents``.
+
+    ``SELECT * FROM match_documents(query_embedding, match_count, filter)`` returns
+    the rows whose JSON metadata contains the JSON text ``filter``, nearest first;
+    a null ``match_count`` returns them all.
+    """
+    ship_package(spark)
+    index.createOrReplaceTempView("vector_index")
+    register_json_contains(spark)
+    spark.sql(MATCH_DOCUMENTS)
+
+
 def register_licence_sql(spark: SparkSession, data_dir: str, as_of: str = errors.DEFAULT_AS_OF) -> list[str]:
     """Register base tables, the five views and the four table functions; return their names."""
     pin_utc(spark)

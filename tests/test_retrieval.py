@@ -16,6 +16,23 @@ def test_retrieval_jobs_match_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
+def test_match_documents_from_sql(spark, odd_dir):
+    """The SQL function returns what the job returns, for filters of every shape."""
+    import json
+
+    from tallyspark.plans.sql_catalog import register_search_sql
+    index = spark.read.parquet(f"{odd_dir}/vector_chunks.parquet")
+    register_search_sql(spark, index)
+    query = [float(x) for x in index.where("size(embedding) = 64 AND id > 20").orderBy("id").first().embedding]
+    vector = "array(" + ", ".join(f"{x!r}D" for x in query) + ")"
+    some = json.loads(index.where("metadata LIKE '%tags%'").orderBy("id").first().metadata)
+    for wanted, count in (({}, None), ({"label": 1}, 7), ({"tags": some["tags"][:1]}, None), ({"loc": some.get("loc", {}), "source": some["source"]}, 3), ({"label": "1"}, 0)):
+        found = spark.sql(f"SELECT * FROM match_documents({vector}, {'NULL' if count is None else count}, '{json.dumps(wanted)}')")
+        expected = R.match_documents(index, query, wanted, count) if count != 0 else found.limit(0)
+        assert_same_rows(spark_rows(found), spark_rows(expected, found.columns))
+    assert spark.sql(f"SELECT count(*) FROM match_documents({vector})").first()[0] == R.match_documents(index, query).count()
+
+
 def test_containment_rules(spark):
     docs = [(1, '{"label": 1, "tags": ["a", "b"], "loc": {"page": 2, "line": 7}}'),
             (2, '{"label": "1", "tags": ["b"]}'),
