@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tallyspark.operators.keyed import apply_defaults, publish
 from tallyspark.session import new_work_dir, pin_utc
-from tallyspark.sources.tables import read_table
+from tallyspark.sources.tables import LICENCE_SCHEMAS, read_table
 
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
 
@@ -170,5 +170,6 @@ def run_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_licence_table_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    users, catalog, vms = _tables(spark, data_dir)
-    return load_licence_tables(users, catalog, vms, new_work_dir(spark, "licence_tables"), as_of)
+    pin_utc(spark)
+    exports = (read_table(spark, data_dir, TABLE_SPECS[table]["source"], schema) for table, schema in LICENCE_SCHEMAS.items())
+    return load_licence_tables(*exports, new_work_dir(spark, "licence_tables"), as_of)

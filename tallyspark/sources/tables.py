@@ -16,9 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; column pruning and filter pushdown happen in the plan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read one table, as ``schema`` if given; column pruning and filter pushdown happen in the plan."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(table_path(data_dir, name))
 
 
 CHAT_MESSAGE = T.StructType([
@@ -91,6 +91,17 @@ EXPENSE_ENTRIES_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+# Exports of the licence desk, by the table they are loaded into.
+LICENCE_SCHEMAS = {
+    "users": "user_id long, username string, full_name string, email string, organization string, license_type string, "
+             "license_limit int, registered_at timestamp_ntz, telegram_id long, created_at timestamp_ntz, updated_at timestamp_ntz",
+    "software_catalog": "software_id short, name string, category string, cost_per_month decimal(10,2), resource_weight short, "
+                        "description string, created_at timestamp_ntz, updated_at timestamp_ntz",
+    "virtual_machines": "vm_id long, user_id long, vm_name string, software_installed string, status string, created_at date, "
+                        "last_active timestamp_ntz, cpu_usage_avg short, ram_usage_avg short, usage_hours_week short, "
+                        "inactivity_days short, monthly_cost decimal(10,2), alert_sent boolean, updated_at timestamp_ntz",
+}
+
 STREAM_SCHEMAS = {
     "chat_updates": CHAT_UPDATES_SCHEMA,
     "error_payloads": ERROR_PAYLOADS_SCHEMA,

@@ -97,3 +97,30 @@ def test_error_stats_prune_on_day_layout(spark, sf001):
     got = E.error_stats_by_node(by_day)
     assert "PartitionFilters: [isnotnull(error_day" in got._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(spark_rows(got), spark_rows(E.error_stats_by_node(errs)))
+
+
+def test_csv_records_are_loaded_or_set_aside(spark):
+    """Made-up exports with line breaks and quotes in fields, a short and a long record, and a VM without an owner."""
+    from tallyspark.plans.csv_loading import load_csv_exports
+    folder = tempfile.mkdtemp(prefix="export-")
+    texts = {
+        "users": 'user_id,username,license_limit\n1,"ann\r\nlee",3\n2,"say ""hi"", \\",\n3,"cut"\n4,"long",1,2\n5,"x",many\n6,"",1\n6,"twice",1\n',
+        "software_catalog": "software_id,name\n1,office\n",
+        "virtual_machines": "vm_id,user_id,vm_name,created_at\n7,1,a,2024-01-02\n8,3,b,2024-01-02\n9,2,,2024-01-02\n"}
+    columns = {"users": ["user_id", "username", "license_limit"], "software_catalog": ["software_id", "name"],
+               "virtual_machines": ["vm_id", "user_id", "vm_name", "created_at"]}
+    exports = {}
+    for table, text in texts.items():
+        with open(f"{folder}/{table}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        known = [field.split()[0] for field in loading.LICENCE_SCHEMAS[table].split(", ")]
+        exports[table] = (f"{folder}/{table}.csv", [c for c in known if c not in columns[table]])
+    report = load_csv_exports(spark, exports, f"{folder}/loaded").collect()
+    assert sorted((r.table_name, r.row_key, r.reason or "", r.name) for r in report if r.table_name != "software_catalog" and r.row_key not in ("6",)) == [
+        ("users", "1", "", "ann\r\nlee"), ("users", "2", "", 'say "hi", \\'), ("users", "3", "malformed", None), ("users", "4", "malformed", None),
+        ("users", "5", "malformed", None), ("virtual_machines", "7", "", "a"), ("virtual_machines", "8", "no_owner", None),
+        ("virtual_machines", "9", "constraint", None)]
+    assert [r.reason for r in report if r.row_key == "6"] == ["constraint"] * 2
+    kept = {r.row_key: r.text for r in spark.read.parquet(f"{folder}/loaded/set_aside").collect()}
+    assert kept["3"] == '3,"cut"' and kept["8"] == "8,3,b,2024-01-02"
+    assert spark.read.parquet(f"{folder}/loaded/virtual_machines").first().status == "active"
