@@ -185,7 +185,8 @@ def quote_orders(lines: DataFrame, standard_fee: int = STANDARD_DELIVERY_FEE, tz
     discount = (F.when((F.col("product") == "tulip") & spring, F.lit(TULIP_SPRING_DISCOUNT))
                  .when((F.col("product") == "new_year") & winter, F.lit(NEW_YEAR_WINTER_DISCOUNT))
                  .otherwise(F.lit(0.0)))
-    goods = F.round(unit * F.col("quantity") * (F.lit(1) - discount), 2).cast("decimal(18,2)")
+    paid = F.lit(1).cast("decimal(3,2)") - discount.cast("decimal(3,2)")
+    goods = F.round(unit * F.col("quantity") * paid, 2).cast("decimal(18,2)")
     priced = lines.withColumn("unit_price", unit).withColumn("discount", discount) \
                   .withColumn("goods", goods)
     delivery = F.when(F.col("goods") >= FREE_DELIVERY_FROM, F.lit(0)).otherwise(F.lit(standard_fee))

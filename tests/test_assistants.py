@@ -6,6 +6,8 @@ import tempfile
 from decimal import Decimal
 
 from builders import texts
+from tallyspark.plans.contracts import contract_texts
+from tallyspark.sources.tables import read_table
 from tallyspark.plans import assistants, documents, errors, issues, risks, sql_catalog
 from tallyspark.sources.documents import binary_files, read_documents
 
@@ -58,7 +60,7 @@ def test_shop_replies_and_advice_cover_every_row(spark, sf001):
 
 
 def test_risk_pipeline(spark, sf001):
-    results = risks.run_contract_risk_analysis(spark, sf001).cache()
+    results = risks.analyse_contracts(contract_texts(read_table(spark, sf001, "chat_updates")), read_table(spark, sf001, "vector_chunks")).cache()
     exploded = risks.explode_risks(results)
     report = risks.risk_report(exploded).collect()
     assert results.where("error is not null").count() == 0
@@ -68,6 +70,18 @@ def test_risk_pipeline(spark, sf001):
     bad = spark.createDataFrame([(1, 0, "{not json"), (2, 0, '{"risks": []}')],
                                 "update_id long, chunk_no int, result string")
     assert risks.explode_risks(bad).count() == 0
+    typed = risks.typed_findings(bad.selectExpr("*", "cast(null as string) AS error")).orderBy("update_id").collect()
+    assert [(r.findings, r.error is None) for r in typed] == [(None, False), ([], True)]
+    found = risks.typed_findings(results)
+    assert found.selectExpr("inline(findings)").count() == exploded.count() and dict(found.dtypes)["findings"].startswith("array<struct<risk_name:string")
+
+
+def test_unknown_grades_are_counted(spark):
+    rows = [(1, "a", " high", 0.5), (1, "b", "SEVERE", 0.4), (1, "c", None, 0.3), (1, "d", "LOW", 0.2)]
+    graded = spark.createDataFrame(rows, "update_id long, risk_name string, severity string, confidence_score double").selectExpr(
+        "*", "'' AS evidence_text", "'' AS recommendation")
+    report = risks.risk_report(graded).first()
+    assert (report.high, report.medium, report.low, report.ungraded) == (1, 0, 1, 2) and len(report.risks) == 4
 
 
 def test_documents_read_and_review(spark):

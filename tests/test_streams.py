@@ -52,10 +52,11 @@ def test_ledger_stream_equals_batch(spark, landed, sf001):
 
 
 def test_quota_and_session_streams_equal_batch(spark, landed, sf001):
+    from tallyspark.streaming.chat import read_quota_decisions
     updates = read_table(spark, sf001, "chat_updates")
     work = tempfile.mkdtemp(prefix="work-")
     _drain_with_restart(spark, jobs.start_daily_quota_stream, landed, work)
-    got = spark.read.parquet(f"{work}/decisions")
+    got = read_quota_decisions(spark, f"{work}/decisions")
     want = contracts.daily_quota(contracts.analysis_requests(updates))
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
 
@@ -246,24 +247,30 @@ def test_review_stream_handles_new_files_once(spark):
     assert names == ["a.txt review", "b.txt review", "c.txt review"]
 
 
-def test_quota_counters_expire_after_their_day(spark, landed):
-    from pyspark.sql import functions as F
+def test_finished_days_are_left_alone(spark, landed):
+    """Batches of later days neither rewrite the counts of earlier ones nor keep them as stream state."""
+    from tallyspark.streaming.common import _part_paths
     work = tempfile.mkdtemp(prefix="work-")
     _drain_with_restart(spark, jobs.start_daily_quota_stream, landed, work)
-    decided = spark.read.parquet(f"{work}/decisions")
-    days = decided.select("local_date").distinct().count()
-    state = None
-    for operator in range(2):
-        candidate = spark.read.format("statestore").option("operatorId", operator).load(f"{work}/checkpoint")
-        if "local_date" in candidate.schema["key"].dataType.fieldNames():
-            state = candidate
-    assert state is not None
-    kept = state.select("key.local_date").distinct().collect()
-    last = decided.agg(F.max("local_date")).first()[0]
-    # Counters of days that ended before the watermark are gone; only the
-    # last few days (within the one-day watermark delay) keep state.
-    assert days > 10 and len(kept) <= 3
-    assert all((last - r.local_date).days <= 2 for r in kept)
+    versions = {day: version for day, (version, _) in _part_paths(spark, f"{work}/decisions", None).items()}
+    assert len(versions) > 10 and set(versions.values()) == {0, 1, 2, 3}
+    days = sorted(versions)
+    assert sum(versions[a] > versions[b] for a, b in zip(days, days[1:])) == 0
+    assert not os.path.exists(f"{work}/checkpoint/state")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_late_requests_are_counted_on_their_day(spark, request, which):
+    """The table lands in four files as it is, so some requests come days late."""
+    from tallyspark.streaming.chat import read_quota_decisions
+    data_dir, folder, work = request.getfixturevalue(which), tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="work-")
+    table = pq.read_table(os.path.join(data_dir, "chat_updates.parquet"))
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    _drain_with_restart(spark, jobs.start_daily_quota_stream, folder, work)
+    want = contracts.daily_quota(contracts.analysis_requests(read_table(spark, data_dir, "chat_updates")))
+    assert_same_rows(spark_rows(read_quota_decisions(spark, f"{work}/decisions"), want.columns), spark_rows(want))
 
 
 def test_context_state_holds_at_most_n_texts(spark, landed):
