@@ -33,8 +33,9 @@ def duplicate_groups(docs: DataFrame, all_digests: bool = False) -> DataFrame:
     facts = staged(body.select("doc_id", F.length("body").alias("chars"),
                                F.xxhash64(F.substring("body", 1, _PREFIX_CHARS)).alias("prefix")), "exact_dedup")
     shared_length = facts.groupBy("chars").count().where("count > 1").select("chars")
-    shared_prefix = staged(facts.join(shared_length, "chars", "left_semi").groupBy("chars", "prefix").count()
-                           .where("count > 1").select("chars", "prefix"), "exact_dedup")
+    # Counted before they meet the shared lengths, so that many texts of one length are spread and added up early.
+    shared_prefix = staged(facts.groupBy("chars", "prefix").count().where("count > 1").select("chars", "prefix")
+                           .join(shared_length, "chars", "left_semi"), "exact_dedup")
     if not all_digests:
         open_ids = facts.join(shared_prefix, ["chars", "prefix"], "left_semi").select("doc_id")
         body = body.join(open_ids, "doc_id", "left_semi")
