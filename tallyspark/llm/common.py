@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.fs
@@ -36,6 +37,32 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``__row``: its doc_id, unless that is null or repeats.
+
+    Rows without an id of their own are stored once, so that their numbers last.
+    """
+    shared = staged(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("__shared")), "row_ids")
+    own = F.col("doc_id").cast("long")
+    if shared.isEmpty():
+        return docs.withColumn("__row", own)
+    among = docs["doc_id"].eqNullSafe(F.col("__shared"))
+    numbered = docs.join(shared, among, "left_semi").withColumn("__row", F.lit(1 << 62) + F.monotonically_increasing_id())
+    return docs.join(shared, among, "left_anti").withColumn("__row", own).unionByName(staged(numbered, "row_ids"))
+
+
+def without(docs: DataFrame, rejects: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` but for the rows that ``rejects`` names; all columns remain.
+
+    ``rejects`` takes (doc_id, text) with ids that are unique and not null, and
+    returns the doc_id of each row to leave out.  So rows that share an id are
+    judged one by one.  A label goes to no row whose id others have too.
+    """
+    rows = with_row_ids(docs)
+    gone = rejects(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__gone"))
+    return rows.join(gone, rows["__row"] == F.col("__gone"), "left_anti").drop("__row")
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all ids that no classifier learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0

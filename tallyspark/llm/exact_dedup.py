@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import id_and_text, read_table, staged
+from tallyspark.llm.common import id_and_text, read_table, staged, without
 
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _PREFIX_CHARS = 200
@@ -54,25 +54,9 @@ def duplicate_groups(docs: DataFrame, all_digests: bool = False) -> DataFrame:
                     (keep == F.col("doc_id")).alias("kept"), "text_sha256"))
 
 
-def _one_row_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row, that of the longest text, for rows equal in id and in text without white space."""
-    repeated = staged(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-                      .select(F.col("doc_id").alias("_repeated")), "exact_dedup")
-    if repeated.isEmpty():
-        return docs
-    same_id, text = docs["doc_id"] == F.col("_repeated"), F.coalesce("text", F.lit(""))
-    rows = (docs.join(repeated, same_id, "left_semi")
-            .select(F.struct("*").alias("row"), "doc_id", F.length(text).alias("points"),
-                    F.sha2(without_space(text).cast("binary"), 256).alias("text_sha256"))
-            .groupBy("doc_id", "text_sha256").agg(F.max_by("row", "points").alias("row")).select("row.*"))
-    return docs.join(repeated, same_id, "left_anti").unionByName(staged(rows, "exact_dedup"))
-
-
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that equal a row that stays, also under the same id; all columns remain."""
-    docs = _one_row_each(docs)
-    dropped = duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of each group of equal texts, also where rows share an id; all columns remain."""
+    return without(docs, lambda rows: duplicate_groups(rows).where("not kept"))
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 Random cosines of the statistics approximate a Gaussian kernel, so a linear fit
 on them acts as a kernel machine.  Its normal equations are sums over rows and
 are added up by partition; all labelled rows count.  Isotonic calibration turns
-the fitted values into probabilities.
+the fitted values into probabilities; it learns from values that were fitted
+without the row in question.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ from tallyspark.llm.words import NOT_SPACE, Words, word_slices
 _KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r", b"\n", b".,;:'\"-()?", b"!", b"|",
           b"#$%&*+/<=>@[\\]^_`{}~", bytes(range(128, 256))]
 _LEVELS = 2000
+_PARTS = 5
 
 
 def text_statistics(words: Words) -> np.ndarray:
@@ -96,6 +99,11 @@ def isotonic(positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.interp(np.arange(len(totals)), used, np.maximum.accumulate(values))
 
 
+def _parts(x: np.ndarray) -> np.ndarray:
+    """The part of the labelled rows that each row of statistics belongs to; equal rows share one."""
+    return np.array([crc32(row.tobytes()) % _PARTS for row in x])
+
+
 def _sums(rows: DataFrame, of) -> np.ndarray:
     """``of(x, y)`` (an array of fixed shape) added up over all rows, by partition and then in a tree."""
 
@@ -105,7 +113,7 @@ def _sums(rows: DataFrame, of) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
 
     sums = rows.mapInArrow(part, "total binary").rdd.map(lambda r: np.frombuffer(r.total))
-    return sums.treeAggregate(0.0, lambda a, b: a + b, lambda a, b: a + b)
+    return sums.treeAggregate(0.0, lambda a, b: a + b, lambda a, b: a + b, depth=3)
 
 
 def train_quality(labelled: DataFrame, n_features: int = 256, ridge: float = 1e-3, seed: int = 7) -> QualityModel:
@@ -119,15 +127,27 @@ def train_quality(labelled: DataFrame, n_features: int = 256, ridge: float = 1e-
     directions = random.normal(size=(len(centre), n_features)) / (2 * np.sqrt(len(centre)))
     model = QualityModel(centre, scale, directions, random.uniform(0, 2 * np.pi, n_features), np.zeros(n_features + 1))
 
+    width = n_features + 1
+
     def equations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        z = model.features(x)
-        return np.column_stack([z.T @ z, z.T @ y]).ravel()
-
-    system = _sums(labelled, equations).reshape(n_features + 1, -1)
-    weights = np.linalg.solve(system[:, :-1] + ridge * np.eye(n_features + 1) * max(1.0, n / 1000), system[:, -1])
-    fitted = QualityModel(centre, scale, directions, model.phases, weights)
-    counts = _sums(labelled, lambda x, y: np.concatenate([np.bincount(fitted.levels(x), w, _LEVELS + 1) for w in (y, np.ones(len(y)))]))
-    return QualityModel(centre, scale, directions, model.phases, weights, isotonic(*np.split(counts, 2)))
+        z, part = model.features(x), _parts(x)
+        return np.stack([np.column_stack([z[part == k].T @ z[part == k], z[part == k].T @ y[part == k]]) for k in range(_PARTS)]).ravel()
+
+    def solve(system: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(system[:, :-1] + ridge * np.eye(width) * max(1.0, n / 1000), system[:, -1])
+
+    systems = _sums(labelled, equations).reshape(_PARTS, width, width + 1)
+    total = systems.sum(0)
+    # Each row is placed by weights that were fitted without it or its copies.
+    others = [replace(model, weights=solve(total - own)) for own in systems]
+
+    def steps(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        part, levels = _parts(x), np.zeros(len(x), int)
+        for k, other in enumerate(others):
+            levels[part == k] = other.levels(x[part == k])
+        return np.concatenate([np.bincount(levels, w, _LEVELS + 1) for w in (y, np.ones(len(y)))])
+
+    return replace(model, weights=solve(total), steps=isotonic(*np.split(_sums(labelled, steps), 2)))
 
 
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:

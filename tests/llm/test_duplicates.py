@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from compare import assert_matches_sql
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tallyspark.llm import jaccard
+from tallyspark.llm.cleaning import drop_near_duplicates
 from tallyspark.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, duplicate_groups, run_exact_duplicates
 from tallyspark.llm.jaccard import Similarity, near_duplicates
 from tallyspark.llm.nearest import nearest_neighbours
@@ -34,6 +36,14 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(map(tuple, left.collect()), key=lambda r: r[1]) == [rows[0], rows[5], rows[6], rows[7], rows[8]]
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    """Only the copy under a shared id goes, not the other text; the same without an id."""
+    long, other, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(1, long), (5, long + " end"), (5, other), (None, long + " fin"), (None, third), (None, None)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(left.collect(), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=lambda r: str(Row(doc_id=r[0], text=r[1])))
+
+
 def components(texts, rule):
     """Smallest index that links lead to, by comparing every pair."""
     sets = []

@@ -2,12 +2,14 @@
 
 import random
 import re
+import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyspark.llm.licences import NOTICES, find_notices, run_licence_notices
-from tallyspark.llm.quality import quality_scores, run_quality_scores
+from tallyspark.llm.quality import isotonic, quality_scores, run_quality_scores, train_quality
 from tallyspark.llm.toxicity import toxicity_scores
 from tallyspark.llm.words import ALPHANUMERIC, Words
 
@@ -28,6 +30,25 @@ def test_quality_by_held_out_labels(spark, sf001, odd_docs, no_docs):
     assert quality_scores(no_docs, known).count() == 0
 
 
+def test_fit_equals_plain_equations(spark):
+    """Weights solve the ridge equations over all rows; steps are the isotonic fit of levels from the other parts."""
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(400, 6))
+    y = (x[:, 0] * x[:, 1] + 0.3 * draw.normal(size=400) > 0).astype(float)
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, y double").repartition(5)
+    model = train_quality(rows, n_features=20)
+    assert np.allclose(model.centre, x.mean(0)) and np.allclose(model.scale, x.std(0))
+    z = model.features(x)
+    fit = lambda use: np.linalg.solve(z[use].T @ z[use] + 1e-3 * np.eye(21), z[use].T @ y[use])
+    assert np.allclose(model.weights, fit(np.ones(400, bool)))
+    part = np.array([zlib.crc32(row.tobytes()) % 5 for row in x])
+    levels = np.zeros(400, int)
+    for k in range(5):
+        levels[part == k] = np.clip(np.rint((z[part == k] @ fit(part != k) + 0.5) * 1000), 0, 2000)
+    assert np.allclose(model.steps, isotonic(np.bincount(levels, y, 2001), np.bincount(levels, minlength=2001)))
+    assert isotonic(np.array([1.0, 0, 3]), np.array([2, 2, 3])).tolist() == [0.3, 0.3, 0.875]
+
+
 def test_toxicity_by_held_out_labels(spark, odd_docs, no_docs):
     """Texts of made-up words; one made-up word stands for an insult."""
     draw = random.Random(6)
