@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import MOSCOW, day_bounds, instant, local_date, month_start
+from tallyspark.operators.keyed import assign_ids, materialize, read_stored, without_stored
 from tallyspark.operators.sequence import previous_values, running
-from tallyspark.session import pin_utc
+from tallyspark.session import new_work_dir, pin_utc
 from tallyspark.sources.chat import bot_messages
 from tallyspark.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-03-20 00:00:00"
 SETLIMIT = "/setlimit"
+LEDGER = ("update_id long, entry_id long, user_id long, ts timestamp, kind string, category string, "
+          "amount decimal(18,2), note string")
 
 # A number: digits, optionally continued by groups of three after single
 # spaces, optionally followed by ',' or '.' and one or two decimals.
@@ -49,12 +52,13 @@ def with_mode(messages: DataFrame) -> DataFrame:
 
 def dialogue_mode_at_message(messages: DataFrame) -> DataFrame:
     """Mode in force at each message and the limit a message sets in 'setlimit' mode."""
-    moded = with_mode(messages)
+    return with_mode(messages).select("update_id", "telegram_id", "mode_before", limit_value().alias("limit_value"))
+
+
+def limit_value() -> Column:
+    """The limit that a message with its ``mode_before`` sets, else null."""
     t = strip_ws(F.col("text"))
-    limit_value = F.when((F.col("mode_before") == "setlimit") & t.rlike(f"^{NUMBER}$"),
-                         number_value(t))
-    return moded.select("update_id", "telegram_id", "mode_before",
-                        limit_value.cast("decimal(18,2)").alias("limit_value"))
+    return F.when((F.col("mode_before") == "setlimit") & t.rlike(f"^{NUMBER}$"), number_value(t)).cast("decimal(18,2)")
 
 
 def extract_expenses(messages: DataFrame) -> DataFrame:
@@ -63,13 +67,17 @@ def extract_expenses(messages: DataFrame) -> DataFrame:
     The amount is the leftmost number; the item is the text before it, trimmed
     and lower-cased, or null when empty.  Commands ('/...') are skipped.
     """
-    moded = with_mode(messages)
+    is_expense, item, amount = expense_parts()
+    return with_mode(messages).where(is_expense).select("update_id", "telegram_id", "ts", item.alias("item"), amount.alias("amount"))
+
+
+def expense_parts() -> tuple[Column, Column, Column]:
+    """Whether a message with its ``mode_before`` is an expense, and its item and amount."""
     before = f"(?s)^(.*?)(?:{NUMBER})"
     number = F.regexp_extract(F.col("text"), NUMBER, 0)
     item = F.nullif(F.lower(strip_ws(F.regexp_extract("text", before, 1))), F.lit(""))
     keep = (F.col("mode_before") == "base") & ~F.col("text").startswith("/") & F.col("text").rlike(NUMBER)
-    return moded.where(keep).select("update_id", "telegram_id", "ts", item.alias("item"),
-                                    number_value(number).alias("amount"))
+    return keep, item, number_value(number)
 
 
 def clean_category(c: Column | str = "category") -> Column:
@@ -173,3 +181,57 @@ def run_budget_status_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     return budget_status_replies(budget_messages(read_table(spark, data_dir, "chat_updates")),
                                  read_table(spark, data_dir, "expense_entries"))
+
+
+def budget_limit_alerts(entries: DataFrame, tz: str = MOSCOW) -> DataFrame:
+    """Per user and local month, the first ledger entry after which spending exceeds the limit in force.
+
+    Both a further expense and a lowered limit can be that entry.  The limit is
+    the latest one set, in any month; without one nothing is exceeded.
+    """
+    ledger = (entries.where(F.col("kind").isin("expense", "limit")).select("entry_id", "user_id", "ts", "kind", "amount").distinct()
+              .withColumn("set", F.when(F.col("kind") == "limit", F.struct("ts", "entry_id", "amount"))))
+    limited = running(ledger, ["user_id"], ["ts", "entry_id"], {"latest": (F.max, "set")}) \
+        .select("entry_id", "user_id", "ts", F.trunc(local_date("ts", tz), "month").alias("month"),
+                F.when(F.col("kind") == "expense", F.col("amount")).alias("expense"), F.col("latest.amount").alias("monthly_limit"))
+    summed = running(limited, ["user_id", "month"], ["ts", "entry_id"], {"total": (F.sum, "expense")}) \
+        .withColumn("spent", F.coalesce("total", F.lit(0)).cast("decimal(28,2)"))
+    first = F.min(F.struct("ts", "entry_id", "spent", "monthly_limit")).alias("first")
+    return (summed.where(F.col("spent") > F.col("monthly_limit")).groupBy("user_id", "month").agg(first)
+            .select("user_id", "month", *[F.col(f"first.{c}").alias(c) for c in ("entry_id", "ts", "spent", "monthly_limit")]))
+
+
+def run_budget_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return budget_limit_alerts(read_table(spark, data_dir, "expense_entries"))
+
+
+def ledger_entries(messages: DataFrame) -> DataFrame:
+    """The expense or new limit that each budget message records; other messages give no row."""
+    is_expense, item, amount = expense_parts()
+    limit = limit_value()
+    return with_mode(messages).where(is_expense | limit.isNotNull()).select(
+        "update_id", F.col("telegram_id").alias("user_id"), "ts", F.when(is_expense, "expense").otherwise("limit").alias("kind"),
+        F.when(is_expense, item).alias("category"), F.when(is_expense, amount).otherwise(limit).cast("decimal(18,2)").alias("amount"),
+        F.col("text").alias("note"))
+
+
+def record_messages(messages: DataFrame, entries: DataFrame, path: str) -> DataFrame:
+    """Append what ``messages`` record to the ledger kept at ``path`` beside ``entries``; returns what it holds.
+
+    New ids follow the largest of both.  Each entry keeps the message that caused
+    it, so a redelivered message or a rerun adds nothing.
+    """
+    spark = messages.sparkSession
+    recorded = read_stored(spark, path, LEDGER)
+    new = materialize(without_stored(ledger_entries(messages), path, ["update_id"]))
+    numbered = assign_ids(new, entries.select("entry_id").union(recorded.select("entry_id")), "entry_id", ["update_id"])
+    numbered.select(*recorded.columns).write.mode("append").parquet(path)
+    return read_stored(spark, path, LEDGER)
+
+
+def run_budget_ledger_update(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Ledger entries of all landed budget messages, as stored at ``path``."""
+    pin_utc(spark)
+    messages = budget_messages(read_table(spark, data_dir, "chat_updates"))
+    return record_messages(messages, read_table(spark, data_dir, "expense_entries"), path or new_work_dir(spark, "budget_ledger"))

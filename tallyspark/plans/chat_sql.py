@@ -228,3 +228,31 @@ limits AS (
 SELECT update_id, user_id, asked_at, spent, entries, monthly_limit, monthly_limit - spent AS remaining
 FROM answered LEFT JOIN limits USING (update_id)
 """
+
+
+BOT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT bot, coalesce(message.chat.id, callback_query."from".id) AS chat, date_trunc('week', received_at)::DATE AS week FROM chat_updates),
+f AS (SELECT *, min(week) OVER (PARTITION BY bot, chat) AS first_week FROM a WHERE chat IS NOT NULL),
+c AS (SELECT bot, first_week, count(DISTINCT chat) AS chats FROM f GROUP BY ALL)
+SELECT bot, first_week, ((week - first_week) // 7)::INTEGER AS weeks_later, chats, count(*) AS active, count(*) / chats AS retention
+FROM f JOIN c USING (bot, first_week) GROUP BY bot, first_week, week, chats
+"""
+
+BUDGET_LIMIT_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT entry_id, user_id, ts, kind, amount, date_trunc('month', timezone('Europe/Moscow', ts))::DATE AS month
+           FROM expense_entries WHERE kind IN ('expense', 'limit')),
+s AS (SELECT *, coalesce(sum(amount) FILTER (kind = 'expense') OVER (PARTITION BY user_id, month ORDER BY ts, entry_id), 0) AS spent,
+             (SELECT arg_max_null(l.amount, (l.ts, l.entry_id)) FROM e l
+              WHERE l.kind = 'limit' AND l.user_id = e.user_id AND (l.ts, l.entry_id) <= (e.ts, e.entry_id)) AS monthly_limit FROM e)
+SELECT user_id, month, entry_id, ts, spent, monthly_limit FROM s WHERE spent > monthly_limit
+QUALIFY row_number() OVER (PARTITION BY user_id, month ORDER BY ts, entry_id) = 1
+"""
+
+BUDGET_LEDGER_SQL = "WITH " + BUDGET_MESSAGES_CTE + r""",
+x AS (SELECT *, regexp_extract(text, '""" + NUMBER_RE + r"""', 0) AS num,
+             mode_before = 'setlimit' AND regexp_full_match(t, '""" + NUMBER_RE + r"""') AS sets FROM md)
+SELECT update_id, telegram_id AS user_id, ts, CASE WHEN sets THEN 'limit' ELSE 'expense' END AS kind,
+       CASE WHEN NOT sets THEN nullif(lower(regexp_replace(substr(text, 1, strpos(text, num) - 1), '^\s+|\s+$', '', 'g')), '') END AS category,
+       CAST(replace(replace(CASE WHEN sets THEN t ELSE num END, ' ', ''), ',', '.') AS DECIMAL(18,2)) AS amount, text AS note
+FROM x WHERE sets OR (mode_before = 'base' AND NOT starts_with(t, '/') AND num <> '')
+"""

@@ -81,3 +81,14 @@ RESOLVE_ERRORS_SQL = """
 SELECT DISTINCT error_id, true AS success, error_id IN (SELECT error_id FROM workflow_errors) AS matched
 FROM resolve_requests
 """
+
+
+ERROR_INCIDENTS_SQL = """
+WITH e AS (SELECT *, lag(error_timestamp) OVER (PARTITION BY node_name, error_type ORDER BY error_timestamp, error_id) AS before
+           FROM workflow_errors WHERE error_timestamp IS NOT NULL),
+i AS (SELECT *, count(*) FILTER (before IS NULL OR error_timestamp - before > INTERVAL 1 HOUR)
+                OVER (PARTITION BY node_name, error_type ORDER BY error_timestamp, error_id) AS incident FROM e)
+SELECT node_name, error_type, min(error_timestamp) AS started_at, max(error_timestamp) AS ended_at, count(*) AS errors,
+       count(DISTINCT user_id) AS affected_users, count(*) FILTER (NOT resolved) AS unresolved
+FROM i GROUP BY node_name, error_type, incident
+"""

@@ -576,19 +576,24 @@ def software_catalog_replies(updates: DataFrame, users: DataFrame, catalog: Data
                                                 "cost_per_month", "description")
 
 
+def vm_changes(vms: DataFrame, removed: DataFrame) -> DataFrame:
+    """(user_id, at, n): 1 where a user's VM begins to count, -1 where it stops."""
+    start = F.to_date("created_at").cast("timestamp_ntz")
+    end = F.col("removed_at").cast("timestamp_ntz")
+    gone = removed.where(end > start)
+    return (vms.select("user_id", start.alias("at"), F.lit(1).alias("n"))
+            .unionByName(gone.select("user_id", start.alias("at"), F.lit(1).alias("n")))
+            .unionByName(gone.select("user_id", end.alias("at"), F.lit(-1).alias("n")))
+            .where("user_id IS NOT NULL AND at IS NOT NULL"))
+
+
 def licence_churn(users: DataFrame, vms: DataFrame, removed: DataFrame) -> DataFrame:
     """Users per licence type and month whose number of VMs fell to zero.
 
     A VM counts from the start of its creation day until it is removed.  A VM
     replaced at the same instant is no fall.
     """
-    start = F.to_date("created_at").cast("timestamp_ntz")
-    end = F.col("removed_at").cast("timestamp_ntz")
-    gone = removed.where(end > start)
-    changes = (vms.select("user_id", start.alias("at"), F.lit(1).alias("n"))
-               .unionByName(gone.select("user_id", start.alias("at"), F.lit(1).alias("n")))
-               .unionByName(gone.select("user_id", end.alias("at"), F.lit(-1).alias("n")))
-               .where("user_id IS NOT NULL AND at IS NOT NULL").groupBy("user_id", "at").agg(F.sum("n").alias("n")))
+    changes = vm_changes(vms, removed).groupBy("user_id", "at").agg(F.sum("n").alias("n"))
     falls = running(changes, ["user_id"], ["at"], {"held": (F.sum, "n")}).where("held = 0 AND n < 0")
     return (falls.join(users.select("user_id", "license_type"), "user_id")
             .groupBy("license_type", F.trunc("at", "month").alias("month"))
@@ -603,3 +608,25 @@ def run_software_catalog_replies(spark: SparkSession, data_dir: str) -> DataFram
 def run_licence_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     return licence_churn(*(read_table(spark, data_dir, t) for t in ("license_users", "virtual_machines", "removed_vms")))
+
+
+def licence_peak_usage(users: DataFrame, vms: DataFrame, removed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per licence type and month before ``as_of``, the most VMs held at one instant and the first such instant.
+
+    Every month's start is a step of its own, so months without a change count
+    the VMs held since earlier ones.
+    """
+    changes = (vm_changes(vms, removed).where(F.col("at") < _ntz(as_of)).join(users.select("user_id", "license_type"), "user_id")
+               .groupBy("license_type", "at").agg(F.sum("n").alias("n")))
+    last = F.trunc(_ntz(as_of) - F.expr("INTERVAL '0.000001' SECOND"), "month")
+    starts = F.explode(F.sequence(F.trunc(F.min("at"), "month"), last, F.expr("INTERVAL 1 MONTH")))
+    months = changes.groupBy("license_type").agg(starts.alias("at")).select("license_type", F.col("at").cast("timestamp_ntz").alias("at"), F.lit(0).cast("long").alias("n"))
+    steps = changes.unionByName(months).groupBy("license_type", "at").agg(F.sum("n").alias("n"))
+    held = running(steps, ["license_type"], ["at"], {"held": (F.sum, "n")}).where("held > 0")
+    return held.groupBy("license_type", F.trunc("at", "month").alias("month")).agg(
+        F.max("held").alias("peak_vms"), F.min_by("at", F.struct(-F.col("held"), "at")).alias("peak_at"))
+
+
+def run_licence_peak_usage(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    pin_utc(spark)
+    return licence_peak_usage(*(read_table(spark, data_dir, t) for t in ("license_users", "virtual_machines", "removed_vms")), as_of)

@@ -361,3 +361,20 @@ falls AS (
 SELECT license_type, date_trunc('month', fell)::DATE AS month, count(DISTINCT user_id) AS lost_users
 FROM falls JOIN license_users USING (user_id) GROUP BY ALL
 """
+
+
+LICENCE_PEAK_USAGE_SQL = """
+WITH held AS (
+  SELECT user_id, created_at::TIMESTAMP AS lo, NULL::TIMESTAMP AS hi FROM virtual_machines
+  UNION ALL
+  SELECT user_id, created_at::TIMESTAMP, removed_at FROM removed_vms WHERE removed_at > created_at::TIMESTAMP),
+typed AS (SELECT license_type, lo, hi FROM held JOIN license_users USING (user_id)),
+points AS (
+  SELECT license_type, lo AS moment FROM typed UNION SELECT license_type, hi FROM typed
+  UNION SELECT license_type, unnest(generate_series(date_trunc('month', min(lo))::TIMESTAMP, TIMESTAMP '2024-03-31', INTERVAL 1 MONTH)) FROM typed GROUP BY 1),
+counts AS (
+  SELECT p.license_type, p.moment, count(*) AS n FROM points p JOIN typed t
+  ON t.license_type IS NOT DISTINCT FROM p.license_type AND t.lo <= p.moment AND (t.hi IS NULL OR t.hi > p.moment)
+  WHERE p.moment < TIMESTAMP '2024-04-01' GROUP BY ALL)
+SELECT license_type, date_trunc('month', moment)::DATE AS month, max(n) AS peak_vms, arg_min(moment, (-n, moment)) AS peak_at FROM counts GROUP BY ALL
+"""

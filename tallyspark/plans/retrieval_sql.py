@@ -21,3 +21,15 @@ WITH pairs AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY similarity DESC, id) AS rank FROM pairs)
 SELECT row_id, CAST(rank AS INTEGER) AS rank, id, content, similarity FROM r WHERE rank <= 5
 """
+
+
+INDEX_FAULTS_SQL = """
+WITH f AS (
+  SELECT id, CASE
+    WHEN id > min(id) OVER (PARTITION BY content, metadata) THEN 'repeated'
+    WHEN embedding IS NULL THEN 'no_vector'
+    WHEN len(embedding) <> 64 THEN 'wrong_size'
+    WHEN len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) > 0 OR len(list_filter(embedding, lambda x: x <> 0)) = 0 THEN 'no_direction'
+  END AS fault FROM vector_chunks)
+SELECT id, fault, CASE fault WHEN 'repeated' THEN 'removed' ELSE 'embedded' END AS action FROM f WHERE fault IS NOT NULL
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import label_or_unknown, non_empty, plain_amount
 from tallyspark.operators.keyed import materialize
+from tallyspark.operators.sequence import row_number_within, running
 from tallyspark.operators.topk import flag_bottom_k
 from tallyspark.session import pin_utc
 from tallyspark.sources.tables import read_table
@@ -245,3 +246,39 @@ def manager_trend(leads: DataFrame, orders: DataFrame) -> DataFrame:
 def run_manager_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     return manager_trend(read_table(spark, data_dir, "crm_leads"), read_table(spark, data_dir, "crm_orders"))
+
+
+def sales_cycle(leads: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per manager label of the leads: leads, those followed by an order, and the median days until it.
+
+    Leads and orders of an email are read from the latest back, so the earliest
+    order seen so far is each lead's next one.  The median is taken by rank, so
+    no manager's leads meet in one task.
+    """
+    time = F.unix_micros("created_time")
+    both = leads.select("lead_email", label_or_unknown("manager").alias("manager"), time.alias("at"), F.lit(1).alias("turn"), F.col("lead_id").alias("id")) \
+        .unionByName(orders.where("lead_email IS NOT NULL").select("lead_email", time.alias("at"), F.lit(0).alias("turn"), "id", (-time).alias("order")),
+                     allowMissingColumns=True)
+    followed = running(both, ["lead_email"], [F.col("at").desc(), "turn", "id"], {"next": (F.max, "order")}) \
+        .where("turn = 1").select("manager", "id", (-F.col("next") - F.col("at")).alias("wait"))
+    totals = followed.groupBy("manager").agg(F.count("*").alias("leads"), F.count("wait").alias("converted"))
+    ranked = row_number_within(followed.where("wait IS NOT NULL"), ["manager"], ["wait", "id"], out="place")
+    middle = F.abs(2 * F.col("place") - F.col("converted") - 1) <= 1
+    medians = ranked.join(totals, "manager").where(middle).groupBy("manager").agg((F.avg("wait") / 86_400_000_000).alias("median_days"))
+    return totals.join(medians, "manager", "left").select("manager", "leads", "converted", (F.col("converted") / F.col("leads")).alias("share"), "median_days")
+
+
+def run_sales_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return sales_cycle(read_table(spark, data_dir, "crm_leads"), read_table(spark, data_dir, "crm_orders"))
+
+
+SALES_CYCLE_SQL = """
+WITH first_orders AS (
+  SELECT l.lead_id, any_value(CASE WHEN l.manager IS NULL OR l.manager = '' THEN 'Unknown' ELSE l.manager END) AS manager,
+         (epoch_us(min(o.created_time)) - epoch_us(any_value(l.created_time))) / 86400000000 AS days
+  FROM crm_leads l LEFT JOIN crm_orders o ON o.lead_email = l.lead_email AND o.created_time >= l.created_time
+  GROUP BY l.lead_id)
+SELECT manager, count(*) AS leads, count(days) AS converted, count(days) / count(*) AS share, median(days) AS median_days
+FROM first_orders GROUP BY manager
+"""

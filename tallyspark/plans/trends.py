@@ -121,3 +121,35 @@ def topic_trends(articles: DataFrame, request: str = DEFAULT_REQUEST, threshold:
 def run_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     return topic_trends(read_table(spark, data_dir, "news_articles"))
+
+
+def rising_terms(articles: DataFrame, k: int = 10, history: int = 4) -> DataFrame:
+    """Per week, the ``k`` words whose share of articles rises most against the ``history`` weeks before.
+
+    Weeks without articles in that history are left out.  Within a week all
+    rises have the same denominator, so whole numbers rank them exactly.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all(F.concat_ws(" ", "title", "text"), F.lit(WORD), 0), F.lower))
+    dated = articles.where("published_at IS NOT NULL").select(F.to_date(F.date_trunc("week", "published_at")).alias("week"), words.alias("words"))
+
+    def with_history(counts: DataFrame, *key: str) -> DataFrame:
+        """Each week's count ``n`` beside the sum of the weeks before it."""
+        none = F.lit(0).cast("long")
+        here = F.struct("week", F.col("n").alias("now"), none.alias("before"))
+        later = [F.struct(F.date_add("week", 7 * i).alias("week"), none.alias("now"), F.col("n").alias("before")) for i in range(1, history + 1)]
+        return (counts.select(*key, F.inline(F.array(here, *later))).groupBy("week", *key)
+                .agg(F.sum("now").alias("now"), F.sum("before").alias("before")).where("now > 0"))
+
+    weeks = with_history(dated.groupBy("week").agg(F.count("*").alias("n"))).where("before > 0") \
+        .select("week", F.col("now").alias("articles"), F.col("before").alias("earlier_articles"))
+    terms = with_history(dated.select("week", F.explode("words").alias("word")).groupBy("week", "word").agg(F.count("*").alias("n")), "word")
+    wide = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    rises = terms.join(weeks, "week").withColumn("gain", wide("now", "earlier_articles") - wide("before", "articles")).where("gain > 0")
+    return top_k_per_group(rises, ["week"], [F.col("gain").desc(), F.col("word")], k).select(
+        "week", "rank", "word", (F.col("now") / F.col("articles")).alias("share"), (F.col("before") / F.col("earlier_articles")).alias("earlier_share"),
+        (F.col("gain").cast("double") / F.col("articles") / F.col("earlier_articles")).alias("rise"))
+
+
+def run_rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return rising_terms(read_table(spark, data_dir, "news_articles"))

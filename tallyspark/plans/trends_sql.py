@@ -28,3 +28,18 @@ SELECT *, relevant / articles AS share,
        relevant / articles - lag(relevant / articles) OVER (PARTITION BY topic ORDER BY week) AS change
 FROM weekly
 """
+
+
+RISING_TERMS_SQL = r"""
+WITH a AS (SELECT article_id, date_trunc('week', published_at)::DATE AS week,
+                  list_distinct(regexp_extract_all(lower(concat_ws(' ', title, text)), '[\p{L}\p{Nd}]+')) AS words
+           FROM news_articles WHERE published_at IS NOT NULL),
+w AS (SELECT week, count(*) AS n, (SELECT count(*) FROM a b WHERE b.week < a.week AND b.week >= a.week - 28) AS m FROM a GROUP BY week),
+t AS (SELECT week, unnest(words) AS word FROM a),
+c AS (SELECT week, word, count(*) AS now FROM t GROUP BY ALL),
+s AS (SELECT c.*, n, m, coalesce((SELECT sum(now) FROM c b WHERE b.word = c.word AND b.week < c.week AND b.week >= c.week - 28), 0)::BIGINT AS before
+      FROM c JOIN w USING (week) WHERE m > 0)
+SELECT week, row_number() OVER (PARTITION BY week ORDER BY now * m - before * n DESC, word) AS rank, word,
+       now / n AS share, before / m AS earlier_share, (now * m - before * n) / (n * m) AS rise
+FROM s WHERE now * m > before * n QUALIFY rank <= 10
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_matches_sql
-from tallyspark.plans import budget, chat_sql, contracts, licences, licences_sql, sales, trends, trends_sql
+from tallyspark.plans import budget, chat_sql, contracts, errors, errors_sql, licences, licences_sql, sales, shop, trends, trends_sql
 from tallyspark.sources.tables import read_table
 
 
@@ -11,7 +11,13 @@ from tallyspark.sources.tables import read_table
     (licences.run_software_catalog_replies, licences_sql.SOFTWARE_CATALOG_REPLIES_SQL),
     (licences.run_licence_churn, licences_sql.LICENCE_CHURN_SQL),
     (budget.run_budget_status_replies, chat_sql.BUDGET_STATUS_REPLIES_SQL),
-    (trends.run_topic_trends, trends_sql.TOPIC_TRENDS_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+    (trends.run_topic_trends, trends_sql.TOPIC_TRENDS_SQL),
+    (trends.run_rising_terms, trends_sql.RISING_TERMS_SQL),
+    (budget.run_budget_limit_alerts, chat_sql.BUDGET_LIMIT_ALERTS_SQL),
+    (errors.run_error_incidents, errors_sql.ERROR_INCIDENTS_SQL),
+    (licences.run_licence_peak_usage, licences_sql.LICENCE_PEAK_USAGE_SQL),
+    (sales.run_sales_cycle, sales.SALES_CYCLE_SQL),
+    (shop.run_bot_retention, chat_sql.BOT_RETENTION_SQL)], ids=lambda x: getattr(x, "__name__", ""))
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_reports_match_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)

@@ -10,10 +10,14 @@ from builders import callback, message, updates
 
 from compare import assert_matches_sql, duck_rows, duckdb_over, spark_rows
 from tallyspark.plans.assistants import message_history, run_message_history
+from tallyspark.plans.budget import run_budget_ledger_update
+from tallyspark.plans.chat_sql import BUDGET_LEDGER_SQL
 from tallyspark.plans.contract_sessions import run_contract_sessions, store_contract_sessions
 from tallyspark.plans.contracts import run_fixed_chunks
 from tallyspark.plans.licence_upkeep import clean_licence_tables, run_licence_cleanup, run_rejected_command_log
 from tallyspark.plans.licences import run_create_vm_requests, run_delete_vm_requests
+from tallyspark.plans.rag import index_faults, repair_index, run_vector_index_repair
+from tallyspark.plans.retrieval_sql import INDEX_FAULTS_SQL
 
 HISTORY_SQL = """
 SELECT DISTINCT update_id, CAST(message.chat.id AS VARCHAR) AS session_id, CAST(message."from".id AS VARCHAR) AS user_id,
@@ -103,6 +107,38 @@ def test_rejected_commands_are_logged_once(spark, request, which, folder):
     assert sorted(run_rejected_command_log(spark, data_dir, folder).collect()) == sorted(log)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_budget_messages_are_recorded_once(spark, request, which, folder):
+    data_dir = request.getfixturevalue(which)
+    ledger = run_budget_ledger_update(spark, data_dir, folder)
+    assert_matches_sql(ledger.drop("entry_id"), data_dir, BUDGET_LEDGER_SQL)
+    highest = spark.read.parquet(f"{data_dir}/expense_entries.parquet").agg({"entry_id": "max"}).first()[0]
+    rows = ledger.collect()
+    assert len({r.entry_id for r in rows}) == len(rows) > 0 and min(r.entry_id for r in rows) > highest
+    assert {r.kind for r in rows} == {"expense", "limit"}
+    assert sorted(run_budget_ledger_update(spark, data_dir, folder).select("update_id", "entry_id").collect()) == sorted((r.update_id, r.entry_id) for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_index_repair(spark, request, which, folder):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(run_vector_index_repair(spark, data_dir, folder), data_dir, INDEX_FAULTS_SQL)
+    assert index_faults(spark.read.parquet(folder)).count() == 0
+
+
+def test_only_faulty_chunks_are_embedded_again(spark, folder):
+    rows = [(1, "a", None, [1.0, 2.0]), (2, "a", None, [1.0, 2.0]), (3, "a", "null", [3.0, 4.0]), (4, "b", "{}", None), (5, "c", "{}", []),
+            (6, "d", "{}", [0.0, 0.0]), (7, "e", "{}", [1.0, None]), (8, "f", "{}", [float("nan"), 1.0]), (9, "f", "{}", [1.0, 1.0])]
+    index = spark.createDataFrame(rows, "id long, content string, metadata string, embedding array<float>")
+    found = repair_index(index, folder, lambda texts: [[ord(t), 1.0] for t in texts], dim=2)
+    assert {r.id: r.fault for r in found.collect()} == {2: "repeated", 4: "no_vector", 5: "wrong_size", 6: "no_direction", 7: "no_direction",
+                                                        8: "no_direction", 9: "repeated"}
+    after = {r.id: r.embedding for r in spark.read.parquet(folder).collect()}
+    assert after == {1: [1, 2], 3: [3, 4], 4: [98, 1], 5: [99, 1], 6: [100, 1], 7: [101, 1], 8: [102, 1]}
+    with pytest.raises(Exception, match="embedding has 3 values"):
+        repair_index(index, f"{folder}-other", lambda texts: [[1.0, 2.0, 3.0] for _ in texts], dim=2)
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
 def test_licence_cleanup(spark, request, which, folder):
     data_dir = request.getfixturevalue(which)
