@@ -97,7 +97,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, block_r
         return pd.DataFrame({"query_id": found["query_id"].iloc[0], "rank": range(1, len(best) + 1),
                              "vec_id": [i for _, i in best], "score": [-s for s, _ in best]})
 
-    tiles = candidates.join(queries, ["dim", "q", "c"])
+    # Spark's size estimate leaves out the copies that explode makes, so it would broadcast them all through its driver.
+    tiles = candidates.hint("merge").join(queries.hint("merge"), ["dim", "q", "c"])
     return (tiles.mapInArrow(search, _FOUND).groupBy("query_id")
             .applyInPandas(merge, "query_id long, rank int, vec_id long, score double"))
 

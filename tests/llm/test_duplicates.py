@@ -135,3 +135,11 @@ def test_nearest_neighbours(spark):
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])] == best
     assert {r.query_id for r in found} == set(range(0, 300, 20))
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_vector_blocks_are_not_broadcast(spark):
+    """The blocks hold a copy of every vector for each block they meet, which must not pass through Spark's driver."""
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id") + 1.0, F.lit(1.0)).alias("embedding"))
+    found = nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, block_rows=16)
+    assert len(found.collect()) == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
