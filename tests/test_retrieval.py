@@ -1,5 +1,7 @@
 """Retrieval against reference SQL and hand-built vectors and metadata."""
 
+import re
+
 import pytest
 
 from compare import assert_matches_sql, assert_same_rows, spark_rows
@@ -71,3 +73,22 @@ def test_top_k_against_brute_force(spark):
         for rank, (neg, cid, content) in enumerate(itertools.islice(sorted(scored), 3), 1):
             expected.append((qid, rank, cid, content, round(-neg, 6)))
     assert_same_rows(got, expected)
+
+
+def test_vector_blocks_are_not_broadcast(spark):
+    """The blocks hold a copy of every vector for each block they meet, which must not pass through Spark's driver."""
+    vectors = spark.range(200).selectExpr("id", "'text' AS content", "array(id + 1.0D, 1.0D) AS embedding")
+    found = R.retrieve_top_k(vectors.selectExpr("string(id) AS row_id", "embedding"), vectors, k=3, block=16)
+    assert len(found.collect()) == 600
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan[plan.index("MapInArrow"):]).group() == "SortMergeJoin"
+
+
+def test_best_of_a_block_with_many_ties():
+    import numpy as np
+    sims = np.random.default_rng(3).integers(0, 9, (40, 900)) / 9
+    ids = np.random.default_rng(4).permutation(900)
+    for k, width in ((5, 900), (20, 900), (5, 3), (5, 5), (70, 100)):
+        row, at = R._top_k_exact(sims[:, :width], ids[:width], k)
+        for i in range(40):
+            assert at[row == i].tolist() == sorted(range(width), key=lambda j: (-sims[i, j], ids[j]))[:k]
