@@ -2,15 +2,17 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+import builders
 from compare import assert_same_rows, spark_rows
 from tallyspark.plans import contracts, shop
 from tallyspark.sources.chat import bot_messages, flatten_messages
-from tallyspark.sources.tables import read_table
-from tallyspark.streaming import jobs
+from tallyspark.sources.tables import CRM_ORDERS_SCHEMA, ERROR_PAYLOADS_SCHEMA, EXPENSE_ENTRIES_SCHEMA, read_table
+from tallyspark.streaming import documents, jobs, ledgers
 from tallyspark.streaming.common import run_to_end
 
 
@@ -324,3 +326,31 @@ def test_unfinished_and_unreadable_raise(spark, landed_late):
     with pytest.raises(Exception):
         latest_snapshot(spark, f"{work}/broken", 1)
     assert latest_snapshot(spark, f"{work}/nothing", 1) is None
+
+
+@pytest.fixture(scope="module")
+def stored_folders(spark):
+    """Small tables, each stored as a folder of several files; all rows are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="folders-")
+    at = builders.EPOCH
+    tables = {
+        "chat_updates": builders.updates(spark, [
+            (1, "shop", 0, builders.message(7, "a rose", 0), None), (2, "shop", 1, builders.message(7, "and a tulip", 1), None),
+            (3, "contracts", 2, None, builders.callback(8, contracts.ANALYZE)), (4, "contracts", 3, None, builders.callback(9, contracts.ANALYZE))]),
+        "error_payloads": spark.createDataFrame([(i, at, '{"message": "no answer"}') for i in range(3)], ERROR_PAYLOADS_SCHEMA),
+        "workflow_errors": spark.createDataFrame([(5,)], "error_id long"),
+        "crm_orders": spark.createDataFrame([(str(i), str(i), None, "a@example.org", "10", "Ann", at) for i in range(3)], CRM_ORDERS_SCHEMA),
+        "crm_leads": spark.createDataFrame([("1", "a@example.org", "Ann", at)], "lead_id string, lead_email string, manager string, created_time timestamp"),
+        "expense_entries": spark.createDataFrame([(i, i % 2, at, "expense", "food", Decimal(5), None) for i in range(4)], EXPENSE_ENTRIES_SCHEMA),
+        "contract_files": spark.createDataFrame([(i, f"{i}.txt", b"some text") for i in range(3)], "update_id long, file_name string, content binary"),
+    }
+    for name, table in tables.items():
+        table.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("run,count", [
+    (jobs.run_chat_message_stream, 2),
+])
+def test_tables_stored_as_folders_are_streamed(spark, stored_folders, run, count):
+    assert run(spark, stored_folders).count() == count
