@@ -354,6 +354,7 @@ def stored_folders(spark):
     (jobs.run_conversation_context_stream, 2),
     (jobs.run_contact_ledger_stream, 1),
     (jobs.run_daily_quota_stream, 2),
+    (ledgers.run_error_log_stream, 3),
 ])
 def test_tables_stored_as_folders_are_streamed(spark, stored_folders, run, count):
     assert run(spark, stored_folders).count() == count
