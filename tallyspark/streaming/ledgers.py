@@ -23,7 +23,7 @@ from tallyspark.plans.sales import merge_order_aggregates, order_aggregates, sta
 from tallyspark.session import new_work_dir, pin_utc
 from tallyspark.sources.tables import (CRM_ORDERS_SCHEMA, ERROR_PAYLOADS_SCHEMA,
                                        EXPENSE_ENTRIES_SCHEMA, read_table)
-from tallyspark.streaming.common import (change_parts, hash_part, latest_snapshot, once_per_key, read_batches,
+from tallyspark.streaming.common import (change_parts, hash_part, landed_path, latest_snapshot, once_per_key, read_batches,
                                          read_latest, read_parts, read_stream, run_to_end, start, write_batch,
                                          write_snapshot)
 
@@ -158,8 +158,7 @@ def start_periodic_spend_stream(spark, folder, work_dir, glob=None, available_no
     """
     entries = read_stream(spark, folder, EXPENSE_ENTRIES_SCHEMA, glob, max_files_per_trigger)
     if lateness is None:
-        reader = spark.read.schema(EXPENSE_ENTRIES_SCHEMA)
-        landed = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(folder)
+        landed = spark.read.schema(EXPENSE_ENTRIES_SCHEMA).parquet(landed_path(folder, glob))
         lateness = f"{max(LEAST_LATENESS_S, longest_delay(landed) + 1)} seconds"
     return start(daily_spend_windows(entries, lateness), f"{work_dir}/checkpoint",
                  available_now=available_now, path=f"{work_dir}/windows")
