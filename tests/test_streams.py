@@ -358,6 +358,7 @@ def stored_folders(spark):
     (ledgers.run_manager_kpi_refresh, 1),
     (ledgers.run_periodic_spend_stream, 2),
     (documents.run_review_new_documents, 3),
+    (jobs.run_session_states_stream, 2),
 ])
 def test_tables_stored_as_folders_are_streamed(spark, stored_folders, run, count):
     assert run(spark, stored_folders).count() == count
