@@ -133,3 +133,12 @@ def test_validation_rules_in_order(spark):
     assert got == {1: ("no_payload", False, 1), 2: ("both_payloads", False, 1),
                    3: ("no_chat", False, 1), 4: ("no_time", False, 1), 5: ("empty", False, 1),
                    6: ("empty", False, 1), 7: (None, True, 2)}
+
+
+def test_updates_carry_no_sketch_of_chats(spark):
+    """A sketch takes 20 KB, so only a bot's day may have one, not each update."""
+    rows = [(u, "shop", u % 3, message(u % 2), None) for u in (1, 2, 3, 3, 4)]
+    counted = shop.active_chats_approx(updates(spark, rows))
+    assert [(r.bot, r.approx_chats, r.updates) for r in counted.collect()] == [("shop", 2.0, 4)]
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "approx_count_distinct" in line and "update_id" in line]
