@@ -8,7 +8,7 @@ next chunk starts with trailing pieces of the previous one totalling at most
 ``overlap``.  Chunks are trimmed and empty ones dropped.  Every chunk is at
 most ``size`` characters and every character of the text lands in a chunk.
 
-Runs per document inside ``mapInPandas``; documents are independent, so the
+Runs per document inside ``mapInArrow``; documents are independent, so the
 work spreads over all tasks and one long document costs one task its length.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -74,23 +74,22 @@ def split_recursive_text(text: str, size: int = 700, overlap: int = 100,
     return [c.strip() for c in chunks if c.strip()]
 
 
+def _chunked(batches: Iterator[pa.RecordBatch], names: list[str], size: int, overlap: int, markdown: bool) -> Iterator[pa.RecordBatch]:
+    """Chunks of (key, text) batches, a few documents at a time: a task holds no more of them."""
+    for few in (batch.slice(at, 64) for batch in batches for at in range(0, batch.num_rows, 64)):
+        keys, texts = few.columns
+        chunks = [split_recursive_text(t.as_py(), size, overlap, markdown) for t in texts]
+        row = [i for i, own in enumerate(chunks) for _ in own]
+        yield pa.RecordBatch.from_arrays(
+            [keys.take(pa.array(row, pa.int64())), pa.array([no for own in chunks for no in range(len(own))], pa.int32()),
+             pa.array([c for own in chunks for c in own], pa.string())], names=names)
+
+
 def split_recursive(docs: DataFrame, key: str, text: str = "text", size: int = 700,
                     overlap: int = 100, markdown: bool = True) -> DataFrame:
     """(key, chunk_no, chunk) for every document; chunk_no counts from 0."""
     ship_package(docs.sparkSession)
-    key_type = docs.schema[key].dataType
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("chunk_no", T.IntegerType()),
+    schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("chunk_no", T.IntegerType()),
                            T.StructField("chunk", T.StringType())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            keys, nos, chunks = [], [], []
-            for k, t in zip(pdf[key], pdf[text]):
-                for i, c in enumerate(split_recursive_text(t, size, overlap, markdown)):
-                    keys.append(k)
-                    nos.append(i)
-                    chunks.append(c)
-            yield pd.DataFrame({key: keys, "chunk_no": pd.Series(nos, dtype="int32"),
-                                "chunk": pd.Series(chunks, dtype=object)})
-
-    return docs.select(key, text).mapInPandas(run, schema)
+    return docs.select(key, text).mapInArrow(lambda batches: _chunked(batches, schema.names, size, overlap, markdown), schema)

@@ -1,10 +1,11 @@
 """Topic search, chunking and the model-driven jobs with offline stand-in models."""
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from compare import assert_matches_sql
-from tallyspark.operators.chunking import split_recursive_text
+from tallyspark.operators.chunking import _chunked, split_recursive_text
 from tallyspark.operators.inference import generate, hashing_embedder
 from tallyspark.plans import rag, trends
 from tallyspark.plans import trends_sql as S
@@ -135,3 +136,11 @@ def test_expense_items_and_json_keys(spark):
     assert got == {1: ("\U0001F355 pizza", 250), 2: ("/note", 300)}
     doc = spark.range(1).select(F.parse_json(F.lit('{"дата акта": 1}')).alias("v"))
     assert doc.select(contains(doc["v"], {"дата акта": 1})).first()[0]
+
+
+def test_chunks_leave_a_task_a_few_documents_at_a_time():
+    docs = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(["some words " * 100] * 1000)], names=["id", "text"])
+    batches = list(_chunked(iter([docs]), ["id", "chunk_no", "chunk"], 100, 0, False))
+    assert max(len(set(b["id"].to_pylist())) for b in batches) <= 64
+    rows = [row for b in batches for row in zip(*b.to_pydict().values())]
+    assert rows == [(i, no, c) for i in range(1000) for no, c in enumerate(split_recursive_text("some words " * 100, 100, 0, False))]
