@@ -3,10 +3,11 @@
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
 from tallyspark.operators.chunking import _chunked, split_recursive_text
-from tallyspark.operators.inference import generate, hashing_embedder
+from tallyspark.operators.inference import MODEL_ROWS, generate, hashing_embedder
 from tallyspark.plans import rag, trends
 from tallyspark.plans import trends_sql as S
 
@@ -144,3 +145,10 @@ def test_chunks_leave_a_task_a_few_documents_at_a_time():
     assert max(len(set(b["id"].to_pylist())) for b in batches) <= 64
     rows = [row for b in batches for row in zip(*b.to_pydict().values())]
     assert rows == [(i, no, c) for i in range(1000) for no, c in enumerate(split_recursive_text("some words " * 100, 100, 0, False))]
+
+
+def test_model_gets_a_bounded_number_of_prompts(spark):
+    rows = spark.range(0, 3 * MODEL_ROWS + 1, 1, 1)
+    answered = generate(rows, F.col("id").cast("string"), lambda prompts: prompts + f" of {len(prompts)}").collect()
+    assert sorted((r.id, *map(int, r.output.split(" of "))) for r in answered) == [
+        (i, i, MODEL_ROWS if i < 3 * MODEL_ROWS else 1) for i in range(3 * MODEL_ROWS + 1)]
