@@ -92,3 +92,20 @@ def test_best_of_a_block_with_many_ties():
         row, at = R._top_k_exact(sims[:, :width], ids[:width], k)
         for i in range(40):
             assert at[row == i].tolist() == sorted(range(width), key=lambda j: (-sims[i, j], ids[j]))[:k]
+
+
+def test_best_of_a_block_from_single_precision():
+    """Vectors that single precision can't tell apart keep their order in double precision."""
+    import numpy as np
+    rng = np.random.default_rng(5)
+    asked, base = rng.normal(size=(30, 16)), rng.normal(size=(10, 16))
+    known = np.repeat(base, 40, axis=0) + rng.normal(size=(400, 16)) * 1e-9
+    known[7::40] = known[3::40]
+    asked, known = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (asked, known))
+    ids = rng.permutation(400)
+    everything = np.divmod(np.arange(30 * 400), 400)
+    true = R._dots(asked, known, *everything).reshape(30, 400)
+    rough = asked.astype(np.float32) @ known.astype(np.float32).T
+    row, at = R._top_k_exact(rough, ids, 5, 24 * 2.0 ** -22, lambda r, c: R._dots(asked, known, r, c))
+    for i in range(30):
+        assert at[row == i].tolist() == sorted(range(400), key=lambda j: (-true[i, j], ids[j]))[:5]
